@@ -87,15 +87,17 @@ def case_variant_categories(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return grouped.where(F.size("variants") >= 2)
 
 
-def approx_distinct_per_column(df: DataFrame, columns: Sequence[str] | None = None, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-NULL values per column.
+def approx_distinct_per_column(df: DataFrame, columns: Sequence[str] | None = None, lg_k: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct non-NULL values per column.
 
-    One pass with fixed-size sketches merged across tasks; ``rsd`` is the
-    relative standard deviation of each estimate.
+    One pass: each task builds one sketch per column (at most ``2**lg_k``
+    bytes each, whatever the data size) and the sketches are merged. With
+    ``lg_k=14`` the relative standard error is about 0.8 %.
     """
     columns = list(columns or df.columns)
     check_columns(df.columns, columns)
-    wide = df.agg(*[F.approx_count_distinct(quote(c), rsd).alias(f"d_{i}") for i, c in enumerate(columns)])
+    wide = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(F.col(quote(c)).cast("string"), lg_k)).alias(f"d_{i}")
+                    for i, c in enumerate(columns)])
     rows = [F.struct(F.lit(c).alias("column_name"), F.col(f"d_{i}").cast("double").alias("approx_distinct"))
             for i, c in enumerate(columns)]
     return wide.select(F.inline(F.array(*rows)))
