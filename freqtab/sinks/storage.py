@@ -9,6 +9,7 @@ the same job, so nothing but that number reaches the driver.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -81,7 +82,8 @@ def save_counts(counts: DataFrame, sink: Sink, names: Sequence[str] | None = Non
     return table, save_table(rows, sink, table)
 
 
-def save_all(df: DataFrame, breakdowns: Sequence[Sequence[str]], sink: Sink) -> DataFrame:
+def save_all(df: DataFrame, breakdowns: Sequence[Sequence[str]], sink: Sink,
+             max_concurrent_writes: int = 8) -> DataFrame:
     """Save the frequency table of every breakdown to its own storage table.
 
     Breakdowns are canonicalised and repeats collapse. All names are checked,
@@ -94,14 +96,39 @@ def save_all(df: DataFrame, breakdowns: Sequence[Sequence[str]], sink: Sink) ->
     canon = canonical_breakdowns(breakdowns)
     for b in canon:
         check_columns(df.columns, b)
+    check_tables(canon)
+    return save_breakdown_counts(materialize(count_many(df, canon)), canon, sink, max_concurrent_writes)
+
+
+def check_tables(canon: Sequence[Sequence[str]]) -> list[str]:
+    """Storage names of canonical breakdowns; raises before any write when a
+    name is not a plain identifier or two breakdowns share one."""
     tables = [check_storage_name(storage_name(b)) for b in canon]
     if len(set(tables)) != len(tables):
         raise ValueError(f"two breakdowns share a storage table name: {tables}")
-    many = materialize(count_many(df, canon))
-    manifest = []
-    for b, table in sorted(zip(canon, tables), key=lambda bt: len(bt[0])):
+    return tables
+
+
+def save_breakdown_counts(many: DataFrame, breakdowns: Sequence[Sequence[str]], sink: Sink,
+                          max_concurrent_writes: int = 8) -> DataFrame:
+    """Save breakdowns from an already computed :func:`count_many` result
+    (ideally materialised, as each table is a filter of it)."""
+    canon = canonical_breakdowns(breakdowns)
+    tables = check_tables(canon)
+
+    def write(bt: tuple[tuple[str, ...], str]) -> tuple[str, int]:
+        b, table = bt
         part = many.where(F.col("columns") == F.array(*[F.lit(c) for c in b]))
         rows = part.select(storage_label([F.col("key")[i] for i in range(len(b))]).alias(f"{table}_category"),
                            F.col("n").cast("bigint").alias(f"{table}_count"))
-        manifest.append((table, save_table(rows, sink, table)))
-    return df.sparkSession.createDataFrame(manifest, "table_name string, rows_written bigint")
+        return table, save_table(rows, sink, table)
+
+    written: dict[str, int] = {}
+    # tables of one width are independent Spark jobs and run concurrently;
+    # all one-way tables are written before any two-way table, and so on
+    for width in sorted({len(b) for b in canon}):
+        batch = [(b, t) for b, t in zip(canon, tables) if len(b) == width]
+        with ThreadPoolExecutor(max_workers=min(max_concurrent_writes, len(batch))) as pool:
+            written.update(pool.map(write, batch))
+    manifest = [(t, written[t]) for b, t in sorted(zip(canon, tables), key=lambda bt: len(bt[0]))]
+    return many.sparkSession.createDataFrame(manifest, "table_name string, rows_written bigint")
