@@ -54,14 +54,12 @@ def split_verbatim(line: Column | str) -> Column:
 
 
 def unquote_csv_field(field: Column | str) -> Column:
-    """Ordinary CSV reading of one trimmed field: enclosing quotes removed and
-    doubled inner quotes decoded; an empty field becomes NULL."""
+    """Ordinary CSV reading of one already trimmed field: enclosing quotes
+    removed and doubled inner quotes decoded; an empty field becomes NULL."""
     field = _col(field)
     quoted = (F.length(field) >= 2) & field.startswith('"') & field.endswith('"')
-    inner = F.replace(F.substring(field, 2, 1 << 30), F.lit('""'), F.lit('"'))
-    inner = F.substring(inner, 1, F.length(inner) - 1)
-    value = F.when(quoted, inner).otherwise(field)
-    return F.when(value == "", F.lit(None).cast("string")).otherwise(value)
+    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.nullif(F.when(quoted, inner).otherwise(field), F.lit(""))
 
 
 def parse_12h_timestamp(c: Column | str) -> Column:

@@ -17,6 +17,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freqtab.names import canonical, canonical_breakdowns, check_columns, output_names, quote
+from freqtab.workspace import materialize, spread
+
+# Beyond this many output rows per input row, the expansion and its partial
+# aggregate are CPU-bound enough to be worth one task per core.
+WIDE_EXPANSION = 4
 
 
 def _key_columns(df: DataFrame, cols: Sequence[str]) -> list[Column]:
@@ -101,15 +106,23 @@ def count_many(df: DataFrame, breakdowns: Sequence[Sequence[str]], count_col: st
         raise ValueError("count_many needs at least one breakdown")
     for b in canon:
         check_columns(df.columns, b)
+    width = max(len(b) for b in canon)
+    # each row becomes one (breakdown number, k0..k{width-1}) row per breakdown;
+    # grouping on an int and flat strings hashes far less than on arrays
     entries = [
-        F.struct(
-            F.array(*[F.lit(c) for c in b]).alias("columns"),
-            F.array(*[F.col(quote(c)).cast("string") for c in b]).alias("key"),
-        )
-        for b in canon
+        F.struct(F.lit(i).alias("_b"),
+                 *[(F.col(quote(b[j])).cast("string") if j < len(b) else F.lit(None).cast("string")).alias(f"_k{j}")
+                   for j in range(width)])
+        for i, b in enumerate(canon)
     ]
-    expanded = df.select(F.inline(F.array(*entries)))
-    return expanded.groupBy("columns", "key").agg(F.count(F.lit(1)).alias(count_col))
+    keys = [f"_k{j}" for j in range(width)]
+    source = spread(df) if len(canon) > WIDE_EXPANSION else df
+    expanded = source.select(F.inline(F.array(*entries)))
+    counted = expanded.groupBy("_b", *keys).agg(F.count(F.lit(1)).alias(count_col))
+    names = F.array(*[F.array(*[F.lit(c) for c in b]) for b in canon])
+    columns = F.element_at(names, F.col("_b") + 1)
+    key = F.slice(F.array(*[F.col(k) for k in keys]), 1, F.size(columns))
+    return counted.select(columns.alias("columns"), key.alias("key"), count_col)
 
 
 def stack_columns(df: DataFrame, columns: Sequence[str] | None = None,
@@ -118,7 +131,8 @@ def stack_columns(df: DataFrame, columns: Sequence[str] | None = None,
     columns = list(columns or df.columns)
     check_columns(df.columns, columns)
     entries = [F.struct(F.lit(c).alias(name_col), F.col(quote(c)).cast("string").alias(value_col)) for c in columns]
-    return df.select(F.inline(F.array(*entries)))
+    source = spread(df) if len(columns) > WIDE_EXPANSION else df
+    return source.select(F.inline(F.array(*entries)))
 
 
 def count_every_column(df: DataFrame, columns: Sequence[str] | None = None, count_col: str = "n") -> DataFrame:
@@ -160,8 +174,6 @@ def number_rows(df: DataFrame, order: Sequence[Column], index_col: str = "line_n
     see identical partitions. Partition sizes (one row per partition) give
     each partition's offset; no partition's rows ever meet in one task.
     """
-    from freqtab.workspace import materialize
-
     tagged = (df.orderBy(*order)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id()))

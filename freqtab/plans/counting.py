@@ -20,6 +20,7 @@ from freqtab.operators.counts import (
 from freqtab.names import CRIME_TABLE_COLUMNS
 from freqtab.plans.crime import crime_records, with_header_names
 from freqtab.sources.tables import load_table
+from freqtab.workspace import spread
 
 # Columns holding categories rather than identifiers, coordinates or times.
 CATEGORICAL_COLUMNS = ("primary_type", "location_description", "arrest", "domestic",
@@ -116,7 +117,7 @@ def count_categorical_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     entries = [F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
                         F.col(a).alias("value_a"), F.col(b).alias("value_b"))
                for i, a in enumerate(cols) for b in cols[i + 1:]]
-    expanded = df.select(F.inline(F.array(*entries)))
+    expanded = spread(df).select(F.inline(F.array(*entries)))
     return expanded.groupBy("column_a", "column_b", "value_a", "value_b").agg(F.count(F.lit(1)).alias("n"))
 
 

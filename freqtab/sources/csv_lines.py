@@ -25,7 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freqtab.functions.text import ascii_trim, quote_count, split_verbatim, unquote_csv_field
-from freqtab.names import CRIME_COLUMNS
+from freqtab.names import CRIME_COLUMNS, quote
+from freqtab.workspace import spread
 
 LINE_KEYS = ("file_name", "line_no")
 
@@ -43,7 +44,7 @@ def _trimmed(fields: Column) -> Column:
 
 
 def _standard(fields: Column) -> Column:
-    return F.transform(fields, lambda x: unquote_csv_field(ascii_trim(x)))
+    return F.transform(F.transform(fields, lambda x: ascii_trim(x)), lambda x: unquote_csv_field(x))
 
 
 def _positions(fields: Column, names: Sequence[str]) -> Column:
@@ -62,16 +63,14 @@ def file_headers(lines: DataFrame, columns: Sequence[tuple[str, str]] = CRIME_CO
     names = [h for _, h in columns]
     head = lines.where(F.col("line_no") == 1)
     raw = split_verbatim(F.col("line"))
-    v = _trimmed(raw)
-    s = _standard(raw)
     return head.select(
         "file_name",
-        v.alias("h_fields"),
-        s.alias("hs_fields"),
+        _trimmed(raw).alias("h_fields"),
+        _standard(raw).alias("hs_fields"),
     ).select(
         "file_name", "h_fields", "hs_fields",
         F.size("h_fields").alias("h_n"),
-        F.col("h_fields")[0].alias("h_first"),
+        F.get(F.col("h_fields"), 0).alias("h_first"),
         _exact_names(F.col("h_fields"), names).alias("h_ok"),
         (F.size(F.array_distinct("h_fields")) < F.size("h_fields")).alias("h_dup"),
         _positions(F.col("h_fields"), names).alias("h_pos"),
@@ -81,24 +80,34 @@ def file_headers(lines: DataFrame, columns: Sequence[tuple[str, str]] = CRIME_CO
 
 
 def parsed_lines(lines: DataFrame, columns: Sequence[tuple[str, str]] = CRIME_COLUMNS) -> DataFrame:
-    """Every line parsed once under both readings, next to its file's header."""
+    """Every line split once (``raw_fields``), with its quote parity, blank
+    flag, field count and trimmed first field, next to its file's header.
+
+    Fields stay raw here; readings trim and unquote only the fields they
+    bind, as plain column expressions inside generated code.
+    """
     raw = split_verbatim(F.col("line"))
-    parsed = lines.select(
+    parsed = spread(lines).select(
         "file_name", "line_no", "line",
         raw.alias("raw_fields"),
         (quote_count(F.col("line")) % 2 == 1).alias("odd_quotes"),
         (ascii_trim(F.col("line")) == "").alias("blank"),
-    ).select(
-        "*",
-        _trimmed(F.col("raw_fields")).alias("v_fields"),
-        _standard(F.col("raw_fields")).alias("s_fields"),
-    ).withColumn("n_fields", F.size("v_fields"))
+    ).select("*", F.size("raw_fields").alias("n_fields"),
+             ascii_trim(F.get(F.col("raw_fields"), 0)).alias("first"))
     return parsed.join(file_headers(lines, columns), "file_name")
 
 
-def _bind(fields: str, positions: str, columns: Sequence[tuple[str, str]]) -> list[Column]:
-    # field i goes to the column whose header name sits at position i
-    return [F.get(F.col(fields), F.col(positions)[i] - 1).alias(c) for i, (c, _) in enumerate(columns)]
+def _raw_at(positions: str, i: int) -> Column:
+    # the raw field sitting where the header holds expected name i
+    return F.get(F.col("raw_fields"), F.col(positions)[i] - 1)
+
+
+def _verbatim_cells(columns: Sequence[tuple[str, str]]) -> list[Column]:
+    return [ascii_trim(_raw_at("h_pos", i)).alias(c) for i, (c, _) in enumerate(columns)]
+
+
+def _trimmed_cells(columns: Sequence[tuple[str, str]], positions: str, prefix: str) -> list[Column]:
+    return [ascii_trim(_raw_at(positions, i)).alias(f"{prefix}{i}") for i in range(len(columns))]
 
 
 def verbatim_outcome(p: DataFrame) -> Column:
@@ -106,29 +115,59 @@ def verbatim_outcome(p: DataFrame) -> Column:
     return (F.when(F.col("line_no") == 1, "header")
             .when(F.col("odd_quotes"), "odd_quotes")
             .when(F.col("n_fields") > F.col("h_n"), "too_many_fields")
-            .when(F.col("v_fields")[0] == F.col("h_first"), "header_repeat")
+            .when(F.col("first") == F.col("h_first"), "header_repeat")
             .when(~F.col("h_ok"), "bad_header"))
 
 
-def standard_outcome(p: DataFrame) -> Column:
-    """Why a parsed line is not a standard record (NULL when it is one)."""
+def _quoted(name: Column) -> Column:
+    return F.concat(F.lit('"'), F.replace(name, F.lit('"'), F.lit('""')), F.lit('"'))
+
+
+def _standard_outcome() -> Column:
+    """Why a parsed line is not a standard record (NULL when it is one).
+
+    A line repeats the header when it has as many fields and every field
+    reads as the header name at its position, bare or quoted (the only two
+    spellings that unquote to a name). The cheap test on the first field
+    comes first, so the per-field comparison runs only on likely repeats;
+    it is one array expression, which keeps the plan's inferred constraints
+    small.
+    """
+    first_name = F.get(F.col("hs_fields"), 0)
+    every = F.forall(
+        F.arrays_zip(F.transform(F.col("raw_fields"), lambda x: ascii_trim(x)).alias("t"),
+                     F.col("hs_fields").alias("h")),
+        lambda z: (z["t"] == z["h"]) | (z["t"] == _quoted(z["h"])))
+    repeat = ((F.col("n_fields") == F.size("hs_fields"))
+              & ((F.col("first") == first_name) | (F.col("first") == _quoted(first_name)))
+              & every)
     return (F.when(F.col("line_no") == 1, "header")
             .when(F.col("blank"), "blank")
             .when(F.col("odd_quotes"), "odd_quotes")
             .when(~F.col("hs_ok"), "bad_header")
-            .when(F.col("s_fields") == F.col("hs_fields"), "header_repeat"))
+            .when(repeat, "header_repeat"))
 
 
 def verbatim_records(p: DataFrame, columns: Sequence[tuple[str, str]] = CRIME_COLUMNS) -> DataFrame:
     """Records with the original cell values; see :func:`ingest_verbatim`."""
     ok = p.where(verbatim_outcome(p).isNull())
-    return ok.select("file_name", "line_no", *_bind("v_fields", "h_pos", columns))
+    return ok.select("file_name", "line_no", *_verbatim_cells(columns))
+
+
+def _standard_bound(p: DataFrame, columns: Sequence[tuple[str, str]], keep: Sequence[str] = ()) -> DataFrame:
+    """Standard cells bound to columns, with ``_outcome`` (NULL for records)."""
+    # trimmed cells first, in their own projection, so each is computed once
+    # however often the unquoting below refers to it
+    trimmed = p.select("file_name", "line_no", "line", *keep, _standard_outcome().alias("_outcome"),
+                       *_trimmed_cells(columns, "hs_pos", "_s"))
+    return trimmed.select(*[c for c in trimmed.columns if not c.startswith("_s")],
+                          *[unquote_csv_field(F.col(f"_s{i}")).alias(c) for i, (c, _) in enumerate(columns)])
 
 
 def standard_records(p: DataFrame, columns: Sequence[tuple[str, str]] = CRIME_COLUMNS) -> DataFrame:
     """Records under ordinary CSV rules; see :func:`ingest_standard`."""
-    ok = p.where(standard_outcome(p).isNull())
-    return ok.select("file_name", "line_no", *_bind("s_fields", "hs_pos", columns))
+    bound = _standard_bound(p, columns)
+    return bound.where(F.col("_outcome").isNull()).select("file_name", "line_no", *[c for c, _ in columns])
 
 
 def ingest_verbatim(lines: DataFrame, columns: Sequence[tuple[str, str]] = CRIME_COLUMNS) -> DataFrame:
@@ -163,10 +202,11 @@ def quarantine_verbatim(p: DataFrame) -> DataFrame:
     return refused.where(F.col("reason").isin("odd_quotes", "too_many_fields", "bad_header"))
 
 
-def quarantine_standard(p: DataFrame) -> DataFrame:
+def quarantine_standard(p: DataFrame, columns: Sequence[tuple[str, str]] = CRIME_COLUMNS) -> DataFrame:
     """Lines the standard reading refuses: ``odd_quotes`` or ``bad_header``."""
-    refused = p.select("file_name", "line_no", "line", standard_outcome(p).alias("reason"))
-    return refused.where(F.col("reason").isin("odd_quotes", "bad_header"))
+    bound = _standard_bound(p, columns)
+    return bound.where(F.col("_outcome").isin("odd_quotes", "bad_header")).select(
+        "file_name", "line_no", "line", F.col("_outcome").alias("reason"))
 
 
 def name_fields(p: DataFrame) -> DataFrame:
@@ -176,7 +216,7 @@ def name_fields(p: DataFrame) -> DataFrame:
     names, and every line of a file whose header repeats a name, are left out.
     """
     keep = p.where((F.col("line_no") > 1) & (F.col("n_fields") <= F.col("h_n")) & ~F.col("h_dup"))
-    values = F.transform(F.col("h_fields"), lambda _, i: F.get(F.col("v_fields"), i))
+    values = F.transform(F.col("h_fields"), lambda _, i: ascii_trim(F.get(F.col("raw_fields"), i)))
     return keep.select("file_name", "line_no", F.map_from_arrays(F.col("h_fields"), values).alias("cells"))
 
 
@@ -190,6 +230,7 @@ def validate_files(p: DataFrame) -> DataFrame:
     ends in a carriage return. One aggregation per file.
     """
     after_first = F.col("line_no") > 1
+    p = p.withColumn("v_fields", _trimmed(F.col("raw_fields")))
     agg = p.groupBy("file_name").agg(
         F.first("h_ok").alias("header_ok"),
         F.count(F.lit(1)).alias("n_lines"),
@@ -210,7 +251,7 @@ def describe_files(p: DataFrame) -> DataFrame:
     differs from the first header name (blank lines count), header text."""
     agg = p.groupBy("file_name").agg(
         F.first("h_n").alias("n_columns"),
-        F.count_if((F.col("line_no") > 1) & ~F.col("v_fields")[0].eqNullSafe(F.col("h_first"))).alias("n_rows"),
+        F.count_if((F.col("line_no") > 1) & ~F.col("first").eqNullSafe(F.col("h_first"))).alias("n_rows"),
         F.first(F.array_join("h_fields", ", ")).alias("header"),
     )
     return agg.select(
@@ -245,10 +286,13 @@ def dialect_disagreements(p: DataFrame, columns: Sequence[tuple[str, str]] = CRI
     record tables is needed. One row per line and differing column; NULL
     equals NULL and the empty string differs from NULL.
     """
-    both = p.where(verbatim_outcome(p).isNull() & standard_outcome(p).isNull())
-    v = _bind("v_fields", "h_pos", columns)
-    s = _bind("s_fields", "hs_pos", columns)
-    entries = [F.struct(F.lit(c).alias("column_name"), vc.alias("verbatim_value"), sc.alias("standard_value"))
-               for (c, _), vc, sc in zip(columns, v, s)]
+    v = [ascii_trim(_raw_at("h_pos", i)).alias(f"_v{i}") for i in range(len(columns))]
+    with_verbatim = p.select("*", *v, verbatim_outcome(p).alias("_verbatim"))
+    keep = [f"_v{i}" for i in range(len(columns))] + ["_verbatim"]
+    bound = _standard_bound(with_verbatim, columns, keep)
+    both = bound.where(F.col("_outcome").isNull() & F.col("_verbatim").isNull())
+    entries = [F.struct(F.lit(c).alias("column_name"), F.col(f"_v{i}").alias("verbatim_value"),
+                        F.col(quote(c)).alias("standard_value"))
+               for i, (c, _) in enumerate(columns)]
     cells = both.select("file_name", "line_no", F.inline(F.array(*entries)))
     return cells.where(~F.col("verbatim_value").eqNullSafe(F.col("standard_value")))

@@ -36,3 +36,17 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a CPU-heavy narrow stage at least one task per core.
+
+    A scan yields one partition per file split or row group; a table stored
+    as one large row group would otherwise be parsed by a single task. When
+    the scan already has as many partitions as the cluster has cores (any
+    large input), the DataFrame is returned unchanged and no shuffle is added.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
