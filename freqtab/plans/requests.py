@@ -60,12 +60,16 @@ def _requested_breakdowns(valid: DataFrame) -> list[tuple[str, ...]]:
     return sorted(tuple(r.columns) for r in valid.select("columns").distinct().collect())
 
 
-def _numbered_groups(many: DataFrame) -> DataFrame:
+def _numbered_groups(many: DataFrame, width: int) -> DataFrame:
     """Report lines of every breakdown of a :func:`count_many` result:
     ``(columns, rank, line, n_groups)``. Ranks come from one distributed
     numbering, offset per breakdown, so no breakdown's groups meet in one task."""
-    lines = many.select("columns", "key", "n", report_line_from_key(F.col("key"), F.col("n")).alias("line"))
-    numbered = number_rows(lines, [F.col("columns"), F.col("n").desc(), F.col("key").asc()], "_i")
+    lines = many.select("columns", F.array_join("columns", "\u0000").alias("_b"), "key", "n",
+                        report_line_from_key(F.col("key"), F.col("n")).alias("line"))
+    # within one breakdown all keys have one length, so comparing elements in
+    # turn (NULL first) is the key order; flat strings sort faster than arrays
+    elements = [F.get(F.col("key"), i).asc_nulls_first() for i in range(width)]
+    numbered = number_rows(lines, [F.col("_b"), F.col("n").desc(), *elements], "_i")
     firsts = numbered.groupBy("columns").agg(F.min("_i").alias("_first"), F.count(F.lit(1)).alias("n_groups"))
     # firsts holds one row per requested breakdown
     joined = numbered.join(F.broadcast(firsts), "columns")
@@ -98,7 +102,7 @@ def serve_breakdown_requests(spark: SparkSession, base_dir: str, sink: Sink | No
     if breakdowns:
         check_columns(records.columns, [c for b in breakdowns for c in b])
         many = materialize(count_many(records, breakdowns))
-        groups = materialize(_numbered_groups(many))
+        groups = materialize(_numbered_groups(many, max(len(b) for b in breakdowns)))
         sizes = groups.select("columns", "n_groups").distinct()
     else:
         groups = spark.createDataFrame([], "columns array<string>, rank bigint, line string, n_groups bigint")
