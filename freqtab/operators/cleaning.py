@@ -75,11 +75,18 @@ def latest_versions(df: DataFrame, key_col: str, updated_col: str, skip_key: str
     cand = df.withColumn("_ts", _version_time(updated_col)).where(F.col("_ts").isNotNull())
     if skip_key is not None:
         cand = cand.where(~F.col(quote(key_col)).eqNullSafe(F.lit(skip_key)))
-    aggs = [F.max_by(F.struct(*[F.col(quote(c)) for c in cols]),
-                     F.struct(F.col("_ts"), F.col(quote(updated_col)))).alias("_row")]
+    row = F.struct(*[F.col(quote(c)) for c in cols])
+    newest = F.struct(F.col("_ts"), F.col(quote(updated_col)))
     if versions_col:
-        aggs.append(F.count_distinct(F.col(quote(updated_col))).alias(versions_col))
-    agg = cand.groupBy(F.col(quote(key_col)).alias("_key")).agg(*aggs)
+        # copies share key and update text: fold them first, so each version
+        # is one row and counting versions needs no distinct aggregate
+        versions = cand.groupBy(F.col(quote(key_col)).alias("_key"), F.col(quote(updated_col)).alias("_upd")).agg(
+            F.any_value(row).alias("_row"), F.any_value("_ts").alias("_ts"))
+        agg = versions.groupBy("_key").agg(
+            F.max_by("_row", F.struct(F.col("_ts"), F.col("_upd"))).alias("_row"),
+            F.count(F.lit(1)).alias(versions_col))
+    else:
+        agg = cand.groupBy(F.col(quote(key_col)).alias("_key")).agg(F.max_by(row, newest).alias("_row"))
     out = [F.col("_row").getField(c).alias(c) for c in cols]
     return agg.select(*([versions_col] if versions_col else []), *out)
 
