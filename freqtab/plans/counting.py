@@ -91,6 +91,14 @@ def count_by_type_latest_versions(spark: SparkSession, base_dir: str) -> DataFra
     return order_by_count(count_by(current, "primary_type"))
 
 
+def count_current_by_location_and_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current incidents per (Location Description, Primary Type), each incident
+    once at its latest version: the service's documented breakdown without
+    re-issued versions and repeated rows inflating the counts."""
+    current = latest_versions(crime_records(spark, base_dir), "id", "updated_on", skip_key="ID", versions_col=None)
+    return order_by_count(count_by(current, "location_description", "primary_type"))
+
+
 def count_every_crime_column(spark: SparkSession, base_dir: str) -> DataFrame:
     """One-way frequency table of all 22 columns in one long table, table order."""
     df = crime_records(spark, base_dir)
@@ -226,6 +234,17 @@ WITH candidates AS (
 SELECT primary_type, count(*) AS n FROM latest GROUP BY 1 ORDER BY n DESC, primary_type ASC NULLS FIRST
 """
 
+CURRENT_LOCATION_TYPE_COUNTS_SQL = f"""
+WITH candidates AS (
+  SELECT *, try_strptime(updated_on, {_TIME_12H}) AS ts FROM crime_records WHERE id <> 'ID'
+), latest AS (
+  SELECT * FROM candidates WHERE ts IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY ts DESC, updated_on DESC) = 1
+)
+SELECT location_description, primary_type, count(*) AS n FROM latest GROUP BY 1, 2
+ORDER BY n DESC, location_description ASC NULLS FIRST, primary_type ASC NULLS FIRST
+"""
+
 EVERY_COLUMN_COUNTS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, count(*) AS n FROM crime_records GROUP BY {c}"
     for c in CRIME_TABLE_COLUMNS)

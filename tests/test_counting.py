@@ -18,6 +18,7 @@ ORDERED = [
     (c.top_location_type_pairs, c.TOP_LOCATION_TYPE_PAIRS_SQL),
     (c.count_by_type_latest_versions, c.LATEST_VERSION_TYPE_COUNTS_SQL),
     (c.part_brand_type_top20, c.PART_BRAND_TYPE_TOP20_SQL),
+    (c.count_current_by_location_and_type, c.CURRENT_LOCATION_TYPE_COUNTS_SQL),
 ]
 
 UNORDERED = [

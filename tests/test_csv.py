@@ -162,3 +162,11 @@ def test_dialect_disagreements(spark):
     got = {(r.line_no, r.column_name, r.verbatim_value, r.standard_value)
            for r in cl.dialect_disagreements(cl.parsed_lines(lines, COLS), COLS).collect()}
     assert got == {(2, "kind", '"q"', "q"), (2, "place", "", None)}
+
+
+def test_verbatim_header_comes_from_first_file(spark, scratch):
+    big = "id,kind,place\n" + "".join(f"{i},k{i},p\n" for i in range(2000))
+    write_files(scratch, {"a.csv": "id,kind,place\n1,x,y\n", "b.csv": big})
+    got = read_csv(spark, scratch, "verbatim")
+    assert got.columns == ["id", "kind", "place"]
+    assert got.count() == 2001
