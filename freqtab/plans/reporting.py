@@ -14,11 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freqtab.functions.labels import storage_label
-from freqtab.names import canonical, canonical_breakdowns, storage_name
+from freqtab.names import canonical_breakdowns, check_columns, storage_name
 from freqtab.operators.counts import count_by, count_many
 from freqtab.operators.reshape import report_lines, report_title, to_storage_rows
 from freqtab.plans.crime import crime_records, with_header_names
-from freqtab.sinks.storage import ParquetSink, Sink, read_saved, save_all, save_counts, save_table
+from freqtab.sinks.storage import (
+    ParquetSink,
+    Sink,
+    read_saved,
+    save_all,
+    save_breakdown_counts,
+    save_counts,
+    save_table,
+)
 from freqtab.sinks.text import write_report_text
 from freqtab.sources.tables import load_table
 from freqtab.workspace import materialize, scratch_path
@@ -108,18 +116,38 @@ def save_all_breakdowns(spark: SparkSession, base_dir: str, sink: Sink | None =
     return save_all(with_header_names(crime_records(spark, base_dir)), SAVED_BREAKDOWNS, sink)
 
 
-def _framed_report(counts: DataFrame, names: Sequence[str], sink: Sink | None) -> DataFrame:
-    """An empty line, the title, the group lines and, with a sink, the save
-    confirmation ``G records saved to db!``: ``(line_no, line)``."""
-    spark = counts.sparkSession
-    groups = report_lines(counts, names, first_line_no=3).select("line_no", "line")
-    head = spark.createDataFrame([(1, ""), (2, report_title(list(names)))], "line_no bigint, line string")
-    lines = head.unionByName(groups)
+def report_breakdowns(df: DataFrame, breakdowns: Sequence[Sequence[str]], sink: Sink | None = None) -> DataFrame:
+    """The counting service's answer for several breakdowns, as ``(line_no, line)``.
+
+    For each breakdown (canonical, repeats once): an empty line, the title
+    and one line per group in report order. With a sink, every breakdown is
+    saved to its own table and a last line ``G records saved to db!`` gives
+    the rows written. All breakdowns are counted in one scan; each section's
+    first line number comes from the group counts (one row per breakdown).
+    """
+    spark = df.sparkSession
+    canon = canonical_breakdowns(breakdowns)
+    for b in canon:
+        check_columns(df.columns, b)
+    many = materialize(count_many(df, canon))
+    sizes = {tuple(r.columns): r.n for r in many.groupBy("columns").agg(F.count(F.lit(1)).alias("n")).collect()}
+    sections, line_no = [], 1
+    for b in canon:
+        part = many.where(F.col("columns") == F.array(*[F.lit(c) for c in b]))
+        table = part.select(*[F.col("key")[i].alias(f"k{i}") for i in range(len(b))], "n")
+        head = spark.createDataFrame([(line_no, ""), (line_no + 1, report_title(list(b)))],
+                                     "line_no bigint, line string")
+        groups = report_lines(table, b, first_line_no=line_no + 2).select("line_no", "line")
+        sections.append(head.unionByName(groups))
+        line_no += 2 + sizes.get(b, 0)
     if sink is not None:
-        _, written = save_counts(counts, sink, names)
-        tail = spark.createDataFrame([(written + 3, f"{written} records saved to db!")], "line_no bigint, line string")
-        lines = lines.unionByName(tail)
-    return lines
+        written = sum(r.rows_written for r in save_breakdown_counts(many, canon, sink).collect())
+        sections.append(spark.createDataFrame([(line_no, f"{written} records saved to db!")],
+                                              "line_no bigint, line string"))
+    out = sections[0]
+    for section in sections[1:]:
+        out = out.unionByName(section)
+    return out
 
 
 def run_report(spark: SparkSession, base_dir: str, sink: Sink | None = None,
@@ -128,9 +156,8 @@ def run_report(spark: SparkSession, base_dir: str, sink: Sink | None = None,
     save the table, write the report as text and return its lines."""
     sink = sink or default_sink(spark, "storage")
     report_dir = report_dir or scratch_path(spark, "report")
-    names = canonical(["Primary Type", "Location Description"])
-    counts = count_by(with_header_names(crime_records(spark, base_dir)), *names)
-    lines = materialize(_framed_report(counts, names, sink))
+    records = with_header_names(crime_records(spark, base_dir))
+    lines = materialize(report_breakdowns(records, [["Primary Type", "Location Description"]], sink))
     write_report_text(lines, report_dir)
     return lines
 
@@ -168,15 +195,14 @@ def csv_breakdown_report_job(spark: SparkSession, base_dir: str, sink: Sink | No
     sink = sink or ParquetSink(f"{work_dir}/storage")
     records_path, _ = write_ingest(parsed_lines(csv_lines(spark, base_dir)), f"{work_dir}/ingest", "verbatim")
     records = with_header_names(spark.read.parquet(records_path))
-    names = canonical(["Primary Type", "Location Description"])
-    lines = materialize(_framed_report(count_by(records, *names), names, sink))
+    lines = materialize(report_breakdowns(records, [["Primary Type", "Location Description"]], sink))
     write_report_text(lines, f"{work_dir}/report")
     return lines
 
 
 __all__ = [
     "breakdown_tables", "csv_breakdown_report_job", "documents_lang_source_report", "export_report_text",
-    "report_lines_location_type", "report_lines_primary_type", "run_report", "save_all_breakdowns",
+    "report_breakdowns", "report_lines_location_type", "report_lines_primary_type", "run_report", "save_all_breakdowns",
     "save_location_type_counts", "save_primary_type_counts", "save_table", "storage_label_collisions",
     "storage_rows_location_type",
 ]

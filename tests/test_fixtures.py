@@ -119,3 +119,13 @@ def test_counts_sum_to_rows_and_marginals(spark, sf001):
     assert pair.agg(F.sum("n")).first()[0] == df.count()
     marginal = pair.groupBy("o_orderstatus").agg(F.sum("n").alias("n"))
     assert sorted(rows(marginal)) == sorted(rows(count_by(df, "o_orderstatus")))
+
+
+def test_report_breakdowns_sections_and_save(five, scratch):
+    from freqtab.plans.reporting import report_breakdowns
+
+    lines = report_breakdowns(five, [["boo", "blah"], ["blah"], ["blah", "boo"]], ParquetSink(scratch))
+    got = [r.line for r in lines.orderBy("line_no").collect()]
+    assert got == ["", "blah x boo!", "[1, true]: 2", "[2, false]: 2", "[1, false]: 1",
+                   "", "blah!", "1: 3", "2: 2", "5 records saved to db!"]
+    assert sorted(os.listdir(scratch)) == ["blah", "blah_boo"]
