@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freqtab.functions.labels import report_line
 from freqtab.names import CRIME_HEADER_NAMES, MAX_STORAGE_NAME_BYTES
 from freqtab.operators.counts import count_many, number_rows
 from freqtab.plans.crime import crime_records, with_header_names

@@ -6,7 +6,6 @@ import re
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from freqtab.functions.text import split_verbatim
 from freqtab.sources import csv_lines as cl

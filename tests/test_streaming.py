@@ -3,7 +3,6 @@
 import os
 import shutil
 
-from pyspark.sql import functions as F
 
 from freqtab.operators.cleaning import latest_versions
 from freqtab.operators.counts import count_by
