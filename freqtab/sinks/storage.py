@@ -19,7 +19,7 @@ from freqtab.functions.labels import storage_label
 from freqtab.names import canonical_breakdowns, check_columns, check_storage_name, storage_name
 from freqtab.operators.counts import count_many
 from freqtab.operators.reshape import to_storage_rows
-from freqtab.workspace import materialize
+from freqtab.workspace import scratch_path
 
 
 @dataclass(frozen=True)
@@ -97,7 +97,7 @@ def save_all(df: DataFrame, breakdowns: Sequence[Sequence[str]], sink: Sink,
     for b in canon:
         check_columns(df.columns, b)
     check_tables(canon)
-    return save_breakdown_counts(materialize(count_many(df, canon)), canon, sink, max_concurrent_writes)
+    return save_breakdown_counts(count_many(df, canon), canon, sink, max_concurrent_writes)
 
 
 def check_tables(canon: Sequence[Sequence[str]]) -> list[str]:
@@ -111,14 +111,24 @@ def check_tables(canon: Sequence[Sequence[str]]) -> list[str]:
 
 def save_breakdown_counts(many: DataFrame, breakdowns: Sequence[Sequence[str]], sink: Sink,
                           max_concurrent_writes: int = 8) -> DataFrame:
-    """Save breakdowns from an already computed :func:`count_many` result
-    (ideally materialised, as each table is a filter of it)."""
+    """Save breakdowns from an already computed :func:`count_many` result.
+
+    The counts of the breakdowns to save are written once to the checkpoint
+    folder, partitioned by breakdown, so each table's write reads only its
+    own partition.
+    """
     canon = canonical_breakdowns(breakdowns)
     tables = check_tables(canon)
+    spark = many.sparkSession
+    labels = F.array(*[F.lit("\u0000".join(b)) for b in canon])
+    staged_path = scratch_path(spark, "breakdown-counts")
+    (many.withColumn("_bd", F.array_position(labels, F.array_join("columns", "\u0000")))
+     .where(F.col("_bd") > 0).write.partitionBy("_bd").parquet(staged_path))
+    staged = spark.read.parquet(staged_path)
 
     def write(bt: tuple[tuple[str, ...], str]) -> tuple[str, int]:
         b, table = bt
-        part = many.where(F.col("columns") == F.array(*[F.lit(c) for c in b]))
+        part = staged.where(F.col("_bd") == canon.index(b) + 1)
         rows = part.select(storage_label([F.col("key")[i] for i in range(len(b))]).alias(f"{table}_category"),
                            F.col("n").cast("bigint").alias(f"{table}_count"))
         return table, save_table(rows, sink, table)
