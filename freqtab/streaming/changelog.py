@@ -24,14 +24,64 @@ def write_batch(changes: DataFrame, path: str, batch_id: int) -> None:
     changes.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH_COL}={batch_id}")
 
 
+SNAPSHOT_DIR = "_snapshot"
+SNAPSHOT_COL = "through_batch"
+
+
 def read_log(spark: SparkSession, path: str) -> DataFrame | None:
-    """All batches written so far, with their ``batch_id``; None before the first."""
+    """All batches written so far, with their ``batch_id``; None before the first.
+
+    Folders starting with ``_`` (snapshots) are not part of the log.
+    """
     try:
         return spark.read.parquet(path)
     except AnalysisException:
         return None
 
 
+def _latest_snapshot(spark: SparkSession, path: str) -> tuple[int, DataFrame] | None:
+    try:
+        snaps = spark.read.parquet(f"{path.rstrip('/')}/{SNAPSHOT_DIR}")
+    except AnalysisException:
+        return None
+    through = snaps.agg(F.max(SNAPSHOT_COL)).first()[0]
+    if through is None:
+        return None
+    rows = snaps.where(F.col(SNAPSHOT_COL) == through).drop(SNAPSHOT_COL)
+    return through, rows.withColumn(BATCH_COL, F.lit(through).cast("int"))
+
+
+def read_table(spark: SparkSession, path: str, keys: Sequence[str], order: Column | None = None) -> DataFrame | None:
+    """The maintained table: the latest snapshot, if any, plus the batches
+    after it, resolved to one row per key. Only batches newer than the
+    snapshot are read (partition pruning on ``batch_id``)."""
+    log = read_log(spark, path)
+    if log is None:
+        return None
+    snap = _latest_snapshot(spark, path)
+    if snap is not None:
+        through, rows = snap
+        log = rows.unionByName(log.where(F.col(BATCH_COL) > through).select(*rows.columns))
+    return latest_per_key(log, keys, order)
+
+
+def compact(spark: SparkSession, path: str, keys: Sequence[str], order: Column | None = None) -> int | None:
+    """Write the current table as a snapshot through the newest batch, so
+    later reads skip every batch up to it. Returns that batch id.
+
+    Old batch folders stay where they are; removing them is left to the
+    storage's own retention.
+    """
+    log = read_log(spark, path)
+    if log is None:
+        return None
+    through = log.agg(F.max(BATCH_COL)).first()[0]
+    current = read_table(spark, path, keys, order)
+    (current.write.mode("overwrite")
+     .parquet(f"{path.rstrip('/')}/{SNAPSHOT_DIR}/{SNAPSHOT_COL}={through}"))
+    return through
+
+
 def latest_per_key(log: DataFrame, keys: Sequence[str], order: Column | None = None) -> DataFrame:
     """For each key the row with the greatest ``order`` (default: batch id).
 

@@ -20,7 +20,7 @@ from freqtab.functions.text import parse_12h_timestamp
 from freqtab.names import quote, storage_name
 from freqtab.operators.cleaning import latest_versions
 from freqtab.sources import csv_lines as cl
-from freqtab.streaming.changelog import latest_per_key, read_log, run_available, write_batch
+from freqtab.streaming.changelog import compact, read_log, read_table, run_available, write_batch
 
 
 def _paths(state_dir: str) -> tuple[str, str]:
@@ -41,10 +41,15 @@ def running_counts(stream: DataFrame, keys: Sequence[str], state_dir: str, *, on
 def read_running_counts(spark, keys: Sequence[str], state_dir: str) -> DataFrame:
     """The maintained count table: each group's count from its latest batch."""
     _, table = _paths(state_dir)
-    log = read_log(spark, table)
-    if log is None:
+    current = read_table(spark, table, keys)
+    if current is None:
         raise FileNotFoundError(f"no batches written under {table}")
-    return latest_per_key(log, keys)
+    return current
+
+
+def compact_running_counts(spark, keys: Sequence[str], state_dir: str) -> int | None:
+    """Snapshot the count table so reads no longer fold old batches."""
+    return compact(spark, _paths(state_dir)[1], keys)
 
 
 def daily_counts_stream(stream: DataFrame, date_col: str, key: str) -> DataFrame:
@@ -85,11 +90,19 @@ def latest_rows(stream: DataFrame, key_col: str, updated_col: str, skip_key: str
 
 def read_latest_rows(spark, key_col: str, updated_col: str, state_dir: str) -> DataFrame:
     _, table = _paths(state_dir)
-    log = read_log(spark, table)
-    if log is None:
+    current = read_table(spark, table, [key_col], _update_order(updated_col))
+    if current is None:
         raise FileNotFoundError(f"no batches written under {table}")
-    order = F.struct(parse_12h_timestamp(F.col(quote(updated_col))), F.col(quote(updated_col)))
-    return latest_per_key(log, [key_col], order)
+    return current
+
+
+def _update_order(updated_col: str):
+    return F.struct(parse_12h_timestamp(F.col(quote(updated_col))), F.col(quote(updated_col)))
+
+
+def compact_latest_rows(spark, key_col: str, updated_col: str, state_dir: str) -> int | None:
+    """Snapshot the current-row table so reads no longer fold old batches."""
+    return compact(spark, _paths(state_dir)[1], [key_col], _update_order(updated_col))
 
 
 def ingest_csv_stream(stream: DataFrame, state_dir: str, *, once_per_trigger: bool = False) -> None:

@@ -115,3 +115,21 @@ def test_incremental_refresh_equals_counting_at_once(spark, sf01, scratch):
     delivered = deliveries.select("file_name").distinct()
     want = cl.ingest_standard(lines.join(delivered, "file_name", "left_semi")).groupBy(*keys).count()
     assert rows(inc.read_counts(spark, scratch)) == rows(want)
+
+
+def test_compaction_keeps_the_table(spark, sf01, scratch):
+    crimes = spark.read.parquet(f"{sf01}/crime_records.parquet")
+    parts = split_into_files(crimes, scratch, 4)
+    src, counts, latest = f"{scratch}/src", f"{scratch}/counts", f"{scratch}/latest"
+    feed(parts[:2], src)
+    stream = lambda: spark.readStream.schema(crimes.schema).option("maxFilesPerTrigger", 1).parquet(src)
+    jobs.running_counts(stream().select("primary_type"), ["primary_type"], counts)
+    jobs.latest_rows(stream(), "id", "updated_on", "ID", latest)
+    assert jobs.compact_running_counts(spark, ["primary_type"], counts) == 1
+    assert jobs.compact_latest_rows(spark, "id", "updated_on", latest) == 1
+    feed(parts[2:], src)
+    jobs.running_counts(stream().select("primary_type"), ["primary_type"], counts)
+    jobs.latest_rows(stream(), "id", "updated_on", "ID", latest)
+    assert rows(jobs.read_running_counts(spark, ["primary_type"], counts)) == rows(count_by(crimes, "primary_type"))
+    want = latest_versions(crimes, "id", "updated_on", skip_key="ID", versions_col=None)
+    assert rows(jobs.read_latest_rows(spark, "id", "updated_on", latest)) == rows(want)
