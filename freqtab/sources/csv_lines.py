@@ -14,7 +14,11 @@ joined back to the file's lines on ``file_name``. The join is left to
 adaptive execution: it broadcasts the header rows when their measured size
 is small and otherwise runs a sort-merge join whose oversized partitions (a
 file holding a large share of all lines) are split by the skew-join rule.
-All parsing is built-in string and array functions, inside generated code.
+
+Parsing is built-in functions only. Each line is split once with one
+possessive regular expression; the bound cells are then trimmed and
+unquoted as plain column expressions inside generated code (array lambdas,
+which run outside it, are kept to per-file checks and rare paths).
 """
 
 from __future__ import annotations
@@ -28,9 +32,6 @@ from freqtab.functions.text import ascii_trim, quote_count, split_verbatim, unqu
 from freqtab.names import CRIME_COLUMNS, quote
 from freqtab.workspace import spread
 
-LINE_KEYS = ("file_name", "line_no")
-
-
 def split_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Every line with its raw pieces: ``fields`` (quotes kept, untrimmed,
     empty pieces kept) and ``n_fields``. Header and blank lines included."""
