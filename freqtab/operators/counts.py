@@ -95,11 +95,12 @@ def count_many(df: DataFrame, breakdowns: Sequence[Sequence[str]], count_col: st
 
     Each breakdown is canonicalised (names in code-point order) and repeats
     are computed once. Every input row is expanded into one row per
-    breakdown, ``(columns, key)``, and all of them are counted by one
-    aggregation, so the table is read once however many breakdowns there are.
-    ``key`` holds the values as text in the order of ``columns``; a NULL value
-    stays a NULL element, and an absent column never looks like a NULL one,
-    because ``columns`` is part of the group.
+    breakdown (its number and its values) and all of them are counted by one
+    partial-then-final aggregation, so the table is read once however many
+    breakdowns there are. The result is ``(columns, key, n)``: ``key`` holds
+    the values as text in the order of ``columns``; a NULL value stays a NULL
+    element, and an absent column never looks like a NULL one, because the
+    breakdown is part of the group.
     """
     canon = canonical_breakdowns(breakdowns)
     if not canon:
