@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from freqtab.names import CRIME_COLUMNS, CRIME_TABLE_COLUMNS
 from freqtab.operators import cleaning
@@ -48,15 +50,40 @@ def key_by_type_and_location(spark: SparkSession, base_dir: str) -> DataFrame:
     return key_by(crime_records(spark, base_dir), "primary_type", "location_description")
 
 
-def write_current_incidents(current: DataFrame, incoming: DataFrame, path: str) -> DataFrame:
-    """Upsert snapshots into the current-incident table written at ``path``.
+def _newest_version(spark: SparkSession, table_dir: str) -> int | None:
+    try:
+        return spark.read.parquet(table_dir).agg(F.max("version")).first()[0]
+    except AnalysisException:
+        return None
 
-    A newer Updated On replaces the stored row, an older one never does, so
-    rerunning with the same input leaves the table unchanged.
+
+def read_current_incidents(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The newest version of a current-incident table, or None before the first."""
+    newest = _newest_version(spark, table_dir)
+    return None if newest is None else spark.read.parquet(f"{table_dir}/version={newest}")
+
+
+def upsert_current_incidents(incoming: DataFrame, table_dir: str) -> DataFrame:
+    """Merge incident snapshots into the current-incident table keyed by ID.
+
+    A newer Updated On replaces the stored row, an older or equal one never
+    does, so rerunning with the same input leaves the rows unchanged. Each
+    upsert writes the next numbered version from the newest one (a table is
+    never overwritten while it is read); readers take the newest version.
     """
-    merged = cleaning.upsert_latest(current, incoming, "id", "updated_on", skip_key="ID")
-    merged.write.mode("overwrite").parquet(path)
-    return current.sparkSession.read.parquet(path)
+    spark = incoming.sparkSession
+    columns = list(CRIME_TABLE_COLUMNS)
+    newest = _newest_version(spark, table_dir)
+    current = None if newest is None else spark.read.parquet(f"{table_dir}/version={newest}")
+    if current is None:
+        merged = cleaning.latest_versions(incoming.select(*columns), "id", "updated_on", skip_key="ID",
+                                          versions_col=None)
+    else:
+        merged = cleaning.upsert_latest(current.select(*columns), incoming.select(*columns), "id", "updated_on",
+                                        skip_key="ID")
+    version = 0 if newest is None else newest + 1
+    merged.write.mode("overwrite").parquet(f"{table_dir}/version={version}")
+    return spark.read.parquet(f"{table_dir}/version={version}")
 
 
 def latest_incident_versions(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:

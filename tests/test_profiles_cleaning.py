@@ -63,3 +63,25 @@ def test_key_by_maps_other_columns(spark, sf01):
     row = df.first()
     assert len(row.other) == 20 and "primary_type" not in row.other
     assert df.count() == duck_rows(sf01, "SELECT count(*) FROM crime_records")[0][0]
+
+
+def test_current_incident_upsert(spark, sf01, scratch):
+    from pyspark.sql import functions as F
+
+    from freqtab.operators.cleaning import latest_versions
+
+    crimes = spark.read.parquet(f"{sf01}/crime_records.parquet")
+    want = latest_versions(crimes, "id", "updated_on", skip_key="ID", versions_col=None)
+    older = crimes.exceptAll(want)
+    # newest snapshots first, then every older one: nothing may change
+    first = cl.upsert_current_incidents(want, scratch)
+    again = cl.upsert_current_incidents(older, scratch)
+    rows = lambda df: sorted(map(tuple, df.collect()), key=repr)
+    assert rows(again) == rows(first) == rows(want)
+    # a newer snapshot replaces the stored row
+    newer = want.limit(1).withColumn("updated_on", F.lit("12/31/2019 11:59:59 PM"))
+    third = cl.upsert_current_incidents(newer, scratch)
+    key = newer.first().id
+    assert third.where(F.col("id") == key).first().updated_on == "12/31/2019 11:59:59 PM"
+    assert third.count() == first.count()
+    assert cl.read_current_incidents(spark, scratch).count() == first.count()
