@@ -2,7 +2,6 @@
 
 from freqtab.functions.text import (
     ascii_trim,
-    field_count_label,
     parse_12h_timestamp,
     quote_count,
     split_verbatim,
@@ -12,7 +11,6 @@ from freqtab.functions.labels import report_line, storage_label
 
 __all__ = [
     "ascii_trim",
-    "field_count_label",
     "parse_12h_timestamp",
     "quote_count",
     "split_verbatim",

@@ -65,8 +65,3 @@ def unquote_csv_field(field: Column | str) -> Column:
 def parse_12h_timestamp(c: Column | str) -> Column:
     """Parse ``MM/DD/YYYY hh:mm:ss AM``; text of any other shape gives NULL."""
     return F.try_to_timestamp(_col(c), F.lit(TIMESTAMP_12H))
-
-
-def field_count_label(n: Column, header_n: Column) -> Column:
-    """'short', 'long' or 'exact' for a field count against the header's."""
-    return F.when(n < header_n, "short").when(n > header_n, "long").otherwise("exact")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freqtab.names import COLUMN_TO_HEADER, CRIME_COLUMNS, HEADER_TO_COLUMN, quote
+from freqtab.names import COLUMN_TO_HEADER, HEADER_TO_COLUMN, quote
 from freqtab.sources.tables import load_table
 
 CRIME_TABLE = "crime_records"
@@ -24,5 +24,3 @@ def with_table_names(df: DataFrame) -> DataFrame:
     """Rename export header names back to table column names."""
     return df.select(*[F.col(quote(c)).alias(HEADER_TO_COLUMN.get(c, c)) for c in df.columns])
 
-
-HEADER_ROW = {c: h for c, h in CRIME_COLUMNS}
