@@ -38,15 +38,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a CPU-heavy narrow stage at least one task per core.
+def spread(df: DataFrame, shortfall: int = 4) -> DataFrame:
+    """Give a CPU-heavy narrow stage one task per core when its input is badly split.
 
     A scan yields one partition per file split or row group; a table stored
-    as one large row group would otherwise be parsed by a single task. When
-    the scan already has as many partitions as the cluster has cores (any
-    large input), the DataFrame is returned unchanged and no shuffle is added.
+    as one large row group would otherwise be parsed by a single task. Only
+    when the input has at most ``1/shortfall`` as many partitions as the
+    cluster has cores are the rows spread round-robin; a large input, whose
+    scan already has many splits, is returned unchanged, so no shuffle of
+    big data is ever added just to raise parallelism.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() * shortfall <= cores:
         return df.repartition(cores)
     return df
