@@ -129,3 +129,12 @@ def test_report_breakdowns_sections_and_save(five, scratch):
     assert got == ["", "blah x boo!", "[1, true]: 2", "[2, false]: 2", "[1, false]: 1",
                    "", "blah!", "1: 3", "2: 2", "5 records saved to db!"]
     assert sorted(os.listdir(scratch)) == ["blah", "blah_boo"]
+
+
+def test_failed_jdbc_save_raises(keys):
+    from freqtab.sinks.storage import JdbcSink
+
+    # an address no driver accepts: the write fails, and the failure propagates
+    sink = JdbcSink("jdbc:nodriver://localhost/none", {"user": "test"})
+    with pytest.raises(Exception):
+        save_counts(count_by(keys, "a"), sink)
