@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freqtab.llm import decontamination, mixing, quality_classifier, simhash, token_records
+from freqtab.llm import decontamination, mixing, quality_classifier, simhash, token_records, weak_supervision
 from freqtab.sources.tables import load_table
 from freqtab.workspace import materialize, scratch_path
 
@@ -58,3 +58,16 @@ def write_token_files(spark: SparkSession, sf_dir: str, tokenizer_dir: str | Non
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
     token_records.write_token_records(load_table(spark, sf_dir, "documents"), folder, tokenizer, END_OF_DOCUMENT)
     return token_records.token_spans(spark, folder).withColumnRenamed("id", "doc_id")
+
+
+def vote_on_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Text statistics of every document and whether the rules' votes, weighed by their learned accuracy, keep it."""
+    docs = load_table(spark, sf_dir, "documents").select("doc_id", "text")
+    counted = weak_supervision.text_statistics(docs).select("doc.doc_id", "stats")
+    votes = weak_supervision.quality_votes()
+    voted = materialize(counted.withColumns(votes))
+    posterior = weak_supervision.fit_votes(voted, list(votes))
+    failed = (F.col("stats.n_words") < 50) | (100 * F.col("stats.n_repeat_words") > 50 * F.col("stats.n_words"))
+    return voted.select(
+        "doc_id", "stats.n_words", "stats.word_chars", "stats.n_symbols", "stats.n_dup_lines", "stats.n_repeat_words",
+        failed.alias("base_failed"), (~failed & (posterior >= 0.5)).alias("kept"), posterior.alias("good_probability"))
