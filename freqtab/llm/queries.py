@@ -7,10 +7,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freqtab.llm import decontamination, mixing, quality_classifier, simhash, token_records, weak_supervision
+from freqtab.llm import (
+    class_model, decontamination, mixing, quality_classifier, secrets, simhash, token_records, url_filter,
+    weak_supervision,
+)
 from freqtab.sources.tables import load_table
 from freqtab.workspace import materialize, scratch_path
 
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 TOKENIZER_NAME = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 
@@ -71,3 +75,34 @@ def vote_on_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     return voted.select(
         "doc_id", "stats.n_words", "stats.word_chars", "stats.n_symbols", "stats.n_dup_lines", "stats.n_repeat_words",
         failed.alias("base_failed"), (~failed & (posterior >= 0.5)).alias("kept"), posterior.alias("good_probability"))
+
+
+def find_document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Secrets in every document: base finds by kind, and candidates that a single source has."""
+    found = secrets.secret_spans(load_table(spark, sf_dir, "documents"))
+    base = F.filter("spans", lambda span: span["kind"] != "owned")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
+                        count("owned"))
+
+
+def judge_page_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each page's address is allowed or blocked, by rule or by the models learned from ruled addresses."""
+    return url_filter.judge_urls(load_table(spark, sf_dir, "pages"), URL_RULES)
+
+
+def score_with_class_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Probability of every document under a class-based language model; a tenth of the ids is held out of it."""
+    held_out = id_remainder(10) == 0
+    docs = load_table(spark, sf_dir, "documents").select("doc_id", held_out.alias("held_out"), F.col("text").cast("binary").alias("text"))
+    training = docs.where(~F.col("held_out")).select("text")
+    counts = materialize(class_model.word_counts(training))
+    model = class_model.fit_class_model(training, counts)
+    return class_model.class_model_scores(docs, model, counts, ["doc_id", "held_out"])
