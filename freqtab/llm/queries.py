@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freqtab.llm import (
-    class_model, decontamination, mixing, quality_classifier, secrets, simhash, token_records, url_filter,
-    weak_supervision,
+    class_model, decontamination, mixing, quality_classifier, secrets, simhash, token_records, toxicity,
+    url_filter, weak_supervision,
 )
 from freqtab.sources.tables import load_table
 from freqtab.workspace import materialize, scratch_path
@@ -41,6 +41,15 @@ def score_document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def score_document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the ids is held out of the training."""
+    docs, labels = load_table(spark, sf_dir, "documents"), load_table(spark, sf_dir, "labels")
+    held_out = id_remainder(5) == 0
+    model = toxicity.fit_toxicity_model(docs, labels.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_score(docs, model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
 def group_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document: 3-word shingles, 2 differing bits at most."""
     return simhash.near_duplicate_groups(load_table(spark, sf_dir, "documents"), width=3, radius=2)
