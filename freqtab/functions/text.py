@@ -18,7 +18,7 @@ TRIM_CHARS = "".join(chr(i) for i in range(0x21))
 FIELD_PATTERN = r'((?:[^,"]++|"[^"]*+")*+),'
 
 # Timestamps in exports: month/day/year, 12-hour clock, AM or PM.
-TIMESTAMP_12H = "MM/dd/yyyy hh:mm:ss a"
+TIMESTAMP_12H = r"^(\d{2})/(\d{2})/(\d{4}) (0[1-9]|1[0-2]):(\d{2}):(\d{2}) ([AaPp])[Mm]$"
 
 
 def _col(c: Column | str) -> Column:
@@ -63,5 +63,14 @@ def unquote_csv_field(field: Column | str) -> Column:
 
 
 def parse_12h_timestamp(c: Column | str) -> Column:
-    """Parse ``MM/DD/YYYY hh:mm:ss AM``; text of any other shape gives NULL."""
-    return F.try_to_timestamp(_col(c), F.lit(TIMESTAMP_12H))
+    """Parse ``MM/DD/YYYY hh:mm:ss AM`` into a timestamp without time zone.
+
+    Text of any other shape and times that don't exist give NULL. No session
+    time zone takes part, so an hour skipped by summer time keeps its value.
+    """
+    text = _col(c)
+    month, day, year, hour, minute, second = (
+        F.substring(text, at, size).try_cast("int") for at, size in ((1, 2), (4, 2), (7, 4), (12, 2), (15, 2), (18, 2)))
+    hour = hour % 12 + F.when(F.upper(F.substring(text, 21, 1)) == "P", 12).otherwise(0)
+    value = F.try_make_timestamp_ntz(year, month, day, hour, minute, second.cast("decimal(16,6)"))
+    return F.when(F.rlike(text, F.lit(TIMESTAMP_12H)), value)

@@ -58,7 +58,7 @@ def _version_time(updated_col: str) -> Column:
 
 
 def latest_versions(df: DataFrame, key_col: str, updated_col: str, skip_key: str | None = None,
-                    versions_col: str | None = "n_versions") -> DataFrame:
+                    versions_col: str | None = "n_versions", given: Column | None = None) -> DataFrame:
     """One row per key: the row with the greatest update time, columns unchanged.
 
     Update times are read as ``MM/DD/YYYY hh:mm:ss AM``; rows whose time does
@@ -68,7 +68,7 @@ def latest_versions(df: DataFrame, key_col: str, updated_col: str, skip_key: str
     a busy key are folded inside each task before the shuffle. Equal times
     with different text are ordered by the text, so the result is
     deterministic, and rerunning on the output plus older rows changes
-    nothing.
+    nothing. ``given`` restricts which rows count as versions.
     """
     check_columns(df.columns, [key_col, updated_col])
     cols = df.columns
@@ -77,27 +77,23 @@ def latest_versions(df: DataFrame, key_col: str, updated_col: str, skip_key: str
         cand = cand.where(~F.col(quote(key_col)).eqNullSafe(F.lit(skip_key)))
     row = F.struct(*[F.col(quote(c)) for c in cols])
     newest = F.struct(F.col("_ts"), F.col(quote(updated_col)))
+    versions = []
     if versions_col:
-        # copies share key and update text: fold them first, so each version
-        # is one row and counting versions needs no distinct aggregate
-        versions = cand.groupBy(F.col(quote(key_col)).alias("_key"), F.col(quote(updated_col)).alias("_upd")).agg(
-            F.any_value(row).alias("_row"), F.any_value("_ts").alias("_ts"))
-        agg = versions.groupBy("_key").agg(
-            F.max_by("_row", F.struct(F.col("_ts"), F.col("_upd"))).alias("_row"),
-            F.count(F.lit(1)).alias(versions_col))
-    else:
-        agg = cand.groupBy(F.col(quote(key_col)).alias("_key")).agg(F.max_by(row, newest).alias("_row"))
+        counted = F.col(quote(updated_col)) if given is None else F.when(given, F.col(quote(updated_col)))
+        versions = [F.size(F.collect_set(counted)).cast("bigint").alias(versions_col)]
+    agg = cand.groupBy(F.col(quote(key_col)).alias("_key")).agg(F.max_by(row, newest).alias("_row"), *versions)
     out = [F.col("_row").getField(c).alias(c) for c in cols]
     return agg.select(*([versions_col] if versions_col else []), *out)
 
 
 def upsert_latest(current: DataFrame, incoming: DataFrame, key_col: str, updated_col: str,
-                  skip_key: str | None = None) -> DataFrame:
+                  skip_key: str | None = None, versions_col: str | None = None) -> DataFrame:
     """Merge new snapshots into a current-row table: a newer update replaces
-    the stored row, an older or equal one never does."""
+    the stored row, an older or equal one never does. ``versions_col`` counts
+    the versions among ``incoming``; it is 0 for keys that only the table has."""
     cols = [c for c in current.columns if c in incoming.columns]
-    both = current.select(*cols).unionByName(incoming.select(*cols))
-    return latest_versions(both, key_col, updated_col, skip_key=skip_key, versions_col=None)
+    both = current.select(*cols, F.lit(False).alias("_given")).unionByName(incoming.select(*cols, F.lit(True).alias("_given")))
+    return latest_versions(both, key_col, updated_col, skip_key, versions_col, F.col("_given")).drop("_given")
 
 
 def version_history(df: DataFrame, key_col: str, updated_col: str, skip_key: str | None = None) -> DataFrame:

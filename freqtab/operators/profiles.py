@@ -92,11 +92,12 @@ def approx_distinct_per_column(df: DataFrame, columns: Sequence[str] | None = No
 
     One pass: each task builds one sketch per column (at most ``2**lg_k``
     bytes each, whatever the data size) and the sketches are merged. With
-    ``lg_k=14`` the relative standard error is about 0.8 %.
+    ``lg_k=14`` the relative standard error is about 0.8 %. Values are
+    sketched behind a letter, because a sketch skips empty strings.
     """
     columns = list(columns or df.columns)
     check_columns(df.columns, columns)
-    wide = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(F.col(quote(c)).cast("string"), lg_k)).alias(f"d_{i}")
+    wide = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("v"), F.col(quote(c)).cast("string")), lg_k)).alias(f"d_{i}")
                     for i, c in enumerate(columns)])
     rows = [F.struct(F.lit(c).alias("column_name"), F.col(f"d_{i}").cast("double").alias("approx_distinct"))
             for i, c in enumerate(columns)]

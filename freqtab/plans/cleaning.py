@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from freqtab.names import CRIME_COLUMNS, CRIME_TABLE_COLUMNS
 from freqtab.operators import cleaning
 from freqtab.operators.reshape import key_by
 from freqtab.plans.crime import crime_records
+from freqtab.sources.tables import read_if_exists
 from freqtab.workspace import scratch_path
 
+COMMITS = "_commits"
 HEADER_ROW = dict(CRIME_COLUMNS)
 
 
@@ -51,14 +52,12 @@ def key_by_type_and_location(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _newest_version(spark: SparkSession, table_dir: str) -> int | None:
-    try:
-        return spark.read.parquet(table_dir).agg(F.max("version")).first()[0]
-    except AnalysisException:
-        return None
+    commits = read_if_exists(spark, f"{table_dir}/{COMMITS}")
+    return None if commits is None else commits.agg(F.max("version")).first()[0]
 
 
 def read_current_incidents(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The newest version of a current-incident table, or None before the first."""
+    """The newest committed version of a current-incident table, or None before the first."""
     newest = _newest_version(spark, table_dir)
     return None if newest is None else spark.read.parquet(f"{table_dir}/version={newest}")
 
@@ -67,32 +66,31 @@ def upsert_current_incidents(incoming: DataFrame, table_dir: str) -> DataFrame:
     """Merge incident snapshots into the current-incident table keyed by ID.
 
     A newer Updated On replaces the stored row, an older or equal one never
-    does, so rerunning with the same input leaves the rows unchanged. Each
-    upsert writes the next numbered version from the newest one (a table is
-    never overwritten while it is read); readers take the newest version.
+    does, so rerunning with the same input leaves the rows unchanged;
+    ``n_versions`` counts the versions among ``incoming``. Each upsert writes
+    the next numbered version and then commits it by adding its number to a
+    small table; readers take the newest committed version, and a version
+    left without a commit is written anew by the next upsert.
     """
     spark = incoming.sparkSession
     columns = list(CRIME_TABLE_COLUMNS)
     newest = _newest_version(spark, table_dir)
-    current = None if newest is None else spark.read.parquet(f"{table_dir}/version={newest}")
-    if current is None:
-        merged = cleaning.latest_versions(incoming.select(*columns), "id", "updated_on", skip_key="ID",
-                                          versions_col=None)
+    if newest is None:
+        merged = cleaning.latest_versions(incoming.select(*columns), "id", "updated_on", skip_key="ID")
     else:
+        current = spark.read.parquet(f"{table_dir}/version={newest}")
         merged = cleaning.upsert_latest(current.select(*columns), incoming.select(*columns), "id", "updated_on",
-                                        skip_key="ID")
+                                        skip_key="ID", versions_col="n_versions")
     version = 0 if newest is None else newest + 1
     merged.write.mode("overwrite").parquet(f"{table_dir}/version={version}")
+    spark.range(version, version + 1).toDF("version").write.mode("append").parquet(f"{table_dir}/{COMMITS}")
     return spark.read.parquet(f"{table_dir}/version={version}")
 
 
-def latest_incident_versions(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
-    """One current row per incident, the latest Updated On winning, written as
-    the current-incident table keyed by ID and read back."""
-    out_path = out_path or scratch_path(spark, "current-incidents")
-    latest = cleaning.latest_versions(crime_records(spark, base_dir), "id", "updated_on", skip_key="ID")
-    latest.write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path)
+def latest_incident_versions(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
+    """One current row per incident, the latest Updated On winning, merged into
+    the current-incident table at ``table_dir`` (by default a new one) and read back."""
+    return upsert_current_incidents(crime_records(spark, base_dir), table_dir or scratch_path(spark, "current-incidents"))
 
 
 _CRIME = "crime_records"

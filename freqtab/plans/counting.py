@@ -20,7 +20,6 @@ from freqtab.operators.counts import (
 from freqtab.names import CRIME_TABLE_COLUMNS
 from freqtab.plans.crime import crime_records, with_header_names
 from freqtab.sources.tables import load_table
-from freqtab.workspace import spread
 
 # Columns holding categories rather than identifiers, coordinates or times.
 CATEGORICAL_COLUMNS = ("primary_type", "location_description", "arrest", "domestic",
@@ -91,6 +90,12 @@ def count_by_type_latest_versions(spark: SparkSession, base_dir: str) -> DataFra
     return order_by_count(count_by(current, "primary_type"))
 
 
+def count_by_ward_and_type_latest_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current incidents per (Primary Type, Ward), each incident once at its latest version."""
+    current = latest_versions(crime_records(spark, base_dir), "id", "updated_on", skip_key="ID", versions_col=None)
+    return order_by_count(count_by(current, "primary_type", "ward"))
+
+
 def count_current_by_location_and_type(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current incidents per (Location Description, Primary Type), each incident
     once at its latest version: the service's documented breakdown without
@@ -125,7 +130,7 @@ def count_categorical_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     entries = [F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
                         F.col(a).alias("value_a"), F.col(b).alias("value_b"))
                for i, a in enumerate(cols) for b in cols[i + 1:]]
-    expanded = spread(df).select(F.inline(F.array(*entries)))
+    expanded = df.select(F.inline(F.array(*entries)))
     return expanded.groupBy("column_a", "column_b", "value_a", "value_b").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -234,6 +239,10 @@ WITH candidates AS (
 SELECT primary_type, count(*) AS n FROM latest GROUP BY 1 ORDER BY n DESC, primary_type ASC NULLS FIRST
 """
 
+LATEST_VERSION_WARD_TYPE_COUNTS_SQL = LATEST_VERSION_TYPE_COUNTS_SQL.replace(
+    "SELECT primary_type, count(*) AS n FROM latest GROUP BY 1 ORDER BY n DESC, primary_type ASC NULLS FIRST",
+    "SELECT primary_type, ward, count(*) AS n FROM latest GROUP BY 1, 2 ORDER BY n DESC, 1 NULLS FIRST, 2 NULLS FIRST")
+
 CURRENT_LOCATION_TYPE_COUNTS_SQL = f"""
 WITH candidates AS (
   SELECT *, try_strptime(updated_on, {_TIME_12H}) AS ts FROM crime_records WHERE id <> 'ID'

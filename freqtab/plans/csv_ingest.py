@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from freqtab.functions.labels import report_line
+from freqtab.operators.counts import count_by
 from freqtab.sources import csv_lines as cl
 from freqtab.sources.tables import load_table
 from freqtab.workspace import scratch_path
@@ -15,38 +18,33 @@ def csv_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_table(spark, base_dir, LINES_TABLE)
 
 
-def write_ingest(parsed: DataFrame, out_dir: str, dialect: str) -> tuple[str, str]:
-    """Write the records table and the quarantine of refused lines.
+def write_ingest(parsed: DataFrame, out_dir: str, dialect: str) -> DataFrame:
+    """Write records and refused lines in one pass and return the records.
 
-    Both outputs replace earlier ones at ``out_dir/records`` and
-    ``out_dir/quarantine``; a rerun after a failure rewrites them whole.
+    The table at ``out_dir`` is partitioned by ``refused`` and replaced as a
+    whole, so a rerun after a failure leaves nothing half written.
     """
-    if dialect == "verbatim":
-        records, refused = cl.verbatim_records(parsed), cl.quarantine_verbatim(parsed)
-    elif dialect == "standard":
-        records, refused = cl.standard_records(parsed), cl.quarantine_standard(parsed)
-    else:
-        raise ValueError("dialect must be 'verbatim' or 'standard'")
-    records_path, quarantine_path = f"{out_dir}/records", f"{out_dir}/quarantine"
-    records.write.mode("overwrite").parquet(records_path)
-    refused.write.mode("overwrite").parquet(quarantine_path)
-    return records_path, quarantine_path
+    cl.sorted_lines(parsed, dialect).write.mode("overwrite").partitionBy("refused").parquet(out_dir)
+    return parsed.sparkSession.read.parquet(out_dir).where("NOT refused").drop("line", "reason", "refused")
+
+
+def read_refused(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The lines that an ingest refused, each with its reason."""
+    return spark.read.parquet(out_dir).where("refused").select("file_name", "line_no", "line", "reason")
 
 
 def ingest_csv_verbatim(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raw CSV lines to crime records with the original cell values; refused
     lines go to the quarantine with their reason. Returns the written records."""
     out_dir = out_dir or scratch_path(spark, "ingest-verbatim")
-    records_path, _ = write_ingest(cl.parsed_lines(csv_lines(spark, base_dir)), out_dir, "verbatim")
-    return spark.read.parquet(records_path)
+    return write_ingest(cl.parsed_lines(csv_lines(spark, base_dir)), out_dir, "verbatim")
 
 
 def ingest_csv_standard(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raw CSV lines to crime records under ordinary CSV rules (empties NULL);
     odd-quote lines go to the quarantine. Returns the written records."""
     out_dir = out_dir or scratch_path(spark, "ingest-standard")
-    records_path, _ = write_ingest(cl.parsed_lines(csv_lines(spark, base_dir)), out_dir, "standard")
-    return spark.read.parquet(records_path)
+    return write_ingest(cl.parsed_lines(csv_lines(spark, base_dir)), out_dir, "standard")
 
 
 def quarantine_bad_csv_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -82,3 +80,15 @@ def describe_csv_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
 def dialect_disagreements(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cells whose verbatim and standard readings differ, per line and column."""
     return cl.dialect_disagreements(cl.parsed_lines(csv_lines(spark, base_dir)))
+
+
+def csv_lines_per_file_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every file with a good header, its own text report of Primary Type counts: ``(file_name, line_no, line)``."""
+    parsed = cl.parsed_lines(csv_lines(spark, base_dir))
+    counts = count_by(cl.verbatim_records(parsed), "file_name", "primary_type")
+    # A report has one line per Primary Type of its file.
+    order = Window.partitionBy("file_name").orderBy(F.desc("n"), F.asc_nulls_first("primary_type"))
+    groups = counts.select("file_name", (F.row_number().over(order) + 1).cast("long").alias("line_no"),
+                           report_line([F.col("primary_type")], F.col("n")).alias("line"))
+    titles = parsed.where("line_no = 1 AND h_ok").select("file_name", F.lit(1).cast("long").alias("line_no"), F.lit("Primary Type!").alias("line"))
+    return titles.unionByName(groups)

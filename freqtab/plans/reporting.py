@@ -193,8 +193,7 @@ def csv_breakdown_report_job(spark: SparkSession, base_dir: str, sink: Sink | No
 
     work_dir = work_dir or scratch_path(spark, "csv-report")
     sink = sink or ParquetSink(f"{work_dir}/storage")
-    records_path, _ = write_ingest(parsed_lines(csv_lines(spark, base_dir)), f"{work_dir}/ingest", "verbatim")
-    records = with_header_names(spark.read.parquet(records_path))
+    records = with_header_names(write_ingest(parsed_lines(csv_lines(spark, base_dir)), f"{work_dir}/ingest", "verbatim"))
     lines = materialize(report_breakdowns(records, [["Primary Type", "Location Description"]], sink))
     write_report_text(lines, f"{work_dir}/report")
     return lines

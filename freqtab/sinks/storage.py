@@ -40,7 +40,7 @@ class JdbcSink:
     partial table that the next save replaces."""
 
     url: str
-    properties: dict = field(default_factory=dict)
+    properties: dict = field(default_factory=dict, repr=False)
     num_partitions: int = 8
     batch_size: int = 1000
 

@@ -10,10 +10,10 @@ Each file is read on its own and line 1 is its header. Two readings exist:
   decoded, outer U+0000..U+0020 removed, an empty field is NULL.
 
 Each file's header is taken from its line 1 (one small row per file) and
-joined back to the file's lines on ``file_name``. The join is left to
-adaptive execution: it broadcasts the header rows when their measured size
-is small and otherwise runs a sort-merge join whose oversized partitions (a
-file holding a large share of all lines) are split by the skew-join rule.
+joined back to the file's lines on ``file_name``. The headers are written as
+a table first, so Spark plans the join from their real size: it broadcasts
+them, leaving the lines where they are, unless there are so many files that
+their headers alone exceed its broadcast limit.
 
 Parsing is built-in functions only. Each line is split once with one
 possessive regular expression; the bound cells are then trimmed and
@@ -30,7 +30,8 @@ from pyspark.sql import functions as F
 
 from freqtab.functions.text import ascii_trim, quote_count, split_verbatim, unquote_csv_field
 from freqtab.names import CRIME_COLUMNS, quote
-from freqtab.workspace import spread
+from freqtab.workspace import scratch_path
+
 
 def split_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Every line with its raw pieces: ``fields`` (quotes kept, untrimmed,
@@ -88,14 +89,16 @@ def parsed_lines(lines: DataFrame, columns: Sequence[tuple[str, str]] = CRIME_CO
     bind, as plain column expressions inside generated code.
     """
     raw = split_verbatim(F.col("line"))
-    parsed = spread(lines).select(
+    parsed = lines.select(
         "file_name", "line_no", "line",
         raw.alias("raw_fields"),
         (quote_count(F.col("line")) % 2 == 1).alias("odd_quotes"),
         (ascii_trim(F.col("line")) == "").alias("blank"),
     ).select("*", F.size("raw_fields").alias("n_fields"),
              ascii_trim(F.get(F.col("raw_fields"), 0)).alias("first"))
-    return parsed.join(file_headers(lines, columns), "file_name")
+    path = scratch_path(lines.sparkSession, "csv-headers")
+    file_headers(lines, columns).write.parquet(path)
+    return parsed.join(lines.sparkSession.read.parquet(path), "file_name")
 
 
 def _raw_at(positions: str, i: int) -> Column:
@@ -210,6 +213,25 @@ def quarantine_standard(p: DataFrame, columns: Sequence[tuple[str, str]] = CRIME
         "file_name", "line_no", "line", F.col("_outcome").alias("reason"))
 
 
+def sorted_lines(p: DataFrame, dialect: str, columns: Sequence[tuple[str, str]] = CRIME_COLUMNS) -> DataFrame:
+    """Records and refused lines in one table, from one pass over the parsed lines.
+
+    ``refused`` tells them apart: records have their cells, refused lines have ``line`` and ``reason``.
+    """
+    cells = [c for c, _ in columns]
+    if dialect == "verbatim":
+        bound = p.select("file_name", "line_no", "line", verbatim_outcome(p).alias("_outcome"), *_verbatim_cells(columns))
+        reasons = ("odd_quotes", "too_many_fields", "bad_header")
+    elif dialect == "standard":
+        bound, reasons = _standard_bound(p, columns), ("odd_quotes", "bad_header")
+    else:
+        raise ValueError("dialect must be 'verbatim' or 'standard'")
+    reason = F.col("_outcome")
+    return bound.where(reason.isNull() | reason.isin(*reasons)).select(
+        "file_name", "line_no", *[F.when(reason.isNull(), F.col(quote(c))).alias(c) for c in cells],
+        F.when(reason.isNotNull(), F.col("line")).alias("line"), reason.alias("reason"), reason.isNotNull().alias("refused"))
+
+
 def name_fields(p: DataFrame) -> DataFrame:
     """Each line after line 1 as a map from every header name to its value.
 

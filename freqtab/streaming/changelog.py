@@ -14,7 +14,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from freqtab.sources.tables import read_if_exists
 
 BATCH_COL = "batch_id"
 
@@ -33,16 +34,12 @@ def read_log(spark: SparkSession, path: str) -> DataFrame | None:
 
     Folders starting with ``_`` (snapshots) are not part of the log.
     """
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    return read_if_exists(spark, path)
 
 
 def _latest_snapshot(spark: SparkSession, path: str) -> tuple[int, DataFrame] | None:
-    try:
-        snaps = spark.read.parquet(f"{path.rstrip('/')}/{SNAPSHOT_DIR}")
-    except AnalysisException:
+    snaps = read_if_exists(spark, f"{path.rstrip('/')}/{SNAPSHOT_DIR}")
+    if snaps is None:
         return None
     through = snaps.agg(F.max(SNAPSHOT_COL)).first()[0]
     if through is None:

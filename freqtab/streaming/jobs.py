@@ -120,10 +120,11 @@ def ingest_csv_stream(stream: DataFrame, state_dir: str, *, once_per_trigger: bo
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         done = read_log(spark, files)
-        fresh = batch
+        # a file that comes twice in one batch brings each of its lines twice
+        fresh = batch.dropDuplicates(["file_name", "line_no"])
         if done is not None:
             earlier = done.where(F.col("batch_id") < batch_id).select("file_name")
-            fresh = batch.join(earlier, "file_name", "left_anti")
+            fresh = fresh.join(earlier, "file_name", "left_anti")
         # the batch feeds three writes; keep it instead of reading the source three times
         fresh = fresh.persist()
         try:

@@ -2,11 +2,12 @@
 
 Intermediate tables and checkpoints go under the folder the cluster names in
 ``spark.checkpoint.dir``, which every executor can reach. A folder of our own
-is chosen only when the session names none (local runs and tests).
+is chosen only in local mode; a cluster without the setting is an error.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -18,6 +19,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured and not re.fullmatch(r"local(\[[^-]*\])?", sc.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="freqtab-checkpoints-"))
         current = sc.getCheckpointDir()
     return current
@@ -36,19 +39,3 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def spread(df: DataFrame, shortfall: int = 4) -> DataFrame:
-    """Give a CPU-heavy narrow stage one task per core when its input is badly split.
-
-    A scan yields one partition per file split or row group; a table stored
-    as one large row group would otherwise be parsed by a single task. Only
-    when the input has at most ``1/shortfall`` as many partitions as the
-    cluster has cores are the rows spread round-robin; a large input, whose
-    scan already has many splits, is returned unchanged, so no shuffle of
-    big data is ever added just to raise parallelism.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * shortfall <= cores:
-        return df.repartition(cores)
-    return df

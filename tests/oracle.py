@@ -37,3 +37,13 @@ def assert_same_rows(spark_df, base_dir, sql, ordered=False):
     else:
         assert sorted(got, key=_key) == sorted(want, key=_key)
     return got
+
+
+def split_at_free_commas(line):
+    """Cut at each comma with an even number of quotes behind it."""
+    pieces, start = [], 0
+    for at, char in enumerate(line):
+        if char == "," and line[at:].count('"') % 2 == 0:
+            pieces.append(line[start:at])
+            start = at + 1
+    return pieces + [line[start:]]

@@ -1,15 +1,16 @@
 """CSV readings checked on lines built here and against a direct model of the splitting rule."""
 
 import os
-import re
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from freqtab.functions.text import split_verbatim
 from freqtab.sources import csv_lines as cl
-from freqtab.sources.csv_files import read_csv
+from freqtab.sources.csv_files import read_csv, read_csv_lines
+from tests.oracle import split_at_free_commas
 
 COLS = [("id", "id"), ("kind", "kind"), ("place", "place")]
 LINES = [
@@ -40,9 +41,6 @@ STANDARD = {
     ("id", "real", "row"), (None, "nokey", "hall"),
 }
 
-# the original splitting rule, stated directly: a comma followed by an even number of quotes
-JAVA_RULE = re.compile(r',(?=(?:[^"]*"[^"]*")*[^"]*$)')
-
 
 def line_table(spark, lines, name="f.csv"):
     return spark.createDataFrame([(name, i + 1, t) for i, t in enumerate(lines)], "file_name string, line_no long, line string")
@@ -97,14 +95,14 @@ def test_split_matches_rule(spark, lines):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(lines)], "i int, line string")
     got = dict(df.select("i", split_verbatim("line").alias("f")).collect())
     for i, t in enumerate(lines):
-        assert got[i] == JAVA_RULE.split(t), t
+        assert got[i] == split_at_free_commas(t), t
 
 
 def test_split_matches_rule_on_real_lines(spark, sf01):
     lines = spark.read.parquet(f"{sf01}/crime_csv_lines.parquet")
     got = lines.select("line", split_verbatim("line").alias("f")).collect()
     for r in got:
-        assert r.f == JAVA_RULE.split(r.line)
+        assert r.f == split_at_free_commas(r.line)
 
 
 def write_files(folder, files):
@@ -169,3 +167,24 @@ def test_verbatim_header_comes_from_first_file(spark, scratch):
     got = read_csv(spark, scratch, "verbatim")
     assert got.columns == ["id", "kind", "place"]
     assert got.count() == 2001
+
+
+def test_lines_of_each_file_keep_their_own_header(spark, scratch):
+    for name, lines in (("a.csv", ["id,kind,place", "1,x,y"]), ("b.csv", ["place,id,kind", "p,2,k", "", "q,3,m"])):
+        with open(f"{scratch}/{name}", "w") as file:
+            file.write("".join(line + "\n" for line in lines))
+    got = cl.ingest_verbatim(read_csv_lines(spark, scratch), COLS).select("file_name", "id", "kind", "place")
+    assert {tuple(r) for r in got.collect()} == {
+        ("a.csv", "1", "x", "y"), ("b.csv", "2", "k", "p"), ("b.csv", None, None, ""), ("b.csv", "3", "m", "q")}
+
+
+def test_lines_stay_where_they_are_for_the_header_join(spark):
+    lines = spark.range(100000).select(F.concat(F.lit("f"), F.col("id") % 3).alias("file_name"), F.col("id").alias("line_no"),
+                                       F.lit("1,plain,hall").alias("line"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    try:
+        plan = cl.ingest_verbatim(lines, COLS)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan

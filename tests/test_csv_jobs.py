@@ -1,14 +1,13 @@
 """The CSV line jobs against a direct Python model of their rules, on the real line tables."""
 
-import re
 from collections import defaultdict
 
 import pytest
 
 from freqtab.names import CRIME_COLUMNS
 from freqtab.plans import csv_ingest as ci
+from tests.oracle import split_at_free_commas
 
-RULE = re.compile(r',(?=(?:[^"]*"[^"]*")*[^"]*$)')
 WS = "".join(chr(i) for i in range(0x21))
 NAMES = [h for _, h in CRIME_COLUMNS]
 COLS = [c for c, _ in CRIME_COLUMNS]
@@ -22,12 +21,12 @@ def files(spark, base):
 
 
 def vfields(line):
-    return [x.strip(WS) for x in RULE.split(line)]
+    return [x.strip(WS) for x in split_at_free_commas(line)]
 
 
 def sfields(line):
     out = []
-    for x in RULE.split(line):
+    for x in split_at_free_commas(line):
         x = x.strip(WS)
         if len(x) >= 2 and x[0] == '"' and x[-1] == '"':
             x = x[1:-1].replace('""', '"')
@@ -107,5 +106,5 @@ def test_split_records(spark, base):
     got = {(r.file_name, r.line_no): (list(r.fields), r.n_fields) for r in ci.split_csv_records(spark, base).collect()}
     for f, lines in fs.items():
         for no, line in lines:
-            pieces = RULE.split(line)
+            pieces = split_at_free_commas(line)
             assert got[(f, no)] == (pieces, len(pieces))

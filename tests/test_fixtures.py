@@ -12,10 +12,11 @@ from freqtab.sinks.storage import ParquetSink, read_saved, save_all, save_counts
 
 
 @pytest.fixture()
-def five(spark):
-    rows = [("1", "true", "2", "4"), ("1", "true", "2", "4"), ("1", "false", "2", "4"),
-            ("2", "false", "2", "4"), ("2", "false", "2", "4")]
-    return spark.createDataFrame(rows, "blah string, boo string, foor string, bar string")
+def calls(spark):
+    # a tie, a null, an empty string and a value that differs only in case
+    rows = [("theft", "street", "7"), ("theft", "street", "9"), ("Theft", "street", "7"),
+            ("theft", None, "7"), ("arson", "", "7"), ("arson", "park", "9")]
+    return spark.createDataFrame(rows, "kind string, place string, hour string")
 
 
 @pytest.fixture()
@@ -27,38 +28,42 @@ def rows(df):
     return [tuple(r) for r in df.collect()]
 
 
-def test_describe(five):
-    r = describe_table(five).first()
-    assert (r.n_columns, r.n_rows, r.header) == (4, 5, "blah, boo, foor, bar")
-    assert r.summary == "Data set dimensions: 4 columns x 5 rows"
+def test_describe(calls):
+    r = describe_table(calls).first()
+    assert (r.n_columns, r.n_rows, r.header) == (3, 6, "kind, place, hour")
+    assert r.summary == "Data set dimensions: 3 columns x 6 rows"
 
 
-def test_one_and_two_way_counts(five):
-    assert rows(order_by_count(count_by(five, "blah"))) == [("1", 3), ("2", 2)]
-    assert rows(order_by_count(count_by(five, "boo"))) == [("false", 3), ("true", 2)]
-    want = [("1", "true", 2), ("2", "false", 2), ("1", "false", 1)]
-    assert rows(order_by_count(count_by(five, "blah", "boo"))) == want
-    assert rows(order_by_count(count_by(five, "boo", "blah"))) == want
+PAIRS = [("theft", "street", 2), ("Theft", "street", 1), ("arson", "", 1), ("arson", "park", 1), ("theft", None, 1)]
 
 
-def test_report_and_storage_rows(five):
-    counts = count_by(five, "blah", "boo")
+def test_one_and_two_way_counts(calls):
+    assert rows(order_by_count(count_by(calls, "kind"))) == [("theft", 3), ("arson", 2), ("Theft", 1)]
+    assert rows(order_by_count(count_by(calls, "place"))) == [("street", 3), (None, 1), ("", 1), ("park", 1)]
+    assert rows(order_by_count(count_by(calls, "kind", "place"))) == PAIRS
+    assert rows(order_by_count(count_by(calls, "place", "kind"))) == PAIRS
+
+
+def test_report_and_storage_rows(calls):
+    counts = count_by(calls, "kind", "place")
     lines = report_lines(counts).orderBy("line_no").collect()
-    assert {r.title for r in lines} == {"blah x boo!"}
-    assert [r.line for r in lines] == ["[1, true]: 2", "[2, false]: 2", "[1, false]: 1"]
-    assert sorted(rows(to_storage_rows(counts))) == [("1_false", 1), ("1_true", 2), ("2_false", 2)]
-    assert to_storage_rows(counts).columns == ["blah_boo_category", "blah_boo_count"]
+    assert {r.title for r in lines} == {"kind x place!"}
+    assert [r.line for r in lines] == ["[theft, street]: 2", "[Theft, street]: 1", "[arson, ]: 1", "[arson, park]: 1",
+                                       "[theft, null]: 1"]
+    assert sorted(rows(to_storage_rows(counts)), key=str) == [
+        ("Theft_street", 1), ("arson_", 1), ("arson_park", 1), ("theft_street", 2), (None, 1)]
+    assert to_storage_rows(counts).columns == ["kind_place_category", "kind_place_count"]
 
 
-def test_save_all_totals(five, scratch):
-    manifest = rows(save_all(five, [["blah"], ["boo"], ["boo", "blah"], ["blah", "boo"]], ParquetSink(scratch)))
-    assert manifest == [("blah", 2), ("boo", 2), ("blah_boo", 3)]
-    assert sorted(os.listdir(scratch)) == ["blah", "blah_boo", "boo"]
+def test_save_all_totals(calls, scratch):
+    manifest = rows(save_all(calls, [["kind"], ["hour"], ["place", "kind"], ["kind", "place"]], ParquetSink(scratch)))
+    assert manifest == [("kind", 3), ("hour", 2), ("kind_place", 5)]
+    assert sorted(os.listdir(scratch)) == ["hour", "kind", "kind_place"]
 
 
-def test_key_by(five):
-    first = key_by(five, "blah").first()
-    assert first.blah == "1" and first.other == {"boo": "true", "foor": "2", "bar": "4"}
+def test_key_by(calls):
+    first = key_by(calls, "kind").first()
+    assert first.kind == "theft" and first.other == {"place": "street", "hour": "7"}
 
 
 def test_null_groups_and_repeated_names(keys):
@@ -108,9 +113,9 @@ def test_storage_name_rule():
     assert storage_name(["Primary Type", "Arrest"]) == "arrest_primary_type"
 
 
-def test_top_k_keeps_rank_order(five):
-    top = rows(top_k(count_by(five, "blah", "boo"), 2))
-    assert top == [(1, "1", "true", 2), (2, "2", "false", 2)]
+def test_top_k_keeps_rank_order(calls):
+    top = rows(top_k(count_by(calls, "kind", "place"), 2))
+    assert top == [(1, "theft", "street", 2), (2, "Theft", "street", 1)]
 
 
 def test_counts_sum_to_rows_and_marginals(spark, sf001):
@@ -121,14 +126,14 @@ def test_counts_sum_to_rows_and_marginals(spark, sf001):
     assert sorted(rows(marginal)) == sorted(rows(count_by(df, "o_orderstatus")))
 
 
-def test_report_breakdowns_sections_and_save(five, scratch):
+def test_report_breakdowns_sections_and_save(calls, scratch):
     from freqtab.plans.reporting import report_breakdowns
 
-    lines = report_breakdowns(five, [["boo", "blah"], ["blah"], ["blah", "boo"]], ParquetSink(scratch))
+    lines = report_breakdowns(calls, [["place", "kind"], ["hour"], ["kind", "place"]], ParquetSink(scratch))
     got = [r.line for r in lines.orderBy("line_no").collect()]
-    assert got == ["", "blah x boo!", "[1, true]: 2", "[2, false]: 2", "[1, false]: 1",
-                   "", "blah!", "1: 3", "2: 2", "5 records saved to db!"]
-    assert sorted(os.listdir(scratch)) == ["blah", "blah_boo"]
+    assert got == ["", "kind x place!", "[theft, street]: 2", "[Theft, street]: 1", "[arson, ]: 1", "[arson, park]: 1",
+                   "[theft, null]: 1", "", "hour!", "7: 4", "9: 2", "7 records saved to db!"]
+    assert sorted(os.listdir(scratch)) == ["hour", "kind_place"]
 
 
 def test_failed_jdbc_save_raises(keys):

@@ -1,5 +1,8 @@
 import pytest
 
+from freqtab.names import CRIME_TABLE_COLUMNS
+from freqtab.operators.cleaning import latest_versions, version_history
+from freqtab.operators.profiles import approx_distinct_per_column
 from freqtab.plans import cleaning as cl
 from freqtab.plans import profiling as pr
 from tests.oracle import assert_same_rows, duck_rows
@@ -68,15 +71,13 @@ def test_key_by_maps_other_columns(spark, sf01):
 def test_current_incident_upsert(spark, sf01, scratch):
     from pyspark.sql import functions as F
 
-    from freqtab.operators.cleaning import latest_versions
-
     crimes = spark.read.parquet(f"{sf01}/crime_records.parquet")
     want = latest_versions(crimes, "id", "updated_on", skip_key="ID", versions_col=None)
     older = crimes.exceptAll(want)
     # newest snapshots first, then every older one: nothing may change
     first = cl.upsert_current_incidents(want, scratch)
     again = cl.upsert_current_incidents(older, scratch)
-    rows = lambda df: sorted(map(tuple, df.collect()), key=repr)
+    rows = lambda df: sorted(map(tuple, df.select(*CRIME_TABLE_COLUMNS).collect()), key=repr)
     assert rows(again) == rows(first) == rows(want)
     # a newer snapshot replaces the stored row
     newer = want.limit(1).withColumn("updated_on", F.lit("12/31/2019 11:59:59 PM"))
@@ -85,3 +86,39 @@ def test_current_incident_upsert(spark, sf01, scratch):
     assert third.where(F.col("id") == key).first().updated_on == "12/31/2019 11:59:59 PM"
     assert third.count() == first.count()
     assert cl.read_current_incidents(spark, scratch).count() == first.count()
+
+
+def test_empty_string_is_a_distinct_value(spark):
+    df = spark.createDataFrame([("",), ("a",), ("b",), (None,)], "c string")
+    assert approx_distinct_per_column(df).first().approx_distinct == pytest.approx(3, abs=0.1)
+
+
+def _snapshots(spark, rows):
+    return spark.createDataFrame([tuple({"id": i, "updated_on": u, "block": b}.get(c) for c in CRIME_TABLE_COLUMNS) for i, u, b in rows],
+                                 ", ".join(f"{c} string" for c in CRIME_TABLE_COLUMNS))
+
+
+def test_older_snapshots_never_replace_newer_ones(spark, scratch):
+    table = f"{scratch}/current"
+    new = [("1", "02/01/2016 01:00:00 PM", "new"), ("2", "02/01/2016 01:00:00 PM", "two")]
+    old = [("1", "02/01/2016 11:00:00 AM", "old"), ("1", "01/01/2016 11:00:00 PM", "older")]
+    cl.upsert_current_incidents(_snapshots(spark, new), table)
+    # a version that a stopped upsert left without a commit
+    _snapshots(spark, old).write.parquet(f"{table}/version=1")
+    got = cl.upsert_current_incidents(_snapshots(spark, old), table)
+    assert {(r.id, r.block, r.n_versions) for r in got.collect()} == {("1", "new", 2), ("2", "two", 0)}
+    assert cl.read_current_incidents(spark, table).count() == 2
+    assert cl.read_current_incidents(spark, f"{scratch}/none") is None
+
+
+def test_times_do_not_depend_on_the_session_time_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    try:
+        # summer time skips the hour after 02:00 on this day
+        rows = _snapshots(spark, [("1", "03/08/2015 02:30:00 AM", "a"), ("1", "03/08/2015 03:15:00 AM", "b"),
+                                  ("1", "02/30/2015 03:15:00 AM", "c"), ("1", "03/08/2015 13:15:00 PM", "d")])
+        assert [r.block for r in latest_versions(rows, "id", "updated_on").collect()] == ["b"]
+        assert dict(version_history(rows, "id", "updated_on").dtypes)["first_updated"] == "timestamp_ntz"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -4,6 +4,7 @@ import os
 import shutil
 
 
+from freqtab.names import CRIME_COLUMNS
 from freqtab.operators.cleaning import latest_versions
 from freqtab.operators.counts import count_by
 from freqtab.plans import incremental as inc
@@ -91,6 +92,14 @@ def test_csv_stream_loads_each_file_once(spark, sf01, scratch):
     assert rows(got) == rows(want)
 
 
+def test_file_sent_twice_in_one_batch_is_loaded_once(spark, scratch):
+    lines = spark.createDataFrame([("f.csv", 1, ",".join(h for _, h in CRIME_COLUMNS)), ("f.csv", 2, "1,AB1")],
+                                  "file_name string, line_no long, line string")
+    lines.unionByName(lines).coalesce(1).write.parquet(f"{scratch}/in")
+    jobs.ingest_csv_stream(spark.readStream.schema(lines.schema).parquet(f"{scratch}/in"), f"{scratch}/state")
+    assert [(r.line_no, r.id) for r in jobs.read_ingested(spark, f"{scratch}/state").collect()] == [(2, "1")]
+
+
 def test_incremental_ingest_resumes_after_a_stop(spark, sf01, scratch):
     lines = spark.read.parquet(f"{sf01}/crime_csv_lines.parquet")
     deliveries = spark.read.parquet(f"{sf01}/csv_deliveries.parquet")
