@@ -93,11 +93,6 @@ def check_storage_name(name: str) -> str:
     return name
 
 
-def report_title(names: Sequence[str]) -> str:
-    """Report title: the canonical names joined by `` x `` plus ``!``."""
-    return " x ".join(canonical(names)) + "!"
-
-
 def quote(name: str) -> str:
     """Back-quote a column name so dots and spaces are taken literally."""
     return "`" + name.replace("`", "``") + "`"

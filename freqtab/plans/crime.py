@@ -18,9 +18,3 @@ def crime_records(spark: SparkSession, base_dir: str) -> DataFrame:
 def with_header_names(df: DataFrame) -> DataFrame:
     """Rename table columns to export header names (``primary_type`` to ``Primary Type``)."""
     return df.select(*[F.col(quote(c)).alias(COLUMN_TO_HEADER.get(c, c)) for c in df.columns])
-
-
-def with_table_names(df: DataFrame) -> DataFrame:
-    """Rename export header names back to table column names."""
-    return df.select(*[F.col(quote(c)).alias(HEADER_TO_COLUMN.get(c, c)) for c in df.columns])
-
