@@ -179,3 +179,41 @@ def number_rows(df: DataFrame, order: Sequence[Column], index_col: str = "line_n
     joined = tagged.join(F.broadcast(offsets), "_part")
     local = F.col("_pos") - F.shiftleft(F.col("_part").cast("long"), 33)
     return joined.withColumn(index_col, F.col("_offset") + local + F.lit(start)).drop("_part", "_pos", "_offset")
+
+
+def count_pairs(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Two-way frequency table of every pair of ``columns``: ``(column_a, column_b, value_a, value_b, n)``.
+
+    One scan; each row expands into one row per pair and a single aggregation
+    counts them all. ``column_a`` precedes ``column_b`` by code point.
+    """
+    check_columns(df.columns, columns)
+    names = canonical(columns)
+    entries = [F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
+                        F.col(quote(a)).alias("value_a"), F.col(quote(b)).alias("value_b"))
+               for i, a in enumerate(names) for b in names[i + 1:]]
+    return (df.select(F.inline(F.array(*entries)))
+            .groupBy("column_a", "column_b", "value_a", "value_b").agg(F.count(F.lit(1)).alias("n")))
+
+
+def pair_association(pairs: DataFrame) -> DataFrame:
+    """Chi-square and Cramer's V of each pair of columns in a :func:`count_pairs` table.
+
+    ``n_a`` and ``n_b`` count the distinct values, NULL as one. Combinations
+    that never occur add their expected count to chi-square; that sum is the
+    row count less the expected counts of those that do occur, so no absent
+    combination is ever made. ``cramers_v`` is NULL for a column of one value.
+    """
+    pair = ["column_a", "column_b"]
+
+    def total(*keys: str) -> Column:
+        return F.sum("n").over(Window.partitionBy(*pair, *keys))
+
+    expected = total("value_a") * total("value_b") / total()
+    cells = pairs.select(*pair, F.struct("value_a").alias("a"), F.struct("value_b").alias("b"), "n", expected.alias("e"))
+    sums = cells.groupBy(*pair).agg(
+        F.count_distinct("a").alias("n_a"), F.count_distinct("b").alias("n_b"), F.sum("n").alias("rows"),
+        (F.sum((F.col("n") - F.col("e")) ** 2 / F.col("e")) + F.greatest(F.sum("n") - F.sum("e"), F.lit(0.0))).alias("chi_square"))
+    smaller = F.least("n_a", "n_b")
+    strength = F.sqrt(F.col("chi_square") / (F.col("rows") * (smaller - 1)))
+    return sums.select(*pair, "n_a", "n_b", "chi_square", F.when(smaller > 1, F.least(strength, F.lit(1.0))).alias("cramers_v"))

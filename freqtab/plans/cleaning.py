@@ -62,6 +62,19 @@ def read_current_incidents(spark: SparkSession, table_dir: str) -> DataFrame | N
     return None if newest is None else spark.read.parquet(f"{table_dir}/version={newest}")
 
 
+def _commit_version(rows: DataFrame, table_dir: str, newest: int | None) -> DataFrame:
+    spark = rows.sparkSession
+    version = 0 if newest is None else newest + 1
+    rows.write.mode("overwrite").parquet(f"{table_dir}/version={version}")
+    spark.range(version, version + 1).toDF("version").write.mode("append").parquet(f"{table_dir}/{COMMITS}")
+    return spark.read.parquet(f"{table_dir}/version={version}")
+
+
+def replace_current_incidents(rows: DataFrame, table_dir: str) -> DataFrame:
+    """Make ``rows`` the newest committed version of a current-incident table and read it back."""
+    return _commit_version(rows, table_dir, _newest_version(rows.sparkSession, table_dir))
+
+
 def upsert_current_incidents(incoming: DataFrame, table_dir: str) -> DataFrame:
     """Merge incident snapshots into the current-incident table keyed by ID.
 
@@ -81,10 +94,7 @@ def upsert_current_incidents(incoming: DataFrame, table_dir: str) -> DataFrame:
         current = spark.read.parquet(f"{table_dir}/version={newest}")
         merged = cleaning.upsert_latest(current.select(*columns), incoming.select(*columns), "id", "updated_on",
                                         skip_key="ID", versions_col="n_versions")
-    version = 0 if newest is None else newest + 1
-    merged.write.mode("overwrite").parquet(f"{table_dir}/version={version}")
-    spark.range(version, version + 1).toDF("version").write.mode("append").parquet(f"{table_dir}/{COMMITS}")
-    return spark.read.parquet(f"{table_dir}/version={version}")
+    return _commit_version(merged, table_dir, newest)
 
 
 def latest_incident_versions(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:

@@ -11,12 +11,15 @@ from freqtab.operators.counts import (
     column_position,
     count_by,
     count_every_column,
+    count_pairs,
     count_many,
     describe_table,
     order_by_count,
+    pair_association,
     top_k,
     top_k_per_group,
 )
+from freqtab.operators.history import counts_as_of_month_end
 from freqtab.names import CRIME_TABLE_COLUMNS
 from freqtab.plans.crime import crime_records, with_header_names
 from freqtab.sources.tables import load_table
@@ -125,13 +128,18 @@ def count_categorical_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     Each row expands into 28 (pair, values) rows that one aggregation counts;
     the partial aggregate keeps the shuffle to one row per group and task.
     """
-    df = crime_records(spark, base_dir)
-    cols = sorted(CATEGORICAL_COLUMNS)
-    entries = [F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
-                        F.col(a).alias("value_a"), F.col(b).alias("value_b"))
-               for i, a in enumerate(cols) for b in cols[i + 1:]]
-    expanded = df.select(F.inline(F.array(*entries)))
-    return expanded.groupBy("column_a", "column_b", "value_a", "value_b").agg(F.count(F.lit(1)).alias("n"))
+    return count_pairs(crime_records(spark, base_dir), CATEGORICAL_COLUMNS)
+
+
+def category_pair_association(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How strongly each pair of categorical columns goes together among the current incidents."""
+    current = latest_versions(crime_records(spark, base_dir), "id", "updated_on", skip_key="ID", versions_col=None)
+    return pair_association(count_pairs(current, CATEGORICAL_COLUMNS))
+
+
+def arrests_as_of_month_end(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the Arrest by Primary Type table said at every past month end, given later re-issues."""
+    return counts_as_of_month_end(crime_records(spark, base_dir), "id", "updated_on", ["arrest", "primary_type"], skip_key="ID")
 
 
 def describe_crime_records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -269,6 +277,45 @@ UNION ALL
 SELECT ['Arrest', 'Primary Type'], [arrest, primary_type], count(*) FROM crime_records GROUP BY arrest, primary_type
 """
 
+_UPDATED = "try_strptime(updated_on, '%m/%d/%Y %I:%M:%S %p')"
+_CURRENT = f"""
+  SELECT * FROM crime_records WHERE id <> 'ID' AND {_UPDATED} IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY {_UPDATED} DESC) = 1
+"""
+
+CATEGORY_PAIR_ASSOCIATION_SQL = f"WITH latest AS ({_CURRENT}), pairs AS (" + "\nUNION ALL\n".join(f"""
+  SELECT '{a}' AS column_a, '{b}' AS column_b, x.n AS n_x, y.n AS n_y, count(l.id) AS n
+  FROM (SELECT {a} AS v, count(*) AS n FROM latest GROUP BY 1) x
+  CROSS JOIN (SELECT {b} AS v, count(*) AS n FROM latest GROUP BY 1) y
+  LEFT JOIN latest l ON l.{a} IS NOT DISTINCT FROM x.v AND l.{b} IS NOT DISTINCT FROM y.v
+  GROUP BY x.v, y.v, x.n, y.n"""
+    for i, a in enumerate(sorted(CATEGORICAL_COLUMNS)) for b in sorted(CATEGORICAL_COLUMNS)[i + 1:]) + """
+), sizes AS (
+  SELECT column_a, column_b, sum(n) AS total, sum((n - n_x * n_y / t) ** 2 / (n_x * n_y / t)) AS chi_square
+  FROM pairs, (SELECT count(*) AS t FROM latest) GROUP BY ALL
+), widths AS (
+""" + "\nUNION ALL\n".join(
+    f"  SELECT '{c}' AS name, count(DISTINCT {c}) + CAST(count(*) > count({c}) AS INT) AS n FROM latest"
+    for c in CATEGORICAL_COLUMNS) + """
+)
+SELECT column_a, column_b, a.n AS n_a, b.n AS n_b, chi_square,
+       CASE WHEN least(a.n, b.n) > 1 THEN sqrt(chi_square / (total * (least(a.n, b.n) - 1))) END AS cramers_v
+FROM sizes JOIN widths a ON a.name = column_a JOIN widths b ON b.name = column_b
+"""
+
+ARRESTS_AS_OF_MONTH_END_SQL = f"""
+WITH versions AS (
+  SELECT DISTINCT id, {_UPDATED} AS updated, arrest, primary_type FROM crime_records WHERE id <> 'ID' AND {_UPDATED} IS NOT NULL
+), ends AS (
+  SELECT last_day(CAST(unnest(generate_series(date_trunc('month', min(updated)), max(updated), INTERVAL 1 MONTH)) AS DATE)) AS as_of
+  FROM versions
+), known AS (
+  SELECT as_of, arrest, primary_type FROM ends JOIN versions ON updated < as_of + INTERVAL 1 DAY
+  QUALIFY row_number() OVER (PARTITION BY as_of, id ORDER BY updated DESC) = 1
+)
+SELECT as_of, arrest, primary_type, count(*) AS n FROM known GROUP BY ALL
+"""
+
 CATEGORICAL_PAIR_COUNTS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{a}' AS column_a, '{b}' AS column_b, {a} AS value_a, {b} AS value_b, count(*) AS n "
     f"FROM crime_records GROUP BY {a}, {b}"

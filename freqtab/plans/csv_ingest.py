@@ -30,7 +30,7 @@ def write_ingest(parsed: DataFrame, out_dir: str, dialect: str) -> DataFrame:
 
 def read_refused(spark: SparkSession, out_dir: str) -> DataFrame:
     """The lines that an ingest refused, each with its reason."""
-    return spark.read.parquet(out_dir).where("refused").select("file_name", "line_no", "line", "reason")
+    return spark.read.parquet(out_dir).where("refused = true").select("file_name", "line_no", "line", "reason")
 
 
 def ingest_csv_verbatim(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -45,7 +45,8 @@ def _trimmed(fields: Column) -> Column:
     return F.transform(fields, lambda x: ascii_trim(x))
 
 
-def _standard(fields: Column) -> Column:
+def standard_fields(fields: Column) -> Column:
+    """Raw pieces of a line read as ordinary CSV fields."""
     return F.transform(F.transform(fields, lambda x: ascii_trim(x)), lambda x: unquote_csv_field(x))
 
 
@@ -68,7 +69,7 @@ def file_headers(lines: DataFrame, columns: Sequence[tuple[str, str]] = CRIME_CO
     return head.select(
         "file_name",
         _trimmed(raw).alias("h_fields"),
-        _standard(raw).alias("hs_fields"),
+        standard_fields(raw).alias("hs_fields"),
     ).select(
         "file_name", "h_fields", "hs_fields",
         F.size("h_fields").alias("h_n"),

@@ -17,7 +17,7 @@ def duck_rows(base_dir, sql):
 
 def _norm(v):
     if isinstance(v, float):
-        return round(v, 9) if not math.isnan(v) else "nan"
+        return float(f"{v:.10g}") if not math.isnan(v) else "nan"
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):

@@ -108,3 +108,9 @@ def test_split_records(spark, base):
         for no, line in lines:
             pieces = split_at_free_commas(line)
             assert got[(f, no)] == (pieces, len(pieces))
+
+
+def test_ingest_keeps_refused_lines_with_their_reason(spark, sf01, scratch):
+    ci.ingest_csv_verbatim(spark, sf01, f"{scratch}/ingest")
+    refused = ci.read_refused(spark, f"{scratch}/ingest").collect()
+    assert refused and sorted(refused) == sorted(ci.quarantine_bad_csv_lines(spark, sf01).collect())
