@@ -91,7 +91,7 @@ class WordIds(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         stem = word.rstrip(_MARKS)
-        if stem != word and stem.decode("utf-8", "replace").isalpha():
+        if stem != word and self._normalized(stem.decode("utf-8", "replace")).isalpha():
             ids = self[stem] + self[word[len(stem):]]
         elif not word.isalpha():
             ids = self._other(word.decode("utf-8", "replace"))
@@ -105,10 +105,14 @@ class WordIds(dict):
     def _merged(self, units: str) -> bytes:
         return b"".join([self.packed[token.id] for token in self.merges.tokenize(units)])
 
+    def _normalized(self, text: str) -> str:
+        """The text as the tokenizer reads it; a letter can become a letter and a mark."""
+        as_is = text == text.lower() and unicodedata.is_normalized("NFC", text)
+        return text if as_is else self.tokenizer.normalizer.normalize_str(text)
+
     def _other(self, text: str) -> bytes:
         if text.isalpha():
-            as_is = text == text.lower() and unicodedata.is_normalized("NFC", text)
-            plain = text if as_is else self.tokenizer.normalizer.normalize_str(text)
+            plain = self._normalized(text)
             if plain.isalpha():
                 return self._merged(plain.encode().decode("latin-1").translate(self.letters))
         return b"".join([self.packed[k] for k in self.tokenizer.encode(text, add_special_tokens=False).ids])

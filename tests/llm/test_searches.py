@@ -108,7 +108,7 @@ def test_token_records_round_trip(spark, scratch):
 
     file = os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_NAME)
     direct = Tokenizer.from_file(file)
-    texts = [None, "", "It's WE'LL, a..b 12 <|endoftext|>x <|ENDOFTEXT|>", "été ÉTÉ!! İstanbul ΣΑΣ ẖ H̱ ½ 한 ᄒ\u0085b", "word, " * 9000, "same", "same"]
+    texts = [None, "", "It's WE'LL, a..b 12 <|endoftext|>x <|ENDOFTEXT|>", "été ÉTÉ!! İstanbul İ. ΣΑΣ ẖ H̱ ½ 한 ᄒ\u0085b", "word, " * 9000, "same", "same"]
     docs = spark.createDataFrame([(9 - k, t, 0) for k, t in enumerate(texts)], "doc_id long, text string, offset int")
     token_records.write_token_records(docs.repartition(3), f"{scratch}/t", file, end_id=1)
     index = token_records.read_index(spark, f"{scratch}/t")
