@@ -45,10 +45,13 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def write_records(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token records and return their index, with the folder that holds them."""
+    """Write the token records in the order in which ``docs`` is stored, which is that of training.
+
+    Returns their index, with the folder that holds them.
+    """
     folder = scratch_path(spark, "corpus")
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
-    token_records.write_token_records(docs, folder, tokenizer, END_OF_DOCUMENT)
+    token_records.write_token_records(docs, folder, tokenizer, END_OF_DOCUMENT, order=token_records.stored_order())
     index = token_records.read_index(spark, folder)
     return index.withColumnRenamed("id", "doc_id").withColumn("folder", F.lit(folder))
 

@@ -11,8 +11,8 @@ a Parquet table with one row per record. A record is laid out as::
 all little-endian. A masked checksum is the CRC-32 rotated right by 15 bits
 plus 0xA282EAD8, so that a checksum stored inside checked data stays sound.
 
-Records are in ascending id order: over the files in name order, and inside
-each file. The index names only files of tasks that succeeded; what a lost or
+Records are in ascending id order, or in the order asked for: over the files in
+name order, and inside each file. The index names only files of tasks that succeeded; what a lost or
 repeated task has written is never read.
 """
 
@@ -30,7 +30,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 INDEX_SCHEMA = "id long, file string, offset long, n_bytes long, id_bytes int, n_tokens long"
@@ -153,11 +153,17 @@ def _writer(folder: str, tokenizer_json: str, end_id: int | None):
     return write
 
 
+def stored_order() -> list[Column]:
+    """The order of rows in a table that Spark wrote as files, for a DataFrame that reads it."""
+    name = F.col("_metadata.file_name")
+    return [F.regexp_extract(name, r"^part-(\d+)", 1).try_cast("long"), name, F.col("_metadata.row_index")]
+
+
 def write_token_records(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int | None = None,
-                        text_col: str = "text", id_col: str = "doc_id") -> None:
+                        text_col: str = "text", id_col: str = "doc_id", order: list[Column] | None = None) -> None:
     """Encode every whole text and write it to a new ``folder`` as one record, ``end_id`` appended.
 
-    Rows are in ascending id order (a null id first, ties by text); a null text counts as empty and repeated rows
+    Rows are in the given order, or else by ascending id (a null id first, ties by text); a null text counts as empty and repeated rows
     each get a record. Without rows the folder holds an empty index. The tokenizer must not join text across white
     space. Its file is read on the driver.
     """
@@ -165,8 +171,9 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer_file: str, end_i
         tokenizer_json = file.read()
     store, path = open_folder(folder)
     store.create_dir(f"{path}/data", recursive=True)
-    (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
-     .repartitionByRange("id").sortWithinPartitions("id", "text")
+    place = {f"place{k}": key for k, key in enumerate(order or [F.col(id_col).cast("long")])}
+    (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"), *[key.alias(k) for k, key in place.items()])
+     .repartitionByRange(*place).sortWithinPartitions(*place, "text").select("id", "text")
      .mapInArrow(_writer(folder, tokenizer_json, end_id), INDEX_SCHEMA)
      .write.parquet(f"{folder}/index"))
 

@@ -147,3 +147,15 @@ def test_pipeline_keeps_clean_documents(spark, sf01):
 
     index = corpus_pipeline.run(spark, sf01)
     assert index.select("doc_id").distinct().count() > 500
+
+
+def test_records_keep_the_order_of_training(spark, sf01, scratch):
+    import corpus_pipeline
+
+    docs = spark.read.parquet(f"{sf01}/documents.parquet")
+    mixed = corpus_pipeline.mix_to_weights(spark, docs, sf01).repartitionByRange(5, "doc_id").sortWithinPartitions(F.desc("n_chars"), "doc_id")
+    mixed.write.parquet(f"{scratch}/mixed")
+    parts = sorted(spark.read.parquet(f"{scratch}/mixed").inputFiles())
+    stored = [r.doc_id for part in parts for r in spark.read.parquet(part).coalesce(1).select("doc_id").collect()]
+    index = corpus_pipeline.write_records(spark, spark.read.parquet(f"{scratch}/mixed"), sf01)
+    assert len(parts) == 5 and [r.doc_id for r in index.orderBy("file", "offset").collect()] == stored
