@@ -85,17 +85,23 @@ def top_k_per_group(counts: DataFrame, group_cols: Sequence[str], k: int, rank_c
     return ranked.select(*[quote(g) for g in group_cols], rank_col, *[quote(c) for c in rest], quote(n))
 
 
+def _expanded(rows: DataFrame, entries: Column, width: int, n: Column, count_col: str) -> DataFrame:
+    """Rows turned into ``entries`` (breakdown number and flat keys), with ``n`` summed per entry."""
+    keys = ["_b", *[f"_k{j}" for j in range(width)]]
+    return rows.select(n.alias("_n"), F.inline(entries)).groupBy(*keys).agg(F.sum("_n").alias(count_col))
+
+
 def count_many(df: DataFrame, breakdowns: Sequence[Sequence[str]], count_col: str = "n") -> DataFrame:
     """Frequency tables of many breakdowns from a single scan.
 
     Each breakdown is canonicalised (names in code-point order) and repeats
-    are computed once. Every input row is expanded into one row per
-    breakdown (its number and its values) and all of them are counted by one
-    partial-then-final aggregation, so the table is read once however many
-    breakdowns there are. The result is ``(columns, key, n)``: ``key`` holds
-    the values as text in the order of ``columns``; a NULL value stays a NULL
-    element, and an absent column never looks like a NULL one, because the
-    breakdown is part of the group.
+    are computed once. Only breakdowns whose columns no other one contains are
+    counted from the rows: each row is expanded into one row per such
+    breakdown (its number and its values), counted by one partial-then-final
+    aggregation. The contained ones are summed from those counts. The result
+    is ``(columns, key, n)``: ``key`` holds the values as text in the order of
+    ``columns``; a NULL value stays a NULL element, and an absent column never
+    looks like a NULL one, because the breakdown is part of the group.
     """
     canon = canonical_breakdowns(breakdowns)
     if not canon:
@@ -103,21 +109,29 @@ def count_many(df: DataFrame, breakdowns: Sequence[Sequence[str]], count_col: st
     for b in canon:
         check_columns(df.columns, b)
     width = max(len(b) for b in canon)
-    # each row becomes one (breakdown number, k0..k{width-1}) row per breakdown;
+    sets = sorted({canonical(set(b)) for b in canon})
+    widest = [s for s in sets if not any(set(s) < set(other) for other in sets)]
+
     # grouping on an int and flat strings hashes far less than on arrays
-    entries = [
-        F.struct(F.lit(i).alias("_b"),
-                 *[(F.col(quote(b[j])).cast("string") if j < len(b) else F.lit(None).cast("string")).alias(f"_k{j}")
-                   for j in range(width)])
-        for i, b in enumerate(canon)
-    ]
-    keys = [f"_k{j}" for j in range(width)]
-    expanded = df.select(F.inline(F.array(*entries)))
-    counted = expanded.groupBy("_b", *keys).agg(F.count(F.lit(1)).alias(count_col))
+    def entry(number: int, values: Sequence[Column]) -> Column:
+        padded = [*values, *[F.lit(None)] * (width - len(values))]
+        return F.struct(F.lit(number).alias("_b"), *[v.cast("string").alias(f"_k{j}") for j, v in enumerate(padded)])
+
+    entries = F.array(*[entry(i, [F.col(quote(c)) for c in s]) for i, s in enumerate(widest)])
+    counted = _expanded(df, entries, width, F.lit(1).cast("long"), count_col)
+    if sorted(canon) == widest:
+        canon = widest
+    else:
+        sources = [next(i for i, s in enumerate(widest) if set(b) <= set(s)) for b in canon]
+        derived = F.lit(None)
+        for i, s in enumerate(widest):
+            own = [entry(k, [F.col(f"_k{s.index(c)}") for c in b]) for k, b in enumerate(canon) if sources[k] == i]
+            derived = F.when(F.col("_b") == i, F.array(*own)).otherwise(derived)
+        counted = _expanded(counted, derived, width, F.col(quote(count_col)), count_col)
     names = F.array(*[F.array(*[F.lit(c) for c in b]) for b in canon])
     columns = F.element_at(names, F.col("_b") + 1)
-    key = F.slice(F.array(*[F.col(k) for k in keys]), 1, F.size(columns))
-    return counted.select(columns.alias("columns"), key.alias("key"), count_col)
+    key = F.slice(F.array(*[F.col(f"_k{j}") for j in range(width)]), 1, F.size(columns))
+    return counted.select(columns.alias("columns"), key.alias("key"), quote(count_col))
 
 
 def stack_columns(df: DataFrame, columns: Sequence[str] | None = None,

@@ -59,9 +59,17 @@ def _requested_breakdowns(valid: DataFrame) -> list[tuple[str, ...]]:
     return sorted(tuple(r.columns) for r in valid.select("columns").distinct().collect())
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """The rows written as a table and read back, so that joins with it are planned from its real size: a log that
+    fits the broadcast limit goes to the groups, and a breakdown's groups never meet in one task."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _numbered_groups(many: DataFrame, width: int) -> DataFrame:
     """Report lines of every breakdown of a :func:`count_many` result:
-    ``(columns, rank, line, n_groups)``. Ranks come from one distributed
+    ``(columns, rank, line)``. Ranks come from one distributed
     numbering, offset per breakdown, so no breakdown's groups meet in one task."""
     lines = many.select("columns", F.array_join("columns", "\u0000").alias("_b"), "key", "n",
                         report_line_from_key(F.col("key"), F.col("n")).alias("line"))
@@ -69,10 +77,10 @@ def _numbered_groups(many: DataFrame, width: int) -> DataFrame:
     # turn (NULL first) is the key order; flat strings sort faster than arrays
     elements = [F.get(F.col("key"), i).asc_nulls_first() for i in range(width)]
     numbered = number_rows(lines, [F.col("_b"), F.col("n").desc(), *elements], "_i")
-    firsts = numbered.groupBy("columns").agg(F.min("_i").alias("_first"), F.count(F.lit(1)).alias("n_groups"))
+    firsts = numbered.groupBy("columns").agg(F.min("_i").alias("_first"))
     # firsts holds one row per requested breakdown
     joined = numbered.join(F.broadcast(firsts), "columns")
-    return joined.select("columns", (F.col("_i") - F.col("_first") + 1).alias("rank"), "line", "n_groups")
+    return joined.select("columns", (F.col("_i") - F.col("_first") + 1).alias("rank"), "line")
 
 
 def report_line_from_key(key: Column, n: Column) -> Column:
@@ -92,7 +100,7 @@ def serve_breakdown_requests(spark: SparkSession, base_dir: str, sink: Sink | No
     groups written, 0 when none) and its breakdown is saved.
     """
     sink = sink or ParquetSink(scratch_path(spark, "storage"))
-    v = materialize(validate_requests(load_table(spark, base_dir, REQUESTS_TABLE)))
+    v = _stored(validate_requests(load_table(spark, base_dir, REQUESTS_TABLE)), "requests")
     printable = v.where(F.col("status").isin("ok", "bad_name"))
     breakdowns = _requested_breakdowns(printable)
     records = with_header_names(crime_records(spark, base_dir))
@@ -101,11 +109,11 @@ def serve_breakdown_requests(spark: SparkSession, base_dir: str, sink: Sink | No
     if breakdowns:
         check_columns(records.columns, [c for b in breakdowns for c in b])
         many = materialize(count_many(records, breakdowns))
-        groups = materialize(_numbered_groups(many, max(len(b) for b in breakdowns)))
-        sizes = groups.select("columns", "n_groups").distinct()
+        groups = _numbered_groups(many, max(len(b) for b in breakdowns))
+        sizes = _stored(many.groupBy("columns").agg(F.count("*").alias("n_groups")), "breakdown-sizes")
     else:
-        groups = spark.createDataFrame([], "columns array<string>, rank bigint, line string, n_groups bigint")
-        sizes = groups.select("columns", "n_groups")
+        groups = spark.createDataFrame([], "columns array<string>, rank bigint, line string")
+        sizes = spark.createDataFrame([], "columns array<string>, n_groups bigint")
     with_size = printable.join(sizes, "columns", "left")
     head = with_size.select("request_id", F.inline(F.array(
         F.struct(F.lit(1).cast("bigint").alias("line_no"), F.lit("").alias("line")),
