@@ -4,9 +4,11 @@ Fixed patterns give the base finds: assignments to names such as ``password``,
 access keys that start with AKIA, and long runs of hexadecimal digits. Beyond
 those, any long run that mixes letters and digits is a candidate. Candidates
 are hashed, and the hashes are counted over the whole corpus by distinct
-repositories and owners: documentation examples are copied by many owners,
-while a live credential stays with its own. A candidate is reported if it
-looks random and few owners have it.
+repositories and owners: documentation examples are copied into many
+repositories or by many owners, while a live credential stays with its own. A
+candidate is reported if it looks random and few repositories and owners have
+it. Copies of a whole text count once, since they tell nothing about who uses
+the credentials in it.
 
 Only hashes of candidates leave the text's task, never the candidates.
 """
@@ -73,24 +75,38 @@ def _span_column(text):
     return spans(text.cast("binary"))
 
 
+def _spread(each: DataFrame) -> DataFrame:
+    """``(hash, n_repos, n_owners)`` of every secret, the copies of a text counted as one.
+
+    A copied text belongs to that of its owners who has the most texts with the secret, the first by name among equals.
+    """
+    texts = materialize(each.groupBy(F.col("span.hash").alias("hash"), "text_hash", "owner").agg(F.min(F.struct("repo")).alias("repo")))
+    # Stored before the join, so that adaptive execution can split an owner with very many texts.
+    owned = materialize(texts.groupBy("hash", "owner").agg(F.count("*").alias("n_texts")))
+    own = (texts.alias("t").join(owned.alias("o"), (F.col("t.hash") == F.col("o.hash")) & F.col("t.owner").eqNullSafe(F.col("o.owner")))
+           .groupBy("t.hash", "t.text_hash").agg(F.min(F.struct(-F.col("n_texts"), "t.owner", "t.repo")).alias("first")))
+    # Folded by owner and repository first, so that a secret that everybody copies is counted in many tasks.
+    return (own.groupBy("hash", "first.owner", "first.repo").agg(F.lit(1).alias("one"))
+            .groupBy("hash", "owner").agg(F.count("*").alias("repos"))
+            .groupBy("hash").agg(F.sum("repos").alias("n_repos"), F.count("*").alias("n_owners")))
+
+
 def secret_spans(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", repo_col: str = "doc_id",
-                 owner_col: str = "source", max_owners: int = 1) -> DataFrame:
+                 owner_col: str = "source", max_owners: int = 1, max_repos: int = 10) -> DataFrame:
     """``(id, spans)`` for every row of ``docs``; a span has kind, start, end, hash, repositories and owners.
 
     Base finds are always reported, with the number of distinct repositories and owners that have the same secret;
-    candidates of kind "owned" only if at most ``max_owners`` have them. A null text has no spans; a null repository
-    or owner counts as one of its own.
+    candidates of kind "owned" only if at most ``max_owners`` and ``max_repos`` have them. Copies of a text count as
+    one text of one owner. A null text has no spans; a null repository or owner counts as one of its own.
     """
     found = materialize(docs.select(
         F.col(id_col).alias("id"), F.col(repo_col).cast("string").alias("repo"), F.col(owner_col).cast("string").alias("owner"),
+        F.xxhash64(F.col(text_col).cast("binary")).alias("text_hash"),
         _span_column(F.col(text_col)).alias("spans"))).withColumn("row", F.monotonically_increasing_id())
-    each = found.where(F.size("spans") > 0).select("row", "repo", "owner", F.explode("spans").alias("span"))
-    # Folded by owner and repository first, so that a secret that everybody copies is counted in many tasks.
-    spread = (each.groupBy(F.col("span.hash").alias("hash"), "owner", "repo").agg(F.lit(1).alias("one"))
-              .groupBy("hash", "owner").agg(F.count("*").alias("repos"))
-              .groupBy("hash").agg(F.sum("repos").alias("n_repos"), F.count("*").alias("n_owners")))
+    each = found.where(F.size("spans") > 0).select("row", "repo", "owner", "text_hash", F.explode("spans").alias("span"))
+    spread = _spread(each)
     kept = (each.join(spread, F.col("span.hash") == F.col("hash"))
-            .where((F.col("span.kind") != "owned") | (F.col("n_owners") <= max_owners)))
+            .where((F.col("span.kind") != "owned") | ((F.col("n_owners") <= max_owners) & (F.col("n_repos") <= max_repos))))
     order = F.array_position(F.array(*[F.lit(k) for k in KINDS]), F.col("span.kind"))
     by_row = kept.groupBy("row").agg(F.sort_array(F.collect_list(F.struct(
         F.col("span.start").alias("start"), order.alias("order"), F.col("span.end").alias("end"), F.col("span.kind").alias("kind"),

@@ -142,6 +142,16 @@ def test_secrets_by_ownership(spark):
     assert got == {1: [("assign", 2, 21), ("owned", 23, 43)], 2: [("access", 25, 41)], 3: [], 4: [], 5: [("hex", 0, 32)]}
 
 
+def test_copies_of_a_text_do_not_share_its_secrets(spark):
+    # Keys made up for the test: one in a copied text and another of its first owner, one in many texts of a single owner.
+    live, example = "Zx9Kq2Lm7Rt4Vb8Nc3Hd", "Qw5Er6Ty7Ui8Op9As0Df"
+    rows = [(1, f"deploy {live}", "o2"), (2, f"deploy {live}", "o1"), (3, f"deploy {live}", None), (4, f"again {live}", "o2")]
+    rows += [(k, f"page {k} shows {example}", "o3") for k in range(10, 30)]
+    got = {r.doc_id: [(s.kind, s.n_repos, s.n_owners) for s in r.spans] for r in secrets.secret_spans(
+        spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert got == {k: [("owned", 2, 1)] if k < 10 else [] for k, _, _ in rows}
+
+
 def test_pipeline_keeps_clean_documents(spark, sf01):
     import corpus_pipeline
 
