@@ -5,25 +5,29 @@ sequence of classes, each given the class before it, times the probability of
 each word within its class.
 
 Classes come from exchange clustering: units are moved one at a time to the
-class where the training corpus becomes most likely, until moves stop paying.
-A unit is one of the most frequent words, or all other words that share their
-last letters, so that rare and unseen words have a class too.
+class where the training corpus becomes most likely, until no move pays. A
+unit is one of the most frequent words, or all other words that share their
+last letters. Every other word of the training texts then gets the class that
+makes its own neighbours most likely, from the classes counted before and
+after it; only words that no training text has keep the class of their ending.
 
-Word counts are taken over the whole corpus. The most frequent words, a bounded
+Words are counted over the whole corpus. The most frequent ones, a bounded
 number, travel to every task as a table; all other words of the texts are
-joined with their counts by a shuffle. What the driver holds is bounded by the
-number of frequent words and of units.
+joined with their counts and classes by a shuffle. What the driver holds is
+bounded by the size of that table and the number of units.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count as numbers
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +35,7 @@ from freqtab.workspace import materialize
 
 END = b""
 COUNTED_WORDS = 300_000
+COUNTED_TOKENS = 1 << 22
 
 
 def tokens_of(text: bytes | None) -> list[bytes]:
@@ -41,42 +46,58 @@ def tokens_of(text: bytes | None) -> list[bytes]:
 
 
 @dataclass
-class ClassModel:
-    """What a task needs to score texts, but for the counts of rare words."""
+class WordTable:
+    """What a task knows of words: the class of each frequent one, and that of every ending for the others."""
 
     words: dict[bytes, int]
-    log_count: np.ndarray
-    n_frequent: int
-    n_endings: int
-    unit_class: np.ndarray | None = None
-    log_step: np.ndarray | None = None
-    n_tokens: int = 0
-    n_words: int = 0
-
-    def index(self, tokens: list[bytes]) -> np.ndarray:
+    word_class: np.ndarray
+    ending_class: np.ndarray
+    log_count: np.ndarray | None = None
+
+    def index(self, words: list[bytes]) -> np.ndarray:
         """Rank of each frequent word; -1 for the others."""
-        return np.fromiter(map(self.words.get, tokens, [-1] * len(tokens)), np.int64, len(tokens))
+        return np.fromiter(map(self.words.get, words, [-1] * len(words)), np.int64, len(words))
 
-    def units(self, tokens: list[bytes], index: np.ndarray) -> np.ndarray:
-        """The unit of each token: its rank if it is among the first, else its ending's."""
-        units = index.copy()
-        for k in np.flatnonzero((index < 0) | (index >= self.n_frequent)).tolist():
-            units[k] = self.n_frequent + crc32(tokens[k][-3:]) % self.n_endings
-        return units
+    def classes(self, words: list[bytes], index: np.ndarray) -> np.ndarray:
+        """The class of each word: its own if it is frequent, else its ending's."""
+        classes = np.append(self.word_class, -1)[index]
+        for k in np.flatnonzero(index < 0).tolist():
+            classes[k] = self.ending_class[crc32(words[k][-3:]) % len(self.ending_class)]
+        return classes
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def table(counts: Counter) -> pa.RecordBatch:
-        return pa.record_batch({"word": pa.array(counts.keys(), pa.binary()), "n": pa.array(counts.values(), pa.int64())})
+@dataclass
+class ClassModel:
+    """The table of frequent words, ``(word, class)`` of every training word, and the cost of each step between classes."""
+
+    table: WordTable
+    classes: DataFrame
+    log_step: np.ndarray
+    n_tokens: int
+    n_words: int
 
-    counts: Counter = Counter()
+
+def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[bytes], np.ndarray]]:
+    """Whole texts, many at a time: their distinct words, and the place of each token's word among them."""
+    place: defaultdict[bytes, int] = defaultdict()
+    place.default_factory = place.__len__
+    held, n_held = [], 0
     for batch in batches:
         for text in batch["text"]:
-            counts.update(tokens_of(text.as_py()))
-            if len(counts) > COUNTED_WORDS:
-                yield table(counts)
-                counts = Counter()
-    yield table(counts)
+            tokens = tokens_of(text.as_py())
+            held.append(np.fromiter(map(place.__getitem__, tokens), np.int32, len(tokens)))
+            n_held += len(tokens)
+            if len(place) > COUNTED_WORDS or n_held > COUNTED_TOKENS:
+                yield list(place), np.concatenate(held)
+                place.clear()
+                held, n_held = [], 0
+    if held:
+        yield list(place), np.concatenate(held)
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for words, tokens in _numbered(batches):
+        yield pa.record_batch({"word": pa.array(words, pa.binary()), "n": np.bincount(tokens, minlength=len(words))})
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -84,18 +105,16 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(_count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _unit_pairs(texts: DataFrame, model: ClassModel) -> np.ndarray:
+def _unit_pairs(texts: DataFrame, units: WordTable) -> np.ndarray:
     """How often each unit follows each other one in all texts; a text's first word follows an end."""
-    shared = texts.sparkSession.sparkContext.broadcast(model)
-    size = model.n_frequent + model.n_endings
+    shared = texts.sparkSession.sparkContext.broadcast(units)
+    size = len(units.word_class) + len(units.ending_class)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(size * size, np.int64)
-        for batch in batches:
-            for text in batch["text"]:
-                tokens = tokens_of(text.as_py())
-                units = shared.value.units(tokens, shared.value.index(tokens))
-                np.add.at(seen, np.roll(units, 1) * size + units, 1)
+        for words, tokens in _numbered(batches):
+            unit = shared.value.classes(words, shared.value.index(words))[tokens]
+            seen += np.bincount(np.roll(unit, 1) * size + unit, minlength=size * size)
         pairs = np.flatnonzero(seen)
         yield pa.record_batch({"pair": pairs, "n": seen[pairs]})
 
@@ -109,15 +128,20 @@ def _xlogx(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1))
 
 
-def exchange_classes(pairs: np.ndarray, n_classes: int, sweeps: int = 4) -> np.ndarray:
-    """Class of each unit: units move, one at a time, to the class that makes the counted pairs most likely."""
+def exchange_classes(pairs: np.ndarray, n_classes: int, sweeps: int | None = None) -> np.ndarray:
+    """Class of each unit: units move, one at a time, to the class that makes the counted pairs most likely.
+
+    Ends when no unit moves, or after ``sweeps`` if given.
+    """
     size = len(pairs)
     label = np.empty(size, np.int64)
     label[np.argsort(-pairs.sum(axis=1), kind="stable")] = np.arange(size) % n_classes
     member = np.eye(n_classes)[label]
     after, before = pairs @ member, pairs.T @ member
     table = member.T @ after
-    for _ in range(sweeps):
+    # Gains below what rounding can fake don't count, or units could move in circles.
+    least = max(1e-6, 1e-12 * float(_xlogx(pairs.sum())))
+    for _ in numbers() if sweeps is None else range(sweeps):
         moved = 0
         for unit in np.flatnonzero(pairs.sum(axis=1) + pairs.sum(axis=0)):
             old, twice = label[unit], pairs[unit, unit]
@@ -127,13 +151,14 @@ def exchange_classes(pairs: np.ndarray, n_classes: int, sweeps: int = 4) -> np.n
             table[old] -= out
             table[:, old] -= into
             table[old, old] -= twice
-            rows, columns = table.sum(axis=1), table.sum(axis=0)
+            # The unit's neighbours count in their own classes' sums wherever it goes.
+            rows, columns = table.sum(axis=1) + into, table.sum(axis=0) + out
             base = _xlogx(table)
             gain = (_xlogx(table + out) - base).sum(axis=1) + (_xlogx(table + into[:, None]) - base).sum(axis=0)
             own = np.diagonal(table)
             gain += _xlogx(own + out + into + twice) - _xlogx(own + out) - _xlogx(own + into) + _xlogx(own)
             gain -= _xlogx(rows + out.sum() + twice) - _xlogx(rows) + _xlogx(columns + into.sum() + twice) - _xlogx(columns)
-            new = int(np.argmax(gain)) if gain.max() > gain[old] + 1e-6 else old
+            new = int(np.argmax(gain)) if gain.max() > gain[old] + least else old
             table[new] += out
             table[:, new] += into
             table[new, new] += twice
@@ -148,64 +173,181 @@ def exchange_classes(pairs: np.ndarray, n_classes: int, sweeps: int = 4) -> np.n
     return label
 
 
-def _unit_words(counts: DataFrame, model: ClassModel) -> np.ndarray:
-    """Number of distinct words of each unit."""
-    shared = counts.sparkSession.sparkContext.broadcast(model)
-    size = model.n_frequent + model.n_endings
+def _log_steps(steps: np.ndarray) -> np.ndarray:
+    """Log10 of each class's share after each other one, smoothed by 10 counts of the class's own share."""
+    sizes = steps.sum(axis=0)
+    share = (sizes + 1) / (sizes.sum() + len(steps))
+    return np.log10((steps + 10 * share) / (steps.sum(axis=1, keepdims=True) + 10))
+
+
+def _neighbours(texts: DataFrame, table: WordTable, n_classes: int) -> DataFrame:
+    """``(word, side, n)``: how often each class stands before a word that ``table`` lacks, and, counted on from
+    ``n_classes``, after it. A word has several rows."""
+    shared = texts.sparkSession.sparkContext.broadcast(table)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(size, np.int64)
+        for words, tokens in _numbered(batches):
+            index = shared.value.index(words)
+            classes = shared.value.classes(words, index)[tokens]
+            at = np.flatnonzero(index[tokens] < 0)
+            base = tokens[at].astype(np.int64) * 2 * n_classes
+            keys, n = np.unique(np.concatenate((base + np.roll(classes, 1)[at], base + n_classes + np.roll(classes, -1)[at])),
+                                return_counts=True)
+            word, side = np.divmod(keys, 2 * n_classes)
+            begins = np.flatnonzero(np.diff(word, prepend=-1))
+            offsets = pa.array(np.append(begins, len(word)).astype(np.int32))
+            for k in range(0, len(begins), 10_000):
+                yield pa.record_batch({
+                    "word": pa.array([words[w] for w in word[begins[k:k + 10_000]].tolist()], pa.binary()),
+                    "side": pa.ListArray.from_arrays(offsets[k:k + 10_001], pa.array(side.astype(np.int16))),
+                    "n": pa.ListArray.from_arrays(offsets[k:k + 10_001], pa.array(n.astype(np.int32)))})
+
+    return texts.mapInArrow(count, "word binary, side array<short>, n array<int>")
+
+
+def _likeliest_classes(neighbours: DataFrame, steps: np.ndarray) -> DataFrame:
+    """``(word, class)``: the class in which each word's neighbours, and the word among the class's, are most likely."""
+    n_classes, sizes = len(steps), steps.sum(axis=0)
+    cost = np.concatenate((_log_steps(steps), _log_steps(steps).T))
+
+    def choose(rows: pa.Table) -> pa.RecordBatch:
+        word = rows["word"].combine_chunks()
+        new = np.append(True, pc.not_equal(word[1:], word[:-1]).to_numpy(zero_copy_only=False))
+        side, n = (rows[name].combine_chunks() for name in ("side", "n"))
+        owner = np.repeat(np.cumsum(new) - 1, pc.list_value_length(side).to_numpy())
+        seen = np.bincount(owner * 2 * n_classes + side.flatten().to_numpy(), n.flatten().to_numpy(), new.sum() * 2 * n_classes)
+        seen = seen.reshape(-1, 2 * n_classes)
+        total = seen[:, :n_classes].sum(axis=1, keepdims=True)
+        # Rounded, so that equally likely classes are told apart by their number only.
+        best = np.argmax(np.round(seen @ cost - total * np.log10(sizes + total), 6), axis=1)
+        return pa.record_batch({"word": word.filter(pa.array(new)), "class": best.astype(np.int32)})
+
+    def classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
         for batch in batches:
-            words = batch["word"].to_pylist()
-            seen += np.bincount(shared.value.units(words, shared.value.index(words)), minlength=size)
-        yield pa.record_batch({"unit": np.arange(size), "n": seen})
+            if not len(batch):
+                continue
+            rows = pa.Table.from_batches([batch])
+            held = pa.concat_tables([held, rows]) if held else rows
+            # The last word may go on in the next batch.
+            whole = pc.index(pc.equal(held["word"], held["word"][-1]), True).as_py()
+            if whole:
+                yield choose(held[:whole])
+                held = held[whole:]
+        if held:
+            yield choose(held)
 
-    summed = counts.select("word").mapInArrow(count, "unit long, n long").groupBy("unit").agg(F.sum("n").alias("n")).toArrow()
-    words = np.zeros(size)
-    words[summed["unit"].to_numpy()] = summed["n"].to_numpy()
-    return words
+    return neighbours.repartition("word").sortWithinPartitions("word").mapInArrow(classes, "word binary, class int")
+
+
+_PAIR = [("left_word", pa.binary()), ("right_word", pa.binary()), ("left", pa.int32()), ("right", pa.int32()), ("n", pa.int64())]
+_PAIR_FIELDS = "left_word:binary,right_word:binary,left:int,right:int,n:long"
+
+
+def _open_pairs(words: list[bytes], known: np.ndarray, classes: np.ndarray, tokens: np.ndarray) -> list[tuple]:
+    """Neighbouring tokens of which one is not ``known``, as rows of ``_PAIR``; only words that aren't known are named."""
+    before = np.roll(tokens, 1)
+    at = np.flatnonzero(~(known[before] & known[tokens]))
+    names = [None if k else word for word, k in zip(words, known.tolist())]
+    classes = classes.tolist()
+    # Known words of a class are alike here.
+    alike = Counter((names[a], names[b], classes[a], classes[b]) for a, b in zip(before[at].tolist(), tokens[at].tolist()))
+    return [(*pair, n) for pair, n in alike.items()]
+
+
+def _pair_columns(rows: list[tuple]) -> list[pa.Array]:
+    return [pa.array(column, kind) for column, (_, kind) in zip(zip(*rows) if rows else [()] * len(_PAIR), _PAIR)]
+
+
+def _with_classes(pairs: DataFrame, known: DataFrame) -> DataFrame:
+    """``pairs`` with the classes of the words they name, where ``known`` has them, and ``count`` of the right word."""
+    for side in ("left", "right"):
+        # Rows that name no word are spread by keys that no word equals.
+        other = F.concat(F.lit(" "), F.xxhash64(*pairs.columns).cast("string")).cast("binary")
+        found = known.select(F.col("word").alias("key"), F.col("class").alias("found"), *([F.col("n").alias("count")] if side == "right" else []))
+        pairs = (pairs.withColumn("key", F.coalesce(f"{side}_word", other)).join(found, "key", "left")
+                 .withColumn(side, F.coalesce("found", side)).drop("key", "found"))
+    return pairs
+
+
+def _class_steps(texts: DataFrame, table: WordTable, known: DataFrame, n_classes: int) -> np.ndarray:
+    """How often each class follows each other one in all texts."""
+    shared = texts.sparkSession.sparkContext.broadcast(table)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(n_classes * n_classes, np.int64)
+        for words, tokens in _numbered(batches):
+            index = shared.value.index(words)
+            classes = shared.value.classes(words, index)
+            before, closed = np.roll(tokens, 1), index >= 0
+            both = closed[before] & closed[tokens]
+            seen += np.bincount(classes[before[both]] * n_classes + classes[tokens[both]], minlength=len(seen))
+            rows = _open_pairs(words, closed, classes, tokens)
+            for k in range(0, len(rows), 10_000):
+                yield pa.record_batch(_pair_columns(rows[k:k + 10_000]), [name for name, _ in _PAIR])
+        rows = [(None, None, k // n_classes, k % n_classes, int(seen[k])) for k in np.flatnonzero(seen).tolist()]
+        yield pa.record_batch(_pair_columns(rows), [name for name, _ in _PAIR])
+
+    pairs = texts.mapInArrow(count, _PAIR_FIELDS.replace(":", " "))
+    summed = _with_classes(pairs, known).groupBy("left", "right").agg(F.sum("n").alias("n")).toArrow()
+    steps = np.zeros((n_classes, n_classes))
+    steps[summed["left"].to_numpy(), summed["right"].to_numpy()] = summed["n"].to_numpy()
+    return steps
 
 
 def fit_class_model(texts: DataFrame, counts: DataFrame, n_classes: int = 48, max_words: int = 200_000,
                     n_frequent: int = 1000, n_endings: int = 500) -> ClassModel:
     """Learn classes and probabilities from all rows of ``texts`` and their ``word_counts``.
 
-    ``max_words`` bounds the table of frequent words that every task holds; it changes no score. A class follows
+    The ``n_frequent`` first words and ``n_endings`` groups of endings are clustered; all other words join their
+    classes. ``max_words`` bounds the table of frequent words that every task holds; it changes no score. A class follows
     another with its observed share, smoothed by 10 counts of the class's own share; a word's share of its class has
     0.1 added to each count, as if each class had one unseen word.
     """
-    top = counts.orderBy(F.desc("n"), "word").limit(max_words).toArrow()
-    model = ClassModel({word: k for k, word in enumerate(top["word"].to_pylist())},
-                       np.log10(top["n"].to_numpy() + 0.1), n_frequent, n_endings)
-    model.n_tokens, model.n_words = (x or 0 for x in counts.agg(F.sum("n"), F.count("*")).first())
-    pairs = _unit_pairs(texts, model)
-    model.unit_class = exchange_classes(pairs, n_classes)
-    member = np.eye(n_classes)[model.unit_class]
-    steps = member.T @ pairs @ member
-    sizes = steps.sum(axis=0)
-    share = (sizes + 1) / (sizes.sum() + n_classes)
+    ranked = counts.orderBy(F.desc("n"), "word")
+    first = ranked.limit(n_frequent).toArrow()["word"].to_pylist()
+    place = {word: k for k, word in enumerate(first)}
+    pairs = _unit_pairs(texts, WordTable(place, np.arange(len(first)), len(first) + np.arange(n_endings)))
+    unit_class = exchange_classes(pairs, n_classes)
+    units = WordTable(place, unit_class[:len(first)], unit_class[len(first):])
+    member = np.eye(n_classes)[unit_class]
+    clustered = texts.sparkSession.createDataFrame(
+        pa.table({"word": pa.array(first, pa.binary()), "class": pa.array(units.word_class, pa.int32())}), "word binary, class int")
+    classes = _likeliest_classes(_neighbours(texts, units, n_classes), member.T @ pairs @ member).unionByName(clustered)
+    known = materialize(counts.join(classes, "word"))
+    top = known.orderBy(F.desc("n"), "word").limit(max_words).toArrow()
+    table = WordTable({word: k for k, word in enumerate(top["word"].to_pylist())}, top["class"].to_numpy().astype(np.int64),
+                      units.ending_class, np.log10(top["n"].to_numpy() + 0.1))
+    steps = _class_steps(texts, table, known, n_classes)
+    n_words = np.zeros(n_classes)
+    for row in known.groupBy("class").count().collect():
+        n_words[row["class"]] = row["count"]
     # What a step into a class costs, and its share among the class's words but for the word's own count.
-    model.log_step = (np.log10((steps + 10 * share) / (steps.sum(axis=1, keepdims=True) + 10))
-                      - np.log10(sizes + 0.1 * (_unit_words(counts, model) @ member + 1)))
-    return model
+    log_step = _log_steps(steps) - np.log10(steps.sum(axis=0) + 0.1 * (n_words + 1))
+    return ClassModel(table, known.select("word", "class"), log_step, int(steps.sum()), int(n_words.sum()))
 
 
-_PARTS = "struct<n_tokens:long,n_frequent:long,log_counts:double,log_steps:double,rare:array<struct<word:binary,n:long>>>"
-_PARTS_TYPE = pa.struct([
-    ("n_tokens", pa.int64()), ("n_frequent", pa.int64()), ("log_counts", pa.float64()), ("log_steps", pa.float64()),
-    ("rare", pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int64())])))])
+_PARTS = f"struct<n_tokens:long,n_frequent:long,log_counts:double,log_steps:double,rare:array<struct<{_PAIR_FIELDS}>>>"
 
 
-def _parts_of(text: bytes | None, model: ClassModel) -> dict:
-    """All that a text's score needs, but for the counts of its rare words."""
-    tokens = tokens_of(text)
-    index = model.index(tokens)
-    classes = model.unit_class[model.units(tokens, index)]
-    frequent = index[index >= 0]
-    rare = Counter(tokens[k] for k in np.flatnonzero(index < 0).tolist())
-    return {"n_tokens": len(tokens), "n_frequent": len(frequent), "log_counts": float(model.log_count[frequent].sum()),
-            "log_steps": float(model.log_step[np.roll(classes, 1), classes].sum()),
-            "rare": [{"word": word, "n": n} for word, n in rare.items()]}
+def _parts_of(texts: pa.Array, table: WordTable, log_step: np.ndarray) -> pa.Array:
+    """All that the texts' scores need, but for the counts and classes of their rare words."""
+    sums, rare, offsets = [], [], [0]
+    for text in texts:
+        tokens = tokens_of(text.as_py())
+        index = table.index(tokens)
+        classes = table.classes(tokens, index)
+        known = index >= 0
+        both = known & np.roll(known, 1)
+        sums.append((len(tokens), int(known.sum()), float(table.log_count[index[known]].sum()),
+                     float(log_step[np.roll(classes, 1)[both], classes[both]].sum())))
+        if not known.all():
+            rare += _open_pairs(tokens, known, classes, np.arange(len(tokens)))
+        offsets.append(len(rare))
+    pairs = pa.StructArray.from_arrays(_pair_columns(rare), [name for name, _ in _PAIR])
+    columns = [pa.array(column, kind) for column, kind in zip(zip(*sums) if sums else [()] * 4, [pa.int64()] * 2 + [pa.float64()] * 2)]
+    return pa.StructArray.from_arrays([*columns, pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pairs)],
+                                      ["n_tokens", "n_frequent", "log_counts", "log_steps", "rare"])
 
 
 def class_model_scores(docs: DataFrame, model: ClassModel, counts: DataFrame, keep: list[str], text_col: str = "text") -> DataFrame:
@@ -214,21 +356,26 @@ def class_model_scores(docs: DataFrame, model: ClassModel, counts: DataFrame, ke
     ``score`` is the model's log10 probability of the whole text and its end, ``base_score`` that of single words with
     0.1 added to each count; ``n_known`` tokens occur in the training texts. A null text is scored as an empty one.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    spark = docs.sparkSession
+    shared = spark.sparkContext.broadcast((model.table, model.log_step))
 
     @F.arrow_udf(_PARTS)
     def parts(texts: pa.Array) -> pa.Array:
-        return pa.array([_parts_of(text.as_py(), shared.value) for text in texts], _PARTS_TYPE)
+        return _parts_of(texts, *shared.value)
 
     scanned = materialize(docs.select(F.struct(*keep).alias("doc"), parts(F.col(text_col).cast("binary")).alias("part")))
     scanned = scanned.withColumn("row", F.monotonically_increasing_id())
+    left, right = np.indices(model.log_step.shape, np.int32)
+    steps = spark.createDataFrame(pa.table({"left": left.ravel(), "right": right.ravel(), "log_step": model.log_step.ravel()}))
     # Every rare word counts as unseen at first, log10(0.1) each; the join corrects those that were seen.
-    rare = (scanned.select("row", F.inline("part.rare")).join(counts.withColumnRenamed("n", "count"), "word")
-            .groupBy("row").agg(F.sum("n").alias("n_seen"), F.sum(F.col("n") * (F.log10(F.col("count") + 0.1) + 1)).alias("gained")))
+    pairs = _with_classes(scanned.select("row", F.inline("part.rare")), counts.join(model.classes, "word"))
+    rare = pairs.join(F.broadcast(steps), ["left", "right"]).groupBy("row").agg(
+        F.sum(F.when(F.col("count").isNotNull(), F.col("n"))).alias("n_seen"),
+        F.sum(F.col("n") * (F.log10(F.col("count") + 0.1) + 1)).alias("gained"), F.sum(F.col("n") * F.col("log_step")).alias("stepped"))
     joined = scanned.select("doc", "row", *[f"part.{c}" for c in ("n_tokens", "n_frequent", "log_counts", "log_steps")]).join(rare, "row", "left")
     log_counts = F.col("log_counts") - (F.col("n_tokens") - F.col("n_frequent")) + F.coalesce("gained", F.lit(0.0))
     norm = float(np.log10(model.n_tokens + 0.1 * (model.n_words + 1)))
     return joined.select(
         "doc.*", "n_tokens", (F.col("n_frequent") + F.coalesce("n_seen", F.lit(0))).alias("n_known"),
         F.lit(model.n_tokens).cast("long").alias("train_tokens"), (log_counts - F.col("n_tokens") * norm).alias("base_score"),
-        (log_counts + F.col("log_steps")).alias("score"))
+        (log_counts + F.col("log_steps") + F.coalesce("stepped", F.lit(0.0))).alias("score"))

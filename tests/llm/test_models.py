@@ -90,6 +90,24 @@ def test_class_model_scores_do_not_depend_on_the_table_of_frequent_words(spark,
     assert results[0][0].n_tokens == 1
 
 
+def test_rare_words_have_the_class_of_their_neighbours(spark):
+    # Made up for the test: words with one ending, ten that stand where "cat" does and ten where "run" does.
+    rows = [(f"the n{k}xyz will v{k}xyz",) for k in range(10)] * 2 + [("the cat will run",)] * 40
+    texts = spark.createDataFrame(rows, "text string").select(F.col("text").cast("binary").alias("text"))
+    counts = class_model.word_counts(texts)
+    model = class_model.fit_class_model(texts, counts, n_classes=6, max_words=5, n_frequent=5, n_endings=1)
+    asked = spark.createDataFrame([(1, "the n3xyz will v4xyz"), (2, "the v3xyz will n4xyz")], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in class_model.class_model_scores(asked, model, counts, ["doc_id"]).collect()}
+    assert score[1] > score[2] + 1
+
+
+def test_exchange_goes_on_until_no_unit_moves():
+    pairs = np.random.default_rng(5).integers(0, 30, (60, 60)).astype(float)
+    label = class_model.exchange_classes(pairs, 6)
+    assert (label == class_model.exchange_classes(pairs, 6, sweeps=1000)).all()
+    assert (label != class_model.exchange_classes(pairs, 6, sweeps=4)).any()
+
+
 def test_exchange_ends_where_no_single_move_helps():
     pairs = np.random.default_rng(3).integers(0, 30, (12, 12)).astype(float)
 
