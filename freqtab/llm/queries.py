@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freqtab.llm import (
-    class_model, decontamination, mixing, quality_classifier, secrets, simhash, token_records, toxicity,
+    class_model, decontamination, mixing, quality_classifier, secrets, sentence_pieces, simhash, token_records, toxicity,
     url_filter, weak_supervision,
 )
 from freqtab.sources.tables import load_table
@@ -17,6 +17,7 @@ from freqtab.workspace import materialize, scratch_path
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 TOKENIZER_NAME = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
+PIECE_MODEL_NAME = "piece_bpe_32k.model"
 
 
 def id_remainder(divisor: int, id_col: str = "doc_id") -> Column:
@@ -115,3 +116,14 @@ def score_with_class_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     counts = materialize(class_model.word_counts(training))
     model = class_model.fit_class_model(training, counts)
     return class_model.class_model_scores(docs, model, counts, ["doc_id", "held_out"])
+
+
+def encode_document_pieces(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Piece ids of every document and the text they decode to, as digests, and how many bytes the pieces cover."""
+    model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL_NAME)
+    pieces = load_table(spark, sf_dir, "documents").select("doc_id", sentence_pieces.encode_pieces(F.col("text"), model).alias("pieces"))
+    decoded = pieces.select("doc_id", "pieces", sentence_pieces.decode_pieces(F.col("pieces.ids"), model).alias("decoded"))
+    listed = F.concat_ws(",", F.col("pieces.ids").cast("array<string>"))
+    return decoded.select(
+        "doc_id", F.size("pieces.ids").cast("long").alias("n_tokens"), F.sha2(listed.cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"), F.element_at("pieces.offsets", -1).alias("n_bytes"))
