@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ REMEMBERED = 400_000
 SECTION_BYTES = 1 << 20
 #: Fields of a model file: pieces, trainer and normaliser settings; kinds of piece.
 _PIECES, _TRAINER, _NORMALIZER = 1, 2, 3
-_NORMAL, _BYTE, _USER_DEFINED, _UNUSED = 1, 6, 4, 5
+_NORMAL, _USER_DEFINED, _UNUSED, _BYTE = 1, 4, 5, 6
 
 
 def message_fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -108,7 +109,7 @@ class PieceEncoder:
         if new:
             ids = self.model.encode(new, num_threads=1)
             counts = np.fromiter(map(len, ids), np.int64, len(ids))
-            self.ids = np.concatenate((self.ids, np.fromiter((k for x in ids for k in x), np.int32, counts.sum())))
+            self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(ids), np.int32, counts.sum())))
             self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(counts)))
 
     def encode(self, texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -134,7 +135,7 @@ class PieceEncoder:
             yield ids, np.maximum(offsets - 1, 0) if source is None else source[offsets]
 
 
-_PIECES_TYPE = pa.struct([("ids", pa.list_(pa.int32())), ("offsets", pa.list_(pa.int32()))])
+_SPANNED = pa.struct([("ids", pa.list_(pa.int32())), ("offsets", pa.list_(pa.int32()))])
 
 
 def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
@@ -157,7 +158,7 @@ def encode_pieces(text: Column, model_file: str) -> Column:
         encoder = PieceEncoder(model)
         for texts in rows:
             pieces = [x for batch in batches(texts.to_pylist(), SECTION_BYTES) for x in encoder.encode(batch)]
-            yield pa.StructArray.from_arrays([_lists([x[k] for x in pieces]) for k in (0, 1)], fields=list(_PIECES_TYPE))
+            yield pa.StructArray.from_arrays([_lists([x[k] for x in pieces]) for k in (0, 1)], fields=list(_SPANNED))
 
     return encoded(text.cast("binary"))
 
