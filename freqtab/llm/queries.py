@@ -110,12 +110,8 @@ def judge_page_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def score_with_class_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Probability of every document under a class-based language model; a tenth of the ids is held out of it."""
-    held_out = id_remainder(10) == 0
-    docs = load_table(spark, sf_dir, "documents").select("doc_id", held_out.alias("held_out"), F.col("text").cast("binary").alias("text"))
-    training = docs.where(~F.col("held_out")).select("text")
-    counts = materialize(class_model.word_counts(training))
-    model = class_model.fit_class_model(training, counts)
-    return class_model.class_model_scores(docs, model, counts, ["doc_id", "held_out"])
+    docs = load_table(spark, sf_dir, "documents").select("doc_id", "text", (id_remainder(10) == 0).alias("held_out"))
+    return class_model.class_model_scores(docs, ~F.col("held_out"), ["doc_id", "held_out"])
 
 
 def encode_document_pieces(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

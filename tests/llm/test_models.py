@@ -78,26 +78,33 @@ def test_class_model_counts_and_beats_single_words(spark, sf01):
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
-def test_class_model_scores_do_not_depend_on_the_table_of_frequent_words(spark, odd_docs):
-    counts = class_model.word_counts(odd_docs.select(F.col("text").cast("binary").alias("text")))
-    texts = odd_docs.select(F.col("text").cast("binary").alias("text"))
-    results = []
-    for max_words in (4, 1000):
-        model = class_model.fit_class_model(texts, counts, n_classes=3, max_words=max_words, n_frequent=3, n_endings=4)
-        results.append({r.doc_id: r for r in class_model.class_model_scores(odd_docs, model, counts, ["doc_id"]).collect()})
-    for k in range(len(ODD_TEXTS)):
-        assert results[0][k].score == pytest.approx(results[1][k].score)
-    assert results[0][0].n_tokens == 1
+def test_class_model_matches_its_formula(spark, odd_docs):
+    """Scores from a plain count of steps and words, given the classes that the model found; chunks make no difference."""
+    everything = odd_docs.withColumn("held_out", F.col("doc_id") == 5)
+    rows = {r.doc_id: r for r in class_model.class_model_scores(everything, ~F.col("held_out"), ["doc_id"], n_classes=1, n_frequent=3, n_endings=4).collect()}
+    tokens = {k: class_model.tokens_of((text or "").encode()) for k, text in enumerate(ODD_TEXTS)}
+    counts = Counter(t for k, words in tokens.items() if k != 5 for t in words)
+    total = sum(counts.values())
+    for k, words in tokens.items():
+        # With one class, every step is certain.
+        want = sum(math.log10((counts[t] + 0.1) / (total + 0.1 * (len(counts) + 1))) for t in words)
+        assert rows[k].score == pytest.approx(want) and rows[k].base_score == pytest.approx(want)
+        assert (rows[k].n_tokens, rows[k].n_known, rows[k].train_tokens) == (len(words), sum(counts[t] > 0 for t in words), total)
+
+
+def test_class_model_of_no_rows_is_empty(spark, odd_docs):
+    assert class_model.class_model_scores(odd_docs.limit(0), F.lit(True), ["doc_id"], n_frequent=3, n_endings=4).count() == 0
+    untrained = class_model.class_model_scores(odd_docs, F.lit(None).cast("boolean"), ["doc_id"], n_frequent=3, n_endings=4).collect()
+    assert len(untrained) == len(ODD_TEXTS) and all(math.isfinite(r.score) and r.n_known == 0 for r in untrained)
 
 
 def test_rare_words_have_the_class_of_their_neighbours(spark):
     # Made up for the test: words with one ending, ten that stand where "cat" does and ten where "run" does.
-    rows = [(f"the n{k}xyz will v{k}xyz",) for k in range(10)] * 2 + [("the cat will run",)] * 40
-    texts = spark.createDataFrame(rows, "text string").select(F.col("text").cast("binary").alias("text"))
-    counts = class_model.word_counts(texts)
-    model = class_model.fit_class_model(texts, counts, n_classes=6, max_words=5, n_frequent=5, n_endings=1)
-    asked = spark.createDataFrame([(1, "the n3xyz will v4xyz"), (2, "the v3xyz will n4xyz")], "doc_id long, text string")
-    score = {r.doc_id: r.score for r in class_model.class_model_scores(asked, model, counts, ["doc_id"]).collect()}
+    rows = [(0, f"the n{k}xyz will v{k}xyz") for k in range(10)] * 2 + [(0, "the cat will run")] * 40
+    rows += [(1, "the n3xyz will v4xyz"), (2, "the v3xyz will n4xyz")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    scored = class_model.class_model_scores(docs, F.col("doc_id") == 0, ["doc_id"], n_classes=6, n_frequent=5, n_endings=1)
+    score = {r.doc_id: r.score for r in scored.collect()}
     assert score[1] > score[2] + 1
 
 
