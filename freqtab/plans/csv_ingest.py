@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from freqtab.functions.labels import report_line
 from freqtab.operators.counts import count_by
 from freqtab.sources import csv_lines as cl
+from freqtab.sources.csv_files import read_csv_lines, read_first_lines
 from freqtab.sources.tables import load_table
 from freqtab.workspace import scratch_path
 
@@ -40,6 +41,20 @@ def ingest_csv_verbatim(spark: SparkSession, base_dir: str, out_dir: str | None
     return write_ingest(cl.parsed_lines(csv_lines(spark, base_dir)), out_dir, "verbatim")
 
 
+def ingest_csv_folder(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """CSV files on disk to crime records with the original cell values, each file under its own header.
+
+    Under ``out_dir``, ``lines`` holds the records and the refused lines with
+    their reason (see :func:`read_refused`), and ``files`` the dimensions and
+    header of every file. Returns the records.
+    """
+    out_dir = out_dir or scratch_path(spark, "csv-folder")
+    first = read_first_lines(spark, folder)
+    records = write_ingest(cl.parsed_lines(read_csv_lines(spark, folder, first), first=first), f"{out_dir}/lines", "verbatim")
+    cl.describe_ingested(first, spark.read.parquet(f"{out_dir}/lines")).write.mode("overwrite").parquet(f"{out_dir}/files")
+    return records
+
+
 def ingest_csv_standard(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raw CSV lines to crime records under ordinary CSV rules (empties NULL);
     odd-quote lines go to the quarantine. Returns the written records."""

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from freqtab.sources import csv_lines as cl
 from freqtab.sources.tables import load_table
 from freqtab.streaming.changelog import read_log
-from freqtab.workspace import scratch_path
+from freqtab.workspace import materialize, scratch_path
 
 DELIVERIES_TABLE = "csv_deliveries"
 LINES_TABLE = "crime_csv_lines"
@@ -31,9 +31,8 @@ def first_deliveries(deliveries: DataFrame) -> DataFrame:
     return deliveries.groupBy("file_name").agg(F.min("delivered_at").alias("delivered_at"))
 
 
-def pending_files(lines: DataFrame, deliveries: DataFrame, taken: DataFrame | None) -> DataFrame:
-    """Delivered files present in ``lines`` and not yet taken, with first delivery time."""
-    present = lines.select("file_name").distinct()
+def pending_files(present: DataFrame, deliveries: DataFrame, taken: DataFrame | None) -> DataFrame:
+    """Delivered files that are ``present`` and not yet taken, with first delivery time."""
     pending = first_deliveries(deliveries).join(present, "file_name", "left_semi")
     if taken is not None:
         pending = pending.join(taken.select("file_name"), "file_name", "left_anti")
@@ -53,21 +52,33 @@ def _next_increment(pending: DataFrame, committed: DataFrame | None, max_files:
     return batch, chosen
 
 
-def ingest_increment(lines: DataFrame, deliveries: DataFrame, state_dir: str, max_files: int | None = None) -> int:
+def present_files(lines: DataFrame) -> DataFrame:
+    """The names of all files in a table of lines, stored so that increments don't look for them again."""
+    return materialize(lines.select("file_name").distinct())
+
+
+def lines_of(lines: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The lines of the chosen files. First and last name reach the scan, which skips what is stored outside of them."""
+    first, last = chosen.agg(F.min("file_name"), F.max("file_name")).first()
+    return lines.where(F.col("file_name").between(first, last)).join(chosen.select("file_name"), "file_name", "left_semi")
+
+
+def ingest_increment(lines: DataFrame, deliveries: DataFrame, state_dir: str, max_files: int | None = None,
+                     present: DataFrame | None = None) -> int:
     """Load the next delivered files into the records table; returns files taken.
 
     Records are the standard CSV reading of each file, with the file's first
-    delivery time.
+    delivery time. ``present`` are the names of the files in ``lines``, if known.
     """
     spark = lines.sparkSession
     committed = _committed(spark, state_dir)
-    batch, chosen = _next_increment(pending_files(lines, deliveries, committed), committed, max_files)
+    batch, chosen = _next_increment(pending_files(present or present_files(lines), deliveries, committed), committed, max_files)
     chosen = chosen.persist()
     try:
         n = chosen.count()
         if n == 0:
             return 0
-        taken_lines = lines.join(chosen.select("file_name"), "file_name", "left_semi")
+        taken_lines = lines_of(lines, chosen)
         records = cl.ingest_standard(taken_lines).join(chosen, "file_name")
         cols = ["file_name", "line_no", "delivered_at"] + [c for c in records.columns
                                                           if c not in ("file_name", "line_no", "delivered_at")]
@@ -95,13 +106,14 @@ def incremental_csv_ingest(spark: SparkSession, base_dir: str, state_dir: str |
     return the records table."""
     state_dir = state_dir or scratch_path(spark, "incremental-ingest")
     lines, deliveries = load_table(spark, base_dir, LINES_TABLE), load_table(spark, base_dir, DELIVERIES_TABLE)
-    while ingest_increment(lines, deliveries, state_dir, max_files):
+    present = present_files(lines)
+    while ingest_increment(lines, deliveries, state_dir, max_files, present):
         pass
     return read_records(spark, state_dir)
 
 
 def refresh_increment(lines: DataFrame, deliveries: DataFrame, state_dir: str, keys: list[str],
-                      max_files: int | None = None) -> int:
+                      max_files: int | None = None, present: DataFrame | None = None) -> int:
     """Count the next delivered files and merge them into the saved table.
 
     Only the new files are counted; the new table version is the previous
@@ -109,13 +121,13 @@ def refresh_increment(lines: DataFrame, deliveries: DataFrame, state_dir: str, k
     """
     spark = lines.sparkSession
     committed = _committed(spark, state_dir)
-    batch, chosen = _next_increment(pending_files(lines, deliveries, committed), committed, max_files)
+    batch, chosen = _next_increment(pending_files(present or present_files(lines), deliveries, committed), committed, max_files)
     chosen = chosen.persist()
     try:
         n = chosen.count()
         if n == 0:
             return 0
-        taken_lines = lines.join(chosen.select("file_name"), "file_name", "left_semi")
+        taken_lines = lines_of(lines, chosen)
         delta = cl.ingest_standard(taken_lines).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
         if committed is not None:
             previous = read_counts(spark, state_dir)
@@ -143,7 +155,8 @@ def incremental_breakdown_refresh(spark: SparkSession, base_dir: str, state_dir:
     state_dir = state_dir or scratch_path(spark, "incremental-refresh")
     lines, deliveries = load_table(spark, base_dir, LINES_TABLE), load_table(spark, base_dir, DELIVERIES_TABLE)
     keys = ["location_description", "primary_type"]
-    while refresh_increment(lines, deliveries, state_dir, keys, max_files):
+    present = present_files(lines)
+    while refresh_increment(lines, deliveries, state_dir, keys, max_files, present):
         pass
     return read_counts(spark, state_dir)
 

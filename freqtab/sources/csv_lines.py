@@ -82,12 +82,14 @@ def file_headers(lines: DataFrame, columns: Sequence[tuple[str, str]] = CRIME_CO
     )
 
 
-def parsed_lines(lines: DataFrame, columns: Sequence[tuple[str, str]] = CRIME_COLUMNS) -> DataFrame:
+def parsed_lines(lines: DataFrame, columns: Sequence[tuple[str, str]] = CRIME_COLUMNS,
+                 first: DataFrame | None = None) -> DataFrame:
     """Every line split once (``raw_fields``), with its quote parity, blank
     flag, field count and trimmed first field, next to its file's header.
 
     Fields stay raw here; readings trim and unquote only the fields they
-    bind, as plain column expressions inside generated code.
+    bind, as plain column expressions inside generated code. ``first`` may
+    hold the first line of each file, where that is already known.
     """
     raw = split_verbatim(F.col("line"))
     parsed = lines.select(
@@ -98,7 +100,7 @@ def parsed_lines(lines: DataFrame, columns: Sequence[tuple[str, str]] = CRIME_CO
     ).select("*", F.size("raw_fields").alias("n_fields"),
              ascii_trim(F.get(F.col("raw_fields"), 0)).alias("first"))
     path = scratch_path(lines.sparkSession, "csv-headers")
-    file_headers(lines, columns).write.parquet(path)
+    file_headers(lines if first is None else first, columns).write.parquet(path)
     return parsed.join(lines.sparkSession.read.parquet(path), "file_name")
 
 
@@ -116,11 +118,14 @@ def _trimmed_cells(columns: Sequence[tuple[str, str]], positions: str, prefix: s
 
 
 def verbatim_outcome(p: DataFrame) -> Column:
-    """Why a parsed line is not a verbatim record (NULL when it is one)."""
+    """Why a parsed line is not a verbatim record (NULL when it is one).
+
+    A line that begins like its header is dropped whatever else is wrong with it.
+    """
     return (F.when(F.col("line_no") == 1, "header")
+            .when(F.col("first") == F.col("h_first"), "header_repeat")
             .when(F.col("odd_quotes"), "odd_quotes")
             .when(F.col("n_fields") > F.col("h_n"), "too_many_fields")
-            .when(F.col("first") == F.col("h_first"), "header_repeat")
             .when(~F.col("h_ok"), "bad_header"))
 
 
@@ -247,22 +252,23 @@ def name_fields(p: DataFrame) -> DataFrame:
 def validate_files(p: DataFrame) -> DataFrame:
     """Per file: header check and counts of each kind of line.
 
-    ``n_header`` counts lines after line 1 whose fields equal the header's;
-    ``n_short``/``n_long`` lines with fewer/more fields (a blank line counts
-    only as blank); ``n_odd_quotes`` lines with an odd number of quotes;
-    ``n_data = n_lines - 1 - n_blank - n_header``; ``crlf`` when every line
-    ends in a carriage return. One aggregation per file.
+    Lines after line 1 are blank (``n_blank``) or else may repeat the header
+    (``n_header``) and have fewer or more fields (``n_short``, ``n_long``).
+    ``n_odd_quotes`` counts lines with an odd number of quotes, line 1
+    included; ``n_data = n_lines - 1 - n_blank - n_header``; ``crlf`` when
+    every line ends in a carriage return. One aggregation per file.
     """
     after_first = F.col("line_no") > 1
+    filled = after_first & ~F.col("blank")
     p = p.withColumn("v_fields", _trimmed(F.col("raw_fields")))
     agg = p.groupBy("file_name").agg(
         F.first("h_ok").alias("header_ok"),
         F.count(F.lit(1)).alias("n_lines"),
-        F.count_if(F.col("blank")).alias("n_blank"),
-        F.count_if(after_first & (F.col("v_fields") == F.col("h_fields"))).alias("n_header"),
-        F.count_if(~F.col("blank") & (F.col("n_fields") < F.col("h_n"))).alias("n_short"),
-        F.count_if(~F.col("blank") & (F.col("n_fields") > F.col("h_n"))).alias("n_long"),
-        F.count_if(F.col("odd_quotes") & ~F.col("blank")).alias("n_odd_quotes"),
+        F.count_if(after_first & F.col("blank")).alias("n_blank"),
+        F.count_if(filled & (F.col("v_fields") == F.col("h_fields"))).alias("n_header"),
+        F.count_if(filled & (F.col("n_fields") < F.col("h_n"))).alias("n_short"),
+        F.count_if(filled & (F.col("n_fields") > F.col("h_n"))).alias("n_long"),
+        F.count_if(F.col("odd_quotes")).alias("n_odd_quotes"),
         F.bool_and(F.col("line").endswith("\r")).alias("crlf"),
     )
     return agg.select("file_name", "header_ok", "n_lines", "n_blank", "n_header", "n_short", "n_long",
@@ -278,11 +284,28 @@ def describe_files(p: DataFrame) -> DataFrame:
         F.count_if((F.col("line_no") > 1) & ~F.col("first").eqNullSafe(F.col("h_first"))).alias("n_rows"),
         F.first(F.array_join("h_fields", ", ")).alias("header"),
     )
-    return agg.select(
+    return _described(agg)
+
+
+def _described(files: DataFrame) -> DataFrame:
+    return files.select(
         "file_name", F.col("n_columns").cast("bigint").alias("n_columns"), "n_rows", "header",
         F.format_string("Data set dimensions: %d columns x %d rows", F.col("n_columns"), F.col("n_rows")).alias("summary"))
 
 
+def describe_ingested(first: DataFrame, ingested: DataFrame, columns: Sequence[tuple[str, str]] = CRIME_COLUMNS) -> DataFrame:
+    """The same answer as :func:`describe_files`, from what a verbatim ingest has written.
+
+    Records and refused lines together (:func:`sorted_lines`) are the lines
+    that don't begin like their header, so that counting them is enough.
+    ``first`` has the first line of each file.
+    """
+    rows = ingested.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_rows"))
+    return _described(file_headers(first, columns).join(rows, "file_name", "left").select(
+        "file_name", F.col("h_n").alias("n_columns"), F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
+        F.array_join("h_fields", ", ").alias("header")))
+
+
 def describe_dataset(lines: DataFrame) -> DataFrame:
     """All files read as one data set, as the original start-up does.
 

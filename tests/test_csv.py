@@ -8,8 +8,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from freqtab.functions.text import split_verbatim
+from freqtab.names import CRIME_COLUMNS
+from freqtab.plans.csv_ingest import ingest_csv_folder, read_refused
 from freqtab.sources import csv_lines as cl
-from freqtab.sources.csv_files import read_csv, read_csv_lines
+from freqtab.sources.csv_files import read_csv, read_csv_lines, read_first_lines
 from tests.oracle import split_at_free_commas
 
 COLS = [("id", "id"), ("kind", "kind"), ("place", "place")]
@@ -70,6 +72,19 @@ def test_refused_lines(spark):
     assert values(cl.ingest_standard(lines, COLS)) == {("10", "long", "hall"), ("12", "ok", "hall")}
 
 
+def test_header_repeats_are_never_refused(spark):
+    lines = line_table(spark, ["id,kind,place", "id,kind,place,extra", "1,a,b"])
+    odd = line_table(spark, ['i"d,kind', 'i"d,again', "2,c"], "odd.csv")
+    parsed = cl.parsed_lines(lines.unionByName(odd), COLS)
+    assert [(r.line, r.reason) for r in cl.quarantine_verbatim(parsed).collect()] == [("2,c", "bad_header")]
+    assert values(cl.verbatim_records(parsed, COLS)) == {("1", "a", "b")}
+
+
+def test_file_with_a_blank_header_has_no_negative_count(spark):
+    checked = cl.validate_files(cl.parsed_lines(line_table(spark, ["", "", "1,a"]), COLS)).first()
+    assert (checked.header_ok, checked.n_lines, checked.n_blank, checked.n_header, checked.n_long, checked.n_data) == (False, 3, 1, 0, 1, 1)
+
+
 def test_bad_header_file_outputs_nothing(spark):
     lines = line_table(spark, ["id,kind,kind", "1,a,b", "id,x,y", ""])
     assert cl.ingest_verbatim(lines, COLS).count() == 0
@@ -188,3 +203,31 @@ def test_lines_stay_where_they_are_for_the_header_join(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_csv_files_are_read_without_moving_their_lines(spark, scratch):
+    write_files(scratch, {f"{k}.csv": "id,kind,place\n" + "1,plain,hall\n" * 40000 for k in range(3)})
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    try:
+        first = read_first_lines(spark, scratch)
+        records = cl.verbatim_records(cl.parsed_lines(read_csv_lines(spark, scratch, first), COLS, first), COLS)
+        plan = records._jdf.queryExecution().executedPlan().toString()
+        assert records.count() == 120000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("BroadcastHashJoin") == 2 and "hashpartitioning" not in plan
+
+
+def test_folder_ingest_reports_files_and_refused_lines(spark, scratch):
+    header = ",".join(name for _, name in CRIME_COLUMNS)
+    # Made up for the test: a file with an odd quote and a blank line, one with another header, one with a header alone.
+    write_files(f"{scratch}/in", {"a.csv": f'{header}\n1,x\n2,6" pipe\n\n{header}\n', "b.csv": "ID,Other\n3,y\n", "c.csv": f"{header}\n"})
+    records = ingest_csv_folder(spark, f"{scratch}/in", f"{scratch}/out")
+    assert sorted((r.file_name, r.id) for r in records.collect()) == [("a.csv", ""), ("a.csv", "1")]
+    assert {(r.file_name, r.line, r.reason) for r in read_refused(spark, f"{scratch}/out/lines").collect()} == {
+        ("a.csv", '2,6" pipe', "odd_quotes"), ("b.csv", "3,y", "bad_header")}
+    files = {r.file_name: (r.n_columns, r.n_rows, r.header[:9]) for r in spark.read.parquet(f"{scratch}/out/files").collect()}
+    assert files == {"a.csv": (22, 3, "ID, Case "), "b.csv": (2, 1, "ID, Other"), "c.csv": (22, 0, "ID, Case ")}
+    described = cl.describe_files(cl.parsed_lines(read_csv_lines(spark, f"{scratch}/in"))).collect()
+    assert sorted(described) == sorted(spark.read.parquet(f"{scratch}/out/files").collect())

@@ -44,12 +44,12 @@ def model_verbatim(fs):
         head = vfields(lines[0][1])
         for no, line in lines[1:]:
             v = vfields(line)
-            if line.count('"') % 2:
+            if v[0] == head[0]:
+                continue
+            elif line.count('"') % 2:
                 refused.add((f, no, "odd_quotes"))
             elif len(v) > len(head):
                 refused.add((f, no, "too_many_fields"))
-            elif v[0] == head[0]:
-                continue
             elif not header_ok(head):
                 refused.add((f, no, "bad_header"))
             else:
@@ -114,3 +114,15 @@ def test_ingest_keeps_refused_lines_with_their_reason(spark, sf01, scratch):
     ci.ingest_csv_verbatim(spark, sf01, f"{scratch}/ingest")
     refused = ci.read_refused(spark, f"{scratch}/ingest").collect()
     assert refused and sorted(refused) == sorted(ci.quarantine_bad_csv_lines(spark, sf01).collect())
+
+
+def test_validation_counts_match_a_plain_count(spark, base):
+    got = {r.file_name: r for r in ci.validate_csv_files(spark, base).collect()}
+    for f, lines in files(spark, base).items():
+        head, rest = vfields(lines[0][1]), [line for _, line in lines[1:]]
+        filled = [vfields(line) for line in rest if line.strip(WS)]
+        n_blank, n_header = len(rest) - len(filled), sum(v == head for v in filled)
+        want = (header_ok(head), len(lines), n_blank, n_header, sum(len(v) < len(head) for v in filled), sum(len(v) > len(head) for v in filled),
+                sum(line.count('"') % 2 for _, line in lines), len(rest) - n_blank - n_header, all(line.endswith("\r") for _, line in lines))
+        r = got[f]
+        assert (r.header_ok, r.n_lines, r.n_blank, r.n_header, r.n_short, r.n_long, r.n_odd_quotes, r.n_data, r.crlf) == want
