@@ -1,13 +1,17 @@
 """String expressions for raw CSV text and timestamps.
 
-Everything here composes built-in functions, so it runs inside whole-stage
-code generation on the executors.
+All but :func:`compose_unicode` compose built-in functions, so they run inside
+whole-stage code generation on the executors.
 """
 
 from __future__ import annotations
 
+from unicodedata import normalize
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Characters U+0000 to U+0020: what a field loses at both ends when trimmed.
 TRIM_CHARS = "".join(chr(i) for i in range(0x21))
@@ -18,7 +22,7 @@ TRIM_CHARS = "".join(chr(i) for i in range(0x21))
 FIELD_PATTERN = r'((?:[^,"]++|"[^"]*+")*+),'
 
 # Timestamps in exports: month/day/year, 12-hour clock, AM or PM.
-TIMESTAMP_12H = r"^(\d{2})/(\d{2})/(\d{4}) (0[1-9]|1[0-2]):(\d{2}):(\d{2}) ([AaPp])[Mm]$"
+TIMESTAMP_12H = r"^(\d{2})/(\d{2})/(\d{4}) (0[1-9]|1[0-2]):(\d{2}):(\d{2}) ([AP])M$"
 
 
 def _col(c: Column | str) -> Column:
@@ -71,6 +75,18 @@ def parse_12h_timestamp(c: Column | str) -> Column:
     text = _col(c)
     month, day, year, hour, minute, second = (
         F.substring(text, at, size).try_cast("int") for at, size in ((1, 2), (4, 2), (7, 4), (12, 2), (15, 2), (18, 2)))
-    hour = hour % 12 + F.when(F.upper(F.substring(text, 21, 1)) == "P", 12).otherwise(0)
+    hour = hour % 12 + F.when(F.substring(text, 21, 1) == "P", 12).otherwise(0)
     value = F.try_make_timestamp_ntz(year, month, day, hour, minute, second.cast("decimal(16,6)"))
     return F.when(F.rlike(text, F.lit(TIMESTAMP_12H)), value)
+
+
+@F.arrow_udf(StringType())
+def _composed(texts: pa.Array) -> pa.Array:
+    coded = texts.dictionary_encode()
+    forms = pa.array([x if x is None else normalize("NFC", x) for x in coded.dictionary.to_pylist()], pa.string())
+    return forms.take(coded.indices)
+
+
+def compose_unicode(c: Column | str) -> Column:
+    """The text in Unicode form NFC, for which Spark has no function of its own; once per distinct text of a batch."""
+    return _composed(_col(c))
