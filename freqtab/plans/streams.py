@@ -9,7 +9,9 @@ the same ``state_dir`` resumes where it stopped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from freqtab.functions.text import ascii_trim
 from freqtab.names import canonical
 from freqtab.plans.crime import CRIME_TABLE
 from freqtab.sources.tables import stream_table
@@ -58,6 +60,15 @@ def streaming_latest_versions(spark: SparkSession, base_dir: str, state_dir: str
     return jobs.read_latest_rows(spark, "id", "updated_on", state)
 
 
+def streaming_arrest_rates(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Incidents, arrests and arrest rate of every Primary Type, corrected versions replacing what was counted before."""
+    state = _state(spark, "stream-arrest-rates", state_dir)
+    jobs.running_shares(stream_table(spark, base_dir, CRIME_TABLE), "id", "updated_on", F.upper(ascii_trim("primary_type")),
+                        F.lower("arrest") == "true", "ID", state)
+    return jobs.read_running_shares(spark, state).withColumnsRenamed(
+        {"member_of": "primary_type", "n": "n_incidents", "n_flagged": "n_arrests", "share": "arrest_rate"})
+
+
 def streaming_csv_ingest(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """CSV files ingested under the standard rules as they land, restartable."""
     state = _state(spark, "stream-csv-ingest", state_dir)
@@ -72,6 +83,17 @@ SELECT CAST(try_strptime(incident_date, '%m/%d/%Y %I:%M:%S %p') AS DATE) AS day,
 FROM crime_records WHERE try_strptime(incident_date, '%m/%d/%Y %I:%M:%S %p') IS NOT NULL GROUP BY 1, 2
 """
 
+ARREST_RATES_SQL = r"""
+WITH latest AS (
+  SELECT upper(regexp_replace(primary_type, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) AS primary_type,
+         coalesce(lower(arrest) = 'true', false)::INT AS arrested
+  FROM crime_records
+  WHERE id <> 'ID' AND try_strptime(updated_on, '%m/%d/%Y %I:%M:%S %p') IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY try_strptime(updated_on, '%m/%d/%Y %I:%M:%S %p') DESC) = 1
+)
+SELECT primary_type, count(*) AS n_incidents, sum(arrested) AS n_arrests, avg(arrested) AS arrest_rate FROM latest GROUP BY 1
+"""
+
 CURRENT_INCIDENTS_SQL = """
 SELECT * EXCLUDE (ts) FROM (
   SELECT *, try_strptime(updated_on, '%m/%d/%Y %I:%M:%S %p') AS ts FROM crime_records WHERE id <> 'ID'

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from freqtab.functions.text import ascii_trim, parse_12h_timestamp
 from freqtab.names import CRIME_COLUMNS
+from freqtab.operators.levels import level_runs
 from freqtab.sources.tables import load_table
 from freqtab.sources.varied_headers import bind_headers, read_bound_lines
 from freqtab.workspace import materialize, scratch_path
@@ -39,18 +40,23 @@ def read_refused_lines(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/lines").where("refused = true").select("file_name", "line_no", "line", "reason")
 
 
+def yearly_incidents(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """``(primary_type, occurred_at)`` of every incident in the export files, by its latest update."""
+    rows = ingest_yearly_exports(spark, base_dir, out_dir).select(
+        "id", parse_12h_timestamp("incident_date").alias("occurred_at"), F.upper(ascii_trim("primary_type")).alias("primary_type"),
+        F.struct(parse_12h_timestamp("updated_on").alias("at"), "file_name", "line_no").alias("version"))
+    usable = rows.where("id IS NOT NULL AND occurred_at IS NOT NULL AND version.at IS NOT NULL")
+    return usable.groupBy("id").agg(F.max_by(F.struct("primary_type", "occurred_at"), "version").alias("row")).select("row.*")
+
+
 def year_over_year_by_type(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Incidents per Primary Type and year, and the change on the year before.
 
     An incident counts once, by its latest update. Every type has a row for every year that any incident falls in;
     ``previous_n`` is NULL where the year before has no incidents at all.
     """
-    rows = ingest_yearly_exports(spark, base_dir, out_dir).select(
-        "id", F.year(parse_12h_timestamp("incident_date")).alias("year"), F.upper(ascii_trim("primary_type")).alias("primary_type"),
-        F.struct(parse_12h_timestamp("updated_on").alias("at"), "file_name", "line_no").alias("version"))
-    usable = rows.where("id IS NOT NULL AND year IS NOT NULL AND version.at IS NOT NULL")
-    latest = usable.groupBy("id").agg(F.max_by(F.struct("primary_type", "year"), "version").alias("row"))
-    counts = materialize(latest.groupBy("row.primary_type", "row.year").agg(F.count("*").alias("n")))
+    latest = yearly_incidents(spark, base_dir, out_dir)
+    counts = materialize(latest.groupBy("primary_type", F.year("occurred_at").alias("year")).agg(F.count("*").alias("n")))
     years = counts.agg(F.array_sort(F.collect_set("year"))).scalar()
     # A type has one count a year, so its counts fit a map.
     by_type = counts.groupBy("primary_type").agg(F.map_from_entries(F.collect_list(F.struct("year", "n"))).alias("counts"))
@@ -63,6 +69,17 @@ def year_over_year_by_type(spark: SparkSession, base_dir: str, out_dir: str | No
     return filled.withColumn("change", change)
 
 
+def level_shifts_by_type(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The months in which a Primary Type's number of incidents moved to a new level and stayed there.
+
+    One row per type and run of months at one level, see :func:`level_runs`. Files refused as a whole are reported
+    under ``out_dir`` (:func:`read_refused_files`).
+    """
+    incidents = yearly_incidents(spark, base_dir, out_dir)
+    monthly = incidents.groupBy("primary_type", F.trunc("occurred_at", "month").alias("month")).agg(F.count("*").alias("n"))
+    return level_runs(materialize(monthly), "primary_type")
+
+
 # DuckDB statements over the same tables. Lines are cut as the file format states it: a comma is free if an even
 # number of double quotes precedes it in the line.
 _OUTER = "[\\x00-\\x20]+"

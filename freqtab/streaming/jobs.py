@@ -10,10 +10,12 @@ earlier groups.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
 from freqtab.functions.labels import storage_label
 from freqtab.functions.text import parse_12h_timestamp
@@ -105,6 +107,56 @@ def compact_latest_rows(spark, key_col: str, updated_col: str, state_dir: str) -
     return compact(spark, _paths(state_dir)[1], [key_col], _update_order(updated_col))
 
 
+def running_shares(stream: DataFrame, key_col: str, updated_col: str, group: Column, flag: Column, skip_key: str, state_dir: str,
+                   *, once_per_trigger: bool = False) -> None:
+    """Count keys and flagged keys per group, each key by its newest version, as versions arrive in any order.
+
+    The state store holds the newest version of each key. A newer one takes
+    back what the old one had counted and adds its own, so that corrections
+    replace earlier counts; older versions and copies change nothing. After
+    each batch the whole table of groups is written anew: the one of the batch
+    before plus the changes, so a replayed batch gives the same table again.
+    """
+    checkpoint, table = _paths(state_dir)
+    versions = stream.where(~F.col(quote(key_col)).eqNullSafe(F.lit(skip_key))).select(
+        F.col(quote(key_col)).alias("key"), parse_12h_timestamp(F.col(quote(updated_col))).cast("string").alias("updated"),
+        group.alias("member_of"), F.coalesce(flag, F.lit(False)).alias("flagged")).where("updated IS NOT NULL")
+
+    def change(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        before = state.get if state.exists else None
+        newest = before
+        for batch in batches:
+            row = batch.loc[batch["updated"].idxmax()]
+            if newest is None or row["updated"] > newest[0]:
+                newest = (row["updated"], None if pd.isna(row["member_of"]) else row["member_of"], bool(row["flagged"]))
+        if newest != before:
+            state.update(newest)
+            moves = [(newest[1], 1, int(newest[2]))] + ([(before[1], -1, -int(before[2]))] if before else [])
+            yield pd.DataFrame(moves, columns=["member_of", "n", "n_flagged"])
+
+    changes = versions.groupBy("key").applyInPandasWithState(
+        change, "member_of string, n bigint, n_flagged bigint", "updated string, member_of string, flagged boolean", "update", "NoTimeout")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        log = read_log(batch.sparkSession, table)
+        if log is not None:
+            earlier = log.where(F.col("batch_id") < batch_id)
+            last = earlier.agg(F.max("batch_id")).first()[0]
+            batch = batch.unionByName(earlier.where(F.col("batch_id") == last).drop("batch_id"))
+        write_batch(batch.groupBy("member_of").agg(F.sum("n").alias("n"), F.sum("n_flagged").alias("n_flagged")), table, batch_id)
+
+    run_available(changes, checkpoint, handle, "update", once_per_trigger)
+
+
+def read_running_shares(spark, state_dir: str) -> DataFrame:
+    """The groups that have keys now: ``(member_of, n, n_flagged, share)``."""
+    log = read_log(spark, _paths(state_dir)[1])
+    if log is None:
+        raise FileNotFoundError(f"no batches written under {state_dir}")
+    last = log.agg(F.max("batch_id")).first()[0]
+    return log.where((F.col("batch_id") == last) & (F.col("n") > 0)).select("member_of", "n", "n_flagged", (F.col("n_flagged") / F.col("n")).alias("share"))
+
+
 def ingest_csv_stream(stream: DataFrame, state_dir: str, *, once_per_trigger: bool = False) -> None:
     """Ingest CSV files arriving whole as lines, under the standard rules.
 

@@ -1,5 +1,6 @@
 """Typed records, value patterns and suggestions against direct models of their rules."""
 
+import math
 import re
 import unicodedata
 from collections import Counter, defaultdict
@@ -9,9 +10,14 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from freqtab.functions.text import ascii_trim
 from freqtab.names import CRIME_COLUMNS
+from freqtab.operators.levels import best_cut, level_runs
 from freqtab.operators.patterns import dependent_columns, frequent_combinations, near_values
-from freqtab.plans import insight
+from freqtab.plans import insight, yearly
+from freqtab.plans.streams import ARREST_RATES_SQL
+from freqtab.streaming.jobs import read_running_shares, running_shares
+from tests.oracle import assert_same_rows
 
 WS = "".join(chr(i) for i in range(0x21))
 
@@ -150,3 +156,51 @@ def test_corrections_point_to_the_more_frequent_value(spark, scratch):
     spark.createDataFrame(rows, ", ".join(f"{c} string" for c, _ in CRIME_COLUMNS)).write.parquet(f"{scratch}/crime_records.parquet")
     assert {tuple(r) for r in insight.suggest_category_corrections(spark, scratch).collect()} == {
         ("primary_type", "THEIFT", "THEFT", 1, 2, 5), ("primary_type", "THEFTS", "THEFT", 1, 2, 5)}
+
+
+def test_cheapest_cut_matches_a_search_of_all_cuts():
+    # Made up for the test: a jump, a month without events, and a steady series.
+    for counts in ([3, 4, 2, 30, 28, 31, 2], [0, 0, 9, 9, 0, 0, 0], [5] * 7, [0] * 5, [1]):
+        days = [31, 28, 31, 30, 31, 30, 31][:len(counts)]
+
+        def cost(begins):
+            total = 0
+            for a, b in zip(begins, [*begins[1:], len(counts)]):
+                s, d = sum(counts[a:b]), sum(days[a:b])
+                total += 3 * math.log(len(counts)) - (2 * s * math.log(s / d) if s else 0)
+            return round(total, 6), len(begins), begins
+
+        cuts = [[0, *more] for size in range(len(counts)) for more in combinations(range(1, len(counts)), size)]
+        assert best_cut(counts, days) == min(map(cost, cuts))[2]
+
+
+def test_level_runs_cover_all_months(spark, data_root, scratch):
+    base = f"{data_root}/sf0.01"
+    rows = yearly.level_shifts_by_type(spark, base, scratch).orderBy("primary_type", "run").collect()
+    yearly_n = Counter()
+    for r in yearly.year_over_year_by_type(spark, base).collect():
+        yearly_n[r.primary_type] += r.n
+    found = defaultdict(list)
+    for r in rows:
+        found[r.primary_type].append(r)
+    assert {t: sum(r.n for r in runs) for t, runs in found.items()} == yearly_n
+    for runs in found.values():
+        assert runs[0].first_month == min(r.first_month for r in rows) and runs[-1].last_month == max(r.last_month for r in rows)
+        assert runs[0].change is None and [r.run for r in runs] == list(range(1, len(runs) + 1))
+        for before, after in zip(runs, runs[1:]):
+            assert (after.first_month - before.last_month).days in range(28, 32)
+            assert after.change is None if before.n == 0 else after.change == pytest.approx(after.per_day / before.per_day - 1)
+    assert yearly.read_refused_files(spark, scratch).columns == ["file_name", "refusal"]
+    assert level_runs(spark.createDataFrame([], "kind string, month date, n long"), "kind").count() == 0
+
+
+def test_rates_follow_corrections_in_any_order_and_batching(spark, odd, scratch):
+    rows = spark.read.parquet(f"{odd}/crime_records.parquet")
+    schema = rows.schema
+    for k, part in enumerate(rows.randomSplit([1.0, 1.0, 1.0], seed=4)):
+        part.coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        stream = spark.readStream.schema(schema).parquet(f"{scratch}/in")
+        # Each run starts from the state that the one before has left.
+        running_shares(stream, "id", "updated_on", F.upper(ascii_trim("primary_type")), F.lower("arrest") == "true", "ID", f"{scratch}/state")
+    got = read_running_shares(spark, f"{scratch}/state")
+    assert_same_rows(got, odd, ARREST_RATES_SQL)
