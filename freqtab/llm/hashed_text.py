@@ -35,6 +35,18 @@ def batches(texts: list[bytes | None], limit: int = BATCH_BYTES) -> Iterator[lis
         yield batch
 
 
+def word_sections(text: bytes, words: int, overlap: int) -> Iterator[bytes]:
+    """A long text as sections of so many words, joined by single spaces, each beginning with the last ``overlap`` words
+    of the one before."""
+    all_words = text.split()
+    begin = 0
+    while True:
+        yield b" ".join(all_words[begin:begin + words])
+        begin += words - overlap
+        if begin + overlap >= len(all_words):
+            break
+
+
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers 0 to n - 1 of an odd factor and of its inverse, modulo 2**64."""
     if _POWERS["length"] < n:

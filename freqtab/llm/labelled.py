@@ -12,16 +12,18 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label_col: str, text_col:
     """At most ``max_texts`` texts with their labels (0 or 1), the same ones on every run.
 
     The sample is drawn by a hash of the id from the rows of ``labels`` whose
-    label is known; the ids alone are sent to the scan of ``docs``. Texts of
-    more than ``max_bytes`` are not trained on, so that the sample fits the
-    driver whatever the texts are. Null texts count as empty.
+    label is known; the ids alone are sent to the scan of ``docs``. Of a text of
+    more than ``max_bytes``, one piece of that size is taken, chosen by the
+    same hash, so that the sample fits the driver whatever the texts are. Null
+    texts count as empty.
     """
     drawn = (labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
              .select(F.col(id_col).alias("__id"), F.col(label_col).cast("int").alias("__label"))
              .orderBy(F.xxhash64("__id"), "__id", "__label").limit(max_texts))
     text = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
-    rows = (docs.select(F.col(id_col).alias("__id"), text.alias("__text"))
-            .where(F.octet_length("__text") <= max_bytes)
+    pieces = F.greatest(F.ceil(F.octet_length(text) / max_bytes), F.lit(1))
+    piece = F.substring(text, (F.pmod(F.xxhash64(id_col), pieces) * max_bytes + 1).cast("int"), F.lit(max_bytes))
+    rows = (docs.select(F.col(id_col).alias("__id"), piece.alias("__text"))
             .join(F.broadcast(drawn), "__id")
             .orderBy("__id", "__label", "__text").limit(max_texts)
             .toArrow())

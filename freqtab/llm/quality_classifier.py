@@ -20,13 +20,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freqtab.llm.hashed_text import HashedBatch, batches, hash_batch, span_sums
+from freqtab.llm.hashed_text import BATCH_BYTES, HashedBatch, batches, hash_batch, span_sums, word_sections
 from freqtab.llm.labelled import labelled_texts
 
 BITS = 17
 _SIZE = 1 << BITS
 _PAIRS, _GRAMS3, _GRAMS4 = _SIZE, 2 * _SIZE, 3 * _SIZE
 _EQUAL_PAIR = _PAIRS
+SECTION_WORDS = 40_000
 
 
 @dataclass
@@ -38,17 +39,33 @@ class QualityModel:
 
     def score(self, texts: list[bytes | None]) -> np.ndarray:
         """Probability of label 1 for each text; a text without words has the bias alone."""
-        out = [self._score_batch(hash_batch(batch)) for batch in batches(texts)]
-        return np.concatenate(out) if out else np.zeros(0)
+        sums = [self._long_sums(batch[0]) if len(batch[0]) > BATCH_BYTES else self._sums(hash_batch(batch)) for batch in batches(texts)]
+        if not sums:
+            return np.zeros(0)
+        total, count = (np.concatenate(column) for column in zip(*sums))
+        logit = total / np.maximum(count, 1) + self.bias
+        return 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
 
-    def _score_batch(self, batch: HashedBatch) -> np.ndarray:
+    def _long_sums(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """The sums of one long text, taken from sections of it."""
+        total, count = np.zeros(1), np.zeros(1)
+        for k, section in enumerate(word_sections(text, SECTION_WORDS, 1)):
+            # Each section begins with the last word of the one before, for the pair that spans both.
+            again = section[:section.find(b" ")] if k and b" " in section else section if k else b""
+            for part, sign in ((section, 1), (again, -1)):
+                if part:
+                    sums = self._sums(hash_batch([part]))
+                    total, count = total + sign * sums[0], count + sign * sums[1]
+        return total, count
+
+    def _sums(self, batch: HashedBatch) -> tuple[np.ndarray, np.ndarray]:
+        """Sum of each text's feature weights, and their number."""
         total = np.zeros(len(batch.text_start))
         count = np.zeros(len(batch.text_start))
         for ids, valid, start, end in _features(batch):
             total += span_sums(np.where(valid, self.weights[ids], 0), start, end)
             count += span_sums(valid, start, end)
-        logit = total / np.maximum(count, 1) + self.bias
-        return 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
+        return total, count
 
 
 def _features(batch: HashedBatch):

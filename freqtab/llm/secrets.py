@@ -19,6 +19,7 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -52,13 +53,19 @@ def find_secrets(text: bytes | None) -> list[tuple[str, int, int, int]]:
         spans += [("assign", m.start(), m.end(), m[1]) for m in _ASSIGN.finditer(text) if len(m[1]) >= 8]
     spans += [("access", m.start(), m.end(), m[0]) for m in _ACCESS.finditer(text)]
     spans += [("hex", m.start(), m.end(), m[0]) for m in _HEX.finditer(text)]
-    taken = [(start, end) for _, start, end, _ in spans]
-    spans += [("owned", m.start(), m.end(), m[0]) for m in _CANDIDATE.finditer(text)
-              if looks_live(m[0]) and not any(m.start() < end and start < m.end() for start, end in taken)]
-    if not text.isascii():
+    taken = sorted((start, end) for _, start, end, _ in spans)
+    at = reach = 0
+    for m in _CANDIDATE.finditer(text):
+        # The base finds that begin before the candidate ends; one of them overlaps it if any reaches into it.
+        while at < len(taken) and taken[at][0] < m.end():
+            reach = max(reach, taken[at][1])
+            at += 1
+        if reach <= m.start() and looks_live(m[0]):
+            spans.append(("owned", m.start(), m.end(), m[0]))
+    if spans and not text.isascii():
         # Bytes that continue a character don't count.
-        spans = [(kind, len(text[:start].decode("utf-8", "replace")), len(text[:end].decode("utf-8", "replace")), secret)
-                 for kind, start, end, secret in spans]
+        before = np.concatenate(([0], np.cumsum(np.frombuffer(text, np.uint8) & 0xC0 != 0x80, dtype=np.int32)))
+        spans = [(kind, int(before[start]), int(before[end]), secret) for kind, start, end, secret in spans]
     return sorted(((kind, start, end, xxhash.xxh64_intdigest(secret) - (1 << 63)) for kind, start, end, secret in spans),
                   key=lambda s: (s[1], KINDS.index(s[0])))
 
@@ -104,7 +111,8 @@ def secret_spans(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id"
         F.xxhash64(F.col(text_col).cast("binary")).alias("text_hash"),
         _span_column(F.col(text_col)).alias("spans"))).withColumn("row", F.monotonically_increasing_id())
     each = found.where(F.size("spans") > 0).select("row", "repo", "owner", "text_hash", F.explode("spans").alias("span"))
-    spread = _spread(each)
+    # Stored before the join, so that adaptive execution can split a secret that very many documents hold.
+    spread = materialize(_spread(each))
     kept = (each.join(spread, F.col("span.hash") == F.col("hash"))
             .where((F.col("span.kind") != "owned") | ((F.col("n_owners") <= max_owners) & (F.col("n_repos") <= max_repos))))
     order = F.array_position(F.array(*[F.lit(k) for k in KINDS]), F.col("span.kind"))

@@ -18,7 +18,7 @@ returns only as many links as hold its groups together.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations, repeat
+from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,7 @@ from freqtab.llm.components import connected_components
 from freqtab.workspace import materialize
 
 BLOCK_ROWS = 4096
+SHINGLES_AT_ONCE = 1 << 16
 _ALL = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -39,11 +40,14 @@ def text_fingerprint(text: bytes | None, width: int = 3) -> int:
     if not words:
         return 0
     shingles = map(b" ".join, zip(*(words[k:] for k in range(width)))) if len(words) >= width else [b" ".join(words)]
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(42)), np.uint64)
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    blocks = np.arange(0, len(bits), 255)
-    ones = np.add.reduceat(bits, blocks, axis=0, dtype=np.uint8).sum(axis=0, dtype=np.int64)
-    return int(np.packbits(ones * 2 > len(bits), bitorder="little").view(np.uint64)[0])
+    hashed = map(xxhash.xxh64_intdigest, shingles, repeat(42))
+    ones, n = np.zeros(64, np.int64), 0
+    while len(hashes := np.fromiter(islice(hashed, SHINGLES_AT_ONCE), np.uint64)):
+        bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+        # Sums of up to 255 bits fit a byte.
+        ones += np.add.reduceat(bits, np.arange(0, len(bits), 255), axis=0, dtype=np.uint8).sum(axis=0, dtype=np.int64)
+        n += len(hashes)
+    return int(np.packbits(ones * 2 > n, bitorder="little").view(np.uint64)[0])
 
 
 def fingerprint_column(text: Column, width: int = 3) -> Column:

@@ -4,12 +4,14 @@ Each word enters as the sum of its own learned vector and the mean vector of
 its character 4-grams, so that unseen spellings of a learned stem are
 recognised. Windows of ``WINDOW`` words, each overlapping half of the next,
 are read in both directions; attention weighs the words of a window, and one
-output gives the window's log-odds. A text's log-odds are the smooth maximum
-over all of its windows, so a few words can decide about a text of any length.
+output gives the window's log-odds. A text's log-odds are the mean over all of
+its windows, each weighed by its own odds: close to the highest and never above
+it. So a few words can decide about a text of any length, and length alone
+decides nothing.
 
 The network is trained in numpy on a bounded sample of labelled texts. Only
-the text's label is known, and the smooth maximum passes the blame on to the
-windows that caused it.
+the text's label is known, and that mean passes the blame on to the windows that
+caused it.
 """
 
 from __future__ import annotations
@@ -19,12 +21,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freqtab.llm.hashed_text import batches, hash_batch
+from freqtab.llm.hashed_text import batches, hash_batch, word_sections
 from freqtab.llm.labelled import labelled_texts
 
 WINDOW = 32
 WORD_BITS, GRAM_BITS = 14, 15
 INPUT, HIDDEN = 8, 8
+SCORED_BYTES, SECTION_WORDS = 1 << 17, WINDOW // 2 * 1000
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -60,6 +63,14 @@ class Windows:
         self.index = np.where(self.real, index, self.n_words)
 
 
+def pool_odds(odds: np.ndarray, first: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's mean log-odds, windows weighed by their odds, and its derivative by each window's log-odds."""
+    part = np.exp(odds - np.maximum.reduceat(odds, first)[text])
+    weight = part / np.add.reduceat(part, first)[text]
+    pooled = np.add.reduceat(weight * odds, first)
+    return pooled, weight * (1 + odds - pooled[text])
+
+
 class ToxicityModel:
     def __init__(self, seed: int = 1):
         rng = np.random.default_rng(seed)
@@ -72,6 +83,12 @@ class ToxicityModel:
 
     def forward(self, w: Windows) -> tuple[np.ndarray, dict]:
         """Log-odds of each text, and what the backward pass needs."""
+        odds, kept = self.window_odds(w, training=True)
+        pooled, blame = pool_odds(odds, w.first, w.text)
+        return pooled, kept | {"blame": blame}
+
+    def window_odds(self, w: Windows, training: bool = False) -> tuple[np.ndarray, dict]:
+        """Log-odds of each window; the states of all steps are only kept in training."""
         p = self.p
         chars = np.zeros((w.n_words, INPUT), np.float32)
         if len(w.grams):
@@ -88,7 +105,8 @@ class ToxicityModel:
             gates = _sigmoid(a[..., :2 * HIDDEN] + u[..., :2 * HIDDEN])
             reset, update = gates[..., :HIDDEN], gates[..., HIDDEN:]
             new = np.tanh(a[..., 2 * HIDDEN:] + reset * u[..., 2 * HIDDEN:])
-            steps.append((h, reset, update, new, u[..., 2 * HIDDEN:]))
+            if training:
+                steps.append((h, reset, update, new, u[..., 2 * HIDDEN:]))
             h = h + update * (new - h)
             states[t, :, :HIDDEN], states[WINDOW - 1 - t, :, HIDDEN:] = h[0], h[1]
         look = np.where(w.real.T, states @ p["look"], -30.0)
@@ -96,11 +114,7 @@ class ToxicityModel:
         weight /= weight.sum(axis=0)
         pooled = np.einsum("tn,tnh->nh", weight, states)
         odds = np.where(w.real[:, 0], pooled @ p["out"], 0) + p["bias"][0]
-        top = np.maximum.reduceat(odds, w.first)
-        part = np.exp(odds - top[w.text])
-        total = np.add.reduceat(part, w.first)
-        return top + np.log(total), {"x": x, "steps": steps, "states": states, "weight": weight, "pooled": pooled,
-                                     "blame": part / total[w.text]}
+        return odds, {"x": x, "steps": steps, "states": states, "weight": weight, "pooled": pooled}
 
     def gradients(self, w: Windows, kept: dict, error: np.ndarray) -> dict[str, np.ndarray]:
         """Derivative of the loss by each parameter; ``error`` is that by each text's log-odds."""
@@ -141,7 +155,15 @@ class ToxicityModel:
 
     def score(self, texts: list[bytes | None]) -> np.ndarray:
         """Probability that each text is toxic; an empty text has that of saying nothing."""
-        out = [self.forward(Windows(batch))[0] for batch in batches(texts)]
+        out = []
+        for batch in batches(texts, SCORED_BYTES):
+            if len(batch[0]) > SCORED_BYTES:
+                # Sections overlap by half a window, so that their windows are those of the whole text.
+                odds = [self.window_odds(Windows([part]))[0] for part in word_sections(batch[0], SECTION_WORDS, WINDOW // 2)]
+                out.append(pool_odds(np.concatenate(odds), np.zeros(1, np.int64), np.zeros(sum(map(len, odds)), np.int64))[0])
+            else:
+                windows = Windows(batch)
+                out.append(pool_odds(self.window_odds(windows)[0], windows.first, windows.text)[0])
         return _sigmoid(np.concatenate(out).astype(np.float64)) if out else np.zeros(0)
 
 

@@ -84,11 +84,17 @@ class MarkovModel:
 class UrlJudge:
     """Tells rejected from accepted URLs by the ratio of two Markov models."""
 
-    def __init__(self, accepted: list[str], rejected: list[str], false_rejections: float = 0.02):
-        """A fifth of the hosts is kept from the models; ``false_rejections`` of their accepted texts lie beyond the
-        threshold. Without accepted texts on both sides and rejected ones to learn from nothing is rejected."""
-        parts = [[t for t in texts if (crc32(t.partition("/")[0].encode()) % 5 == 0) == unseen]
-                 for unseen in (False, True) for texts in (accepted, rejected)]
+    def __init__(self, accepted: list[tuple[str, str]], rejected: list[tuple[str, str]], false_rejections: float = 0.02):
+        """Learns from pairs of a host and the text to be read.
+
+        A fifth of the hosts is kept from the models, or of the texts where hosts are too few for that;
+        ``false_rejections`` of their accepted texts lie beyond the threshold. Without accepted texts on both sides and
+        rejected ones to learn from nothing is rejected."""
+        for by in (0, 1):
+            parts = [[pair[1] for pair in pairs if (crc32(pair[by].encode()) % 5 == 0) == unseen]
+                     for unseen in (False, True) for pairs in (accepted, rejected)]
+            if all(parts[:3]):
+                break
         self.accepted, self.rejected = MarkovModel(parts[0]), MarkovModel(parts[1])
         self.threshold = math.inf
         if all(parts[:3]):
@@ -105,13 +111,13 @@ class UrlJudge:
         return math.log(self.rejected.chance(context, char) / self.accepted.chance(context, char))
 
 
-def fit_url_judge(urls: DataFrame, text_col: str, verdict_col: str, max_urls: int = 20000) -> UrlJudge:
-    """Learn from URLs that rules allow or block, at most ``max_urls`` of each, the same ones on every run."""
+def fit_url_judge(urls: DataFrame, text_col: str, host_col: str, verdict_col: str, max_urls: int = 20000) -> UrlJudge:
+    """Learn from URLs that rules allow or block, at most ``max_urls`` distinct ones of each, the same on every run."""
     kinds = []
     for verdict in ("allow", "block"):
-        drawn = (urls.where(F.col(verdict_col) == verdict).select(F.col(text_col).alias("text"))
-                 .orderBy(F.xxhash64("text"), "text").limit(max_urls))
-        kinds.append(drawn.toArrow()["text"].to_pylist())
+        drawn = (urls.where(F.col(verdict_col) == verdict).select(F.col(host_col).alias("host"), F.col(text_col).alias("text")).distinct()
+                 .orderBy(F.xxhash64("text", "host"), "text", "host").limit(max_urls).toArrow())
+        kinds.append(list(zip(drawn["host"].to_pylist(), drawn["text"].to_pylist())))
     return UrlJudge(*kinds)
 
 
@@ -139,7 +145,7 @@ def judge_urls(urls: DataFrame, rules: dict[str, str], url_col: str = "url", id_
     for rule, verdict in rules.items():
         ruled = F.when(F.col("rule") == rule, verdict).otherwise(ruled)
     split = split.withColumn("ruled", ruled)
-    judge = fit_url_judge(split, "text", "ruled")
+    judge = fit_url_judge(split, "text", "host", "ruled")
     scored = split.withColumn("ratio", url_ratio(split, judge, F.col("text")))
     modelled = F.when(F.col("ratio") > judge.threshold, "block").otherwise("allow")
     return scored.select(id_col, "host", "path", "rule", F.coalesce("ruled", modelled).alias("verdict"), "ratio")

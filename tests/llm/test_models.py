@@ -162,5 +162,49 @@ def test_rules_decide_urls_and_models_the_rest(spark):
     assert [rows[k].rule for k in range(1, 9)] == ["example.net/en/", "net/", None, None, "org/fr/", None, None, "org/fr/"]
     assert (rows[1].host, rows[1].path, rows[1].verdict) == ("a.example.net", "/en/x", "allow")
     assert (rows[3].host, rows[3].path, rows[4].host) == ("", "", "") and rows[2].verdict == "block"
-    judge = url_filter.UrlJudge([f"host{k}/page/{k}" for k in range(60)], [f"cheap{k}/pills/{k}" for k in range(60)])
+    judge = url_filter.UrlJudge([(f"h{k}", f"host{k}/page/{k}") for k in range(60)], [(f"c{k}", f"cheap{k}/pills/{k}") for k in range(60)])
     assert judge.ratio("cheap77/pills/7") > judge.threshold > judge.ratio("host77/page/7")
+
+
+@pytest.mark.parametrize("host", ["www.{}.example.org", "{}.net", "www.same.org"])
+def test_models_block_urls_whatever_the_hosts_are(spark, host):
+    # Addresses made up for the test: bare hosts, hosts that differ in their second label only, and a single one.
+    rows = [(k, f"http://{host.format(f'site{k}')}/{kind}/{word}/{k}") for k in range(400)
+            for kind, word in [("good", "garden-notes") if k % 2 else ("bad", "cheap-pills")]]
+    rows += [(1000 + k, f"http://{host.format(f'other{k}')}/new/{word}/{k}") for k, word in enumerate(["cheap-pills", "garden-notes"] * 20)]
+    pages = spark.createDataFrame(rows, "page_id long, url string")
+    split = pages.select("page_id", url_filter.url_host(F.col("url")).alias("host"), url_filter.url_path(F.col("url")).alias("path"))
+    split = split.withColumns({"text": url_filter.judged_text(F.col("host"), F.col("path")),
+                               "ruled": F.when(F.col("path").startswith("/good"), "allow").when(F.col("path").startswith("/bad"), "block")})
+    judge = url_filter.fit_url_judge(split, "text", "host", "ruled")
+    new = split.where("ruled IS NULL").withColumn("ratio", url_filter.url_ratio(split, judge, F.col("text"))).collect()
+    blocked = {r.page_id for r in new if r.ratio > judge.threshold}
+    assert {r.page_id for r in new if "pills" in r.path} == blocked
+
+
+def test_long_texts_score_as_in_one_piece(monkeypatch):
+    rng = np.random.default_rng(7)
+    words = [bytes(rng.integers(97, 123, n).astype(np.uint8)) for n in rng.integers(1, 9, 300)]
+    text = b" ".join(words[k] for k in rng.integers(0, 300, 3000)) + b" \n same same same"
+    labels = np.arange(40) % 2
+    texts = [b" ".join(words[k] for k in rng.integers(label * 100, label * 100 + 150, 60)) for label in labels]
+    for module, model, limit in ((quality_classifier, quality_classifier.train_quality(texts, labels), "BATCH_BYTES"),
+                                 (toxicity, toxicity.train_toxicity(texts, labels, reads=200), "SCORED_BYTES")):
+        whole = model.score([b"first", text, None])
+        monkeypatch.setattr(module, limit, 100)
+        monkeypatch.setattr(module, "SECTION_WORDS", 160)
+        assert model.score([b"first", text, None]) == pytest.approx(whole, abs=1e-6)
+
+
+def test_length_alone_makes_no_text_toxic(spark, data_root):
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
+    held_out = queries.id_remainder(5) == 0
+    model = toxicity.fit_toxicity_model(docs, labels.where(~held_out))
+    clean = [r.text.encode() for r in docs.join(labels.where(held_out & (F.col("toxic") == 0)), "doc_id").where("text IS NOT NULL").orderBy("doc_id").collect()]
+    alone = model.score(clean)
+    quiet = [text for text, score in zip(clean, alone) if score < 0.05]
+    joined, n = [], 0
+    while n < 100_000:
+        joined.append(quiet[len(joined) % len(quiet)])
+        n += len(joined[-1].split())
+    assert len(quiet) > 0.9 * len(clean) and model.score([b" ".join(joined)])[0] < 0.2
