@@ -9,16 +9,16 @@ The search looks at two neighbouring words at a time, at the end of where a
 string could stand. A shift table says how far the next possible end is: most
 word pairs occur in no string, and the search then skips ahead by nearly the
 string's length. Where a string may end, the strings that end in this pair are
-taken from a bucket, told apart by their first word and compared word by word.
+taken from a bucket and compared word by word.
 Strings of each length have tables of their own, so that short strings don't
 shorten the skips of long ones.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from freqtab.workspace import materialize
 
-SECTION_BYTES = 16 << 20
+SECTION_BYTES = 64 << 20
 
 _KEPT = b"0123456789abcdefghijklmnopqrstuvwxyz"
 _TO_WORDS = bytes(b if b in _KEPT or b > 127 else 32 for b in bytes(range(256)).lower())
@@ -37,58 +37,99 @@ def words_of(text: bytes | None) -> list[bytes]:
 
 
 class WuManber:
-    """Shift table and suffix buckets for search strings of one length, in words."""
+    """Shift table and suffix buckets for search strings of one length, in words.
 
-    def __init__(self, strings: dict[tuple[bytes, ...], set[str]], length: int):
-        self.length = length
-        self.block = min(2, length)
+    A string is the place in ``words`` at which it begins. Both tables are addressed by a hash of two word numbers;
+    strings that share an address only make the search look at them, never miss one.
+    """
+
+    def __init__(self, words: np.ndarray, begins: np.ndarray, length: int):
+        self.length, self.block = length, min(2, length)
         self.skip = length - self.block + 1
-        self.shift: dict = {}
-        self.buckets: dict = defaultdict(lambda: defaultdict(list))
-        for string, items in strings.items():
-            for end in range(self.block - 1, length):
-                pair = string[end + 1 - self.block:end + 1]
-                self.shift[pair] = min(self.shift.get(pair, self.skip), length - 1 - end)
-            self.buckets[pair][string[0]].append((list(string), items))
-        self.buckets = {pair: dict(bucket) for pair, bucket in self.buckets.items()}
-
-    def find(self, words: list[bytes]) -> Iterable[tuple[int, set[str]]]:
-        """First word of each occurrence, and the items that hold the string."""
-        length, block, skip, shift = self.length, self.block, self.skip, self.shift.get
+        self.bits = max(10, int(2 * len(begins)).bit_length())
+        shift = np.full(1 << self.bits, self.skip, np.uint8)
+        for end in range(self.block - 1, length):
+            np.minimum.at(shift, self._address(words[begins + end - self.block + 1], words[begins + end]), length - 1 - end)
+        last = self._address(words[begins + length - self.block], words[begins + length - 1])
+        order = np.argsort(last, kind="stable")
+        self.shift = shift.tobytes()
+        self.strings = begins[order].astype(np.int32)
+        self.bucket = np.searchsorted(last[order], np.arange((1 << self.bits) + 1)).astype(np.int32)
+
+    def _address(self, first, second):
+        """Where two neighbouring words (numbers or arrays of them) stand in the tables; the same word twice for blocks of one."""
+        return (first * 40503 + second * 69069) % (1 << self.bits)
+
+    def find(self, words: list[bytes], number: dict[bytes, int], held: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """First word of each occurrence, and the places in ``held`` of all equal strings."""
+        length, skip, shift, get = self.length, self.skip, self.shift, number.get
+        back, mask = self.block - 1, (1 << self.bits) - 1
         at, stop = length - 1, len(words)
         while at < stop:
-            pair = (words[at - 1], words[at]) if block == 2 else (words[at],)
-            step = shift(pair, skip)
+            second = get(words[at], -1)
+            if second < 0:
+                # No string holds this word, so none can reach over it.
+                at += length
+                continue
+            first = get(words[at - back], -1)
+            if first < 0:
+                at += skip
+                continue
+            address = (first * 40503 + second * 69069) & mask
+            step = shift[address]
             if step:
                 at += step
                 continue
-            begin = at + 1 - length
-            for string, items in self.buckets[pair].get(words[begin], ()):
-                if words[begin:at + 1] == string:
-                    yield begin, items
+            candidates = self.strings[self.bucket[address]:self.bucket[address + 1]]
+            seen = [get(word, -1) for word in words[at + 1 - length:at + 1]]
+            # Compared word by word, each time with the strings that are left.
+            for k, word in enumerate(seen):
+                candidates = candidates[held[candidates + k] == word]
+                if not len(candidates):
+                    break
+            else:
+                yield at + 1 - length, candidates
             at += 1
 
 
 class PassageFinder:
-    """Finds the passages of a set of items in texts."""
+    """Finds the passages of a set of items in texts.
+
+    The items are held as one array of word numbers, which takes about as much memory as their text.
+    """
 
     def __init__(self, items: Iterable[tuple[str, bytes]], window: int = 10):
-        by_length: dict = defaultdict(lambda: defaultdict(set))
+        self.number: dict[bytes, int] = {}
+        self.items: list[str] = []
+        parts, sizes = [], []
         for item, text in items:
             words = words_of(text)
-            length = min(window, len(words))
-            for k in range(len(words) - length + 1 if words else 0):
-                by_length[length][tuple(words[k:k + length])].add(item)
-        self.searches = [WuManber(dict(strings), length) for length, strings in by_length.items()]
+            if words:
+                self.items.append(item)
+                sizes.append(len(words))
+                parts.append(np.fromiter((self.number.setdefault(word, len(self.number)) for word in words), np.int32, len(words)))
+        self.words = np.concatenate([np.zeros(0, np.int32), *parts])
+        sizes = np.array(sizes, np.int64)
+        self.first = np.cumsum(sizes) - sizes
+        lengths = np.minimum(sizes, window)
+        self.searches = []
+        for length in np.unique(lengths).tolist():
+            some = lengths == length
+            count = sizes[some] - length + 1
+            begins = np.repeat(self.first[some] - (np.cumsum(count) - count), count) + np.arange(count.sum())
+            self.searches.append(WuManber(self.words.astype(np.int64), begins, length))
 
     def find(self, text: bytes | None, spans: list[tuple[int, int]] = (), found: Iterable[str] = ()) -> dict:
         """Word spans that lie in an occurrence (merged, in order) and the items found, with those already known."""
         words, found = words_of(text), set(found)
-        hits = list(spans)
+        hits, strings = list(spans), []
         for search in self.searches:
-            for begin, items in search.find(words):
+            for begin, places in search.find(words, self.number, self.words):
                 hits.append((begin, begin + search.length))
-                found |= items
+                strings.append(places)
+        if strings:
+            owners = np.searchsorted(self.first, np.unique(np.concatenate(strings)), "right") - 1
+            found |= {self.items[k] for k in np.unique(owners).tolist()}
         merged: list[list[int]] = []
         for begin, end in sorted(hits):
             if merged and begin <= merged[-1][1]:

@@ -97,7 +97,14 @@ def mix_sources(docs: DataFrame, size_col: str, weights: DataFrame, source_col:
                          (F.col("size") * F.size("positions")).alias("taken"), "positions")
 
 
-def in_training_order(mixed: DataFrame) -> DataFrame:
-    """The documents of ``mix_sources``, each as often as it is taken, range-sorted by training position."""
-    return (mixed.select("doc", F.explode("positions").alias("position"))
-            .orderBy("position").select("doc.*"))
+def in_training_order(mixed: DataFrame, docs: DataFrame | None = None, key: str | None = None) -> DataFrame:
+    """The documents of ``mix_sources``, each as often as it is taken, range-sorted by training position.
+
+    Equal positions go by a hash of the row. Where only keys and sizes were mixed, ``docs`` has the whole rows, each
+    found by its ``key``, so that long texts are moved for the sort alone; equal positions then go by key.
+    """
+    taken = mixed.select("doc", F.explode("positions").alias("__position"))
+    if docs is None:
+        return taken.orderBy("__position", F.xxhash64("doc")).select("doc.*")
+    keys = taken.select(F.col("doc")[key].alias(key), "__position")
+    return docs.join(keys, key).orderBy("__position", key).select(*docs.columns)
