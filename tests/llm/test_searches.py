@@ -1,11 +1,14 @@
 """Exact operators against brute force and round trips."""
 
 import os
+import random
 import re
+import time
 from zlib import crc32
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from freqtab.llm import components, decontamination, mixing, queries, secrets, simhash, token_records
@@ -159,6 +162,61 @@ def test_pipeline_keeps_clean_documents(spark, sf01):
     assert index.select("doc_id").distinct().count() > 500
 
 
+def test_one_document_of_each_group_stays(spark, scratch):
+    import corpus_pipeline
+
+    # Made up for the test: copies with null and repeated ids, and texts without words.
+    copy = "one two three four five six"
+    rows = [(1, copy), (1, copy), (None, copy), (None, copy), (5, copy), (6, "something else that stands alone here"), (7, None), (None, "")]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(3).write.parquet(f"{scratch}/docs")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, spark.read.parquet(f"{scratch}/docs"), scratch).collect()
+    assert sorted((r.text or "")[:9] for r in kept) == ["", "one two t", "something"]
+
+
+def test_pipeline_of_no_documents(spark, sf001, scratch):
+    import corpus_pipeline
+
+    for name in ("documents", "labels", "benchmark"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").limit(0).write.parquet(f"{scratch}/{name}.parquet")
+    assert corpus_pipeline.run(spark, scratch).count() == 0
+
+
+@pytest.mark.parametrize("width", [1, 3])
+def test_fingerprints_match_their_definition(monkeypatch, width):
+    monkeypatch.setattr(simhash, "SHINGLES_AT_ONCE", 7)
+    # Made up for the test: few words, one shingle, ties between set and unset bits, repeats.
+    for text in ("", "One", "a b", "A b c", "a b c d", "é É x\ty\n" * 9, "same same same same same"):
+        words = re.findall(r"[^\x20\x09-\x0D]+", "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text))
+        shingles = [" ".join(words[k:k + width]) for k in range(max(len(words) - width + 1, bool(words)))]
+        hashes = [xxhash.xxh64_intdigest(x.encode(), 42) for x in shingles]
+        want = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+        assert simhash.text_fingerprint(text.encode(), width) == want
+
+
+def test_base_secrets_match_plain_patterns():
+    # Keys made up for the test: all kinds, overlapping, too short, repeated, after characters of several bytes.
+    draw = random.Random(2)
+    parts = ["password", "API_KEY", "apikey", "ToKen", '"', "'", " ", "  ", ":", "=", "abcd1234", "a.b-c_d/e+f=", "AKIA", "ABCDEFGHIJKL", "AKIAABCDEFGHIJKL9",
+             "0123456789abcdef" * 2, "deadbeef", "é", "\n", "Zx9Kq2Lm7Rt4Vb8Nc3Hd"]
+    patterns = {"assign": r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", "access": "AKIA[A-Z0-9]+", "hex": "[0-9a-f]+"}
+    for _ in range(2000):
+        text = "".join(draw.choices(parts, k=draw.randint(0, 12)))
+        want = [(kind, m.start(), m.end()) for kind, pattern in patterns.items() for m in re.finditer(pattern, text)
+                if (len(m[2]) >= 8 if kind == "assign" else len(m[0]) >= (16 if kind == "access" else 32))]
+        found = [s[:3] for s in secrets.find_secrets(text.encode())]
+        assert [s for s in found if s[0] != "owned"] == sorted(want, key=lambda s: (s[1], secrets.KINDS.index(s[0])))
+        for _, start, end in [s for s in found if s[0] == "owned"]:
+            assert all(end <= a or b <= start for _, a, b in want)
+
+
+def test_text_full_of_keys_takes_time_in_proportion():
+    # Made up for the test: many base finds and candidates in one text.
+    text = b"token=abcd1234 Zx9Kq2Lm7Rt4Vb8Nc3Hd " * 30_000
+    begun = time.process_time()
+    assert len(secrets.find_secrets(text)) == 60_000
+    assert time.process_time() - begun < 20
+
+
 def test_records_keep_the_order_of_training(spark, sf01, scratch):
     import corpus_pipeline
 
