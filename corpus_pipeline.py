@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from freqtab.llm import decontamination, mixing, quality_classifier, simhash, token_records
 from freqtab.llm.queries import END_OF_DOCUMENT, TOKENIZER_NAME
 from freqtab.sources.tables import load_table
-from freqtab.workspace import scratch_path
+from freqtab.workspace import materialize, scratch_path
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,11 +24,19 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return docs.where(quality_classifier.quality_score(docs, model) >= 0.5)
 
 
+def numbered_rows(docs: DataFrame) -> DataFrame:
+    """Rows of a stored table with a number of their own, since ids may repeat or be null; the same on every reading."""
+    return docs.withColumn("__row", F.monotonically_increasing_id())
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = simhash.near_duplicate_groups(docs, width=3, radius=2)
-    copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti")
+    """Keep the first stored document of each group of near duplicates."""
+    rows = numbered_rows(docs)
+    groups = simhash.near_duplicate_groups(rows, id_col="__row", width=3, radius=2)
+    # Stored first, so that the join with the texts is planned from the real number of copies.
+    path = scratch_path(spark, "copies")
+    groups.where(F.col("__row") != F.col("component_id")).select("__row").write.parquet(path)
+    return rows.join(spark.read.parquet(path), "__row", "left_anti").drop("__row")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,9 +47,10 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each source's share of words, documents in training order and repeated where the mix repeats them."""
-    sized = docs.select(F.struct("*").alias("row"), "source", mixing.word_count(F.col("text")).alias("n_words"))
-    mixed = mixing.mix_sources(sized, "n_words", mixing.cyclic_weights(docs))
-    return mixing.in_training_order(mixed).select("row.*")
+    rows = numbered_rows(docs)
+    sized = materialize(rows.select("__row", "source", mixing.word_count(F.col("text")).alias("n_words")))
+    mixed = mixing.mix_sources(sized, "n_words", mixing.cyclic_weights(sized))
+    return mixing.in_training_order(mixed, rows, "__row").drop("__row")
 
 
 def write_records(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
