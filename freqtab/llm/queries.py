@@ -117,9 +117,9 @@ def score_with_class_model(spark: SparkSession, sf_dir: str) -> DataFrame:
 def encode_document_pieces(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Piece ids of every document and the text they decode to, as digests, and how many bytes the pieces cover."""
     model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL_NAME)
-    pieces = load_table(spark, sf_dir, "documents").select("doc_id", sentence_pieces.encode_pieces(F.col("text"), model).alias("pieces"))
-    decoded = pieces.select("doc_id", "pieces", sentence_pieces.decode_pieces(F.col("pieces.ids"), model).alias("decoded"))
-    listed = F.concat_ws(",", F.col("pieces.ids").cast("array<string>"))
-    return decoded.select(
-        "doc_id", F.size("pieces.ids").cast("long").alias("n_tokens"), F.sha2(listed.cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"), F.element_at("pieces.offsets", -1).alias("n_bytes"))
+    pieces = sentence_pieces.encode_pieces(load_table(spark, sf_dir, "documents"), model, ["doc_id"])
+    digests = pieces.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
+        F.element_at("offsets", -1).alias("n_bytes"), "ids")
+    decoded = sentence_pieces.decode_pieces(digests, model, ["doc_id", "n_tokens", "ids_sha256", "n_bytes"])
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"), "n_bytes")

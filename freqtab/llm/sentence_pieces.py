@@ -17,14 +17,16 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from freqtab.llm.character_map import SPACE_MARK, CharacterMap
 from freqtab.llm.hashed_text import batches
 
 REMEMBERED = 400_000
 SECTION_BYTES = 1 << 20
+DECODED_ROWS = 256
 #: Fields of a model file: pieces, trainer and normaliser settings; kinds of piece.
 _PIECES, _TRAINER, _NORMALIZER = 1, 2, 3
 _NORMAL, _USER_DEFINED, _UNUSED, _BYTE = 1, 4, 5, 6
@@ -132,48 +134,56 @@ class PieceEncoder:
                 data = np.frombuffer(text + b"\0", np.uint8)
                 while (inside := data[offsets] & 0xC0 == 0x80).any():
                     offsets -= inside
-            yield ids, np.maximum(offsets - 1, 0) if source is None else source[offsets]
-
-
-_SPANNED = pa.struct([("ids", pa.list_(pa.int32())), ("offsets", pa.list_(pa.int32()))])
+            yield ids, (np.maximum(offsets - 1, 0) if source is None else source[offsets]).astype(np.int32)
 
 
 def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
     ends = np.cumsum([0, *map(len, arrays)], dtype=np.int32)
-    return pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *arrays]).astype(np.int32))
+    return pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *arrays]).astype(np.int32, copy=False))
 
 
-def encode_pieces(text: Column, model_file: str) -> Column:
-    """``(ids, offsets)`` of every whole text: its piece ids, and the bytes that each piece covers.
+def _read_model(model_file: str) -> bytes:
+    with open(model_file, "rb") as file:
+        return file.read()
+
+
+def encode_pieces(docs: DataFrame, model_file: str, keep: list[str], text_col: str = "text") -> DataFrame:
+    """The columns ``keep`` of every row with ``(ids, offsets)``: the piece ids of its whole text, and the bytes they cover.
 
     Piece k stands for the bytes ``offsets[k]`` to ``offsets[k + 1]`` (exclusive) of the UTF-8 text. Null and empty
-    texts have no ids and the one offset 0. The ids are those that the sentencepiece library gives, without ids for
-    the beginning and the end. The model file is read on the driver.
+    texts have no ids and the one offset 0; repeated rows stay repeated. The ids are those that the sentencepiece
+    library gives, without ids for the beginning and the end. The model file is read on the driver.
     """
-    with open(model_file, "rb") as file:
-        model = file.read()
+    model = _read_model(model_file)
+    rows = docs.select(*keep, F.col(text_col).cast("binary").alias("__text"))
+    lists = [StructField(name, ArrayType(IntegerType())) for name in ("ids", "offsets")]
 
-    @F.arrow_udf("struct<ids:array<int>,offsets:array<int>>")
-    def encoded(rows: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def encoded(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PieceEncoder(model)
-        for texts in rows:
-            pieces = [x for batch in batches(texts.to_pylist(), SECTION_BYTES) for x in encoder.encode(batch)]
-            yield pa.StructArray.from_arrays([_lists([x[k] for x in pieces]) for k in (0, 1)], fields=list(_SPANNED))
+        for batch in source:
+            done = 0
+            # Given back in small batches, as ids take several times the text's memory.
+            for texts in batches(batch["__text"].to_pylist(), SECTION_BYTES):
+                ids, offsets = zip(*encoder.encode(texts))
+                part = batch.slice(done, len(texts))
+                done += len(texts)
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], _lists(ids), _lists(offsets)], [*keep, "ids", "offsets"])
 
-    return encoded(text.cast("binary"))
+    return rows.mapInArrow(encoded, StructType([*rows.schema.fields[:-1], *lists]))
 
 
-def decode_pieces(ids: Column, model_file: str) -> Column:
-    """The text that a list of piece ids stands for; null and empty lists give an empty text."""
-    with open(model_file, "rb") as file:
-        model = file.read()
+def decode_pieces(pieces: DataFrame, model_file: str, keep: list[str], ids_col: str = "ids") -> DataFrame:
+    """The columns ``keep`` of every row with ``decoded``, the text that its piece ids stand for; null and no ids give an empty text."""
+    model = _read_model(model_file)
+    rows = pieces.select(*keep, F.col(ids_col).alias("__ids"))
 
-    @F.arrow_udf("string")
-    def decoded(rows: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def decoded(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from sentencepiece import SentencePieceProcessor
 
         decoder = SentencePieceProcessor(model_proto=model)
-        for lists in rows:
-            yield pa.array([decoder.decode(x.values.to_numpy().tolist()) if x.is_valid and len(x) else "" for x in lists], pa.string())
+        for batch in source:
+            for part in (batch.slice(k, DECODED_ROWS) for k in range(0, batch.num_rows, DECODED_ROWS)):
+                texts = [decoder.decode(x.values.to_numpy().tolist()) if x.is_valid and len(x) else "" for x in part["__ids"]]
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(texts, pa.string())], [*keep, "decoded"])
 
-    return decoded(ids)
+    return rows.mapInArrow(decoded, StructType([*rows.schema.fields[:-1], StructField("decoded", StringType())]))

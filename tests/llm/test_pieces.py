@@ -52,11 +52,11 @@ def test_round_trip_of_odd_rows(spark):
     file = os.path.join(os.environ["TOKENIZER_DIR"], queries.PIECE_MODEL_NAME)
     texts = [None, "", " ", " two  spaces ", "café \U0001f9ff", "x" * 5000, "same", "same"]
     docs = spark.createDataFrame([(k, t, 1) for k, t in enumerate(texts)], "doc_id long, text string, ids int")
-    pieces = docs.select("doc_id", "text", sentence_pieces.encode_pieces(F.col("text"), file).alias("pieces"))
-    for r in pieces.select("*", sentence_pieces.decode_pieces(F.col("pieces.ids"), file).alias("back")).collect():
-        assert r.back == (r.text or "")
-        assert r.pieces.offsets[0] == 0 and r.pieces.offsets[-1] == len((r.text or "").encode())
-    assert pieces.limit(0).count() == 0
+    pieces = sentence_pieces.encode_pieces(docs, file, ["doc_id", "text"])
+    for r in sentence_pieces.decode_pieces(pieces, file, ["text", "offsets"]).collect():
+        assert r.decoded == (r.text or "")
+        assert r.offsets[0] == 0 and r.offsets[-1] == len((r.text or "").encode())
+    assert sentence_pieces.encode_pieces(docs.limit(0), file, ["doc_id"]).count() == 0
 
 
 def test_unsupported_models_are_refused(model):
