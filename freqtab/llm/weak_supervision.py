@@ -103,7 +103,7 @@ def fit_votes(votes: DataFrame, rules: list[str], steps: int = 8, least_accuracy
         logit = F.lit(prior)
         for (rule, vote), cast, on_good in zip(cells, sums[2:], sums[2 + len(cells):]):
             right = (on_good + 1) / (cast + 2)
-            right = min(right, 1 - least_accuracy) if vote == BAD else max(right, least_accuracy, share)
+            right = min(right, 1 - least_accuracy, share) if vote == BAD else max(right, least_accuracy, share)
             logit = logit + F.when(F.col(rule) == vote, math.log(right / (1 - right)) - prior).otherwise(0.0)
         good = 1 / (1 + F.exp(-logit))
     return good
