@@ -176,7 +176,7 @@ def export_report_text(spark: SparkSession, base_dir: str, out_dir: str | None =
         groups = report_lines(table, names, first_line_no=2).select("line_no", "line")
         lines = spark.createDataFrame([(1, title)], "line_no bigint, line string").unionByName(groups)
         lines = materialize(lines.select(F.lit(title[:-1]).alias("report"), "line_no", "line"))
-        write_report_text(lines, f"{out_dir}/{storage_name(names)}")
+        write_report_text(lines, f"{out_dir}/{storage_name(names)}", one_file=True)
         results.append(lines)
     out = results[0]
     for r in results[1:]:

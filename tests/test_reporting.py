@@ -49,3 +49,12 @@ def test_report_text_files_in_order(spark, sf01, scratch):
     want = [r.line for r in lines.orderBy("line_no").collect()]
     assert text == want
     assert want[-1].endswith(" records saved to db!")
+
+
+def test_each_exported_report_is_one_file(spark, sf001, scratch):
+    rows = reporting.export_report_text(spark, sf001, scratch).collect()
+    for report in {r.report for r in rows}:
+        parts = glob.glob(f"{scratch}/{storage_name(report.split(' x '))}/part-*")
+        assert len(parts) == 1
+        with open(parts[0], encoding="utf-8", newline="\n") as file:
+            assert file.read().split("\n")[:-1] == [r.line for r in sorted(rows, key=lambda r: r.line_no) if r.report == report]
