@@ -1,7 +1,9 @@
+import glob
 import os
 
 import pytest
 
+from freqtab.names import storage_name
 from freqtab.plans import reporting as rp
 from freqtab.sinks.storage import ParquetSink
 from tests.oracle import assert_same_rows
@@ -52,7 +54,7 @@ def test_report_text_files_in_order(spark, sf01, scratch):
 
 
 def test_each_exported_report_is_one_file(spark, sf001, scratch):
-    rows = reporting.export_report_text(spark, sf001, scratch).collect()
+    rows = rp.export_report_text(spark, sf001, scratch).collect()
     for report in {r.report for r in rows}:
         parts = glob.glob(f"{scratch}/{storage_name(report.split(' x '))}/part-*")
         assert len(parts) == 1
