@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from freqtab.operators.cleaning import latest_versions
 from freqtab.operators.curation import typed_records, unreadable_cells
+from freqtab.operators.hot_spots import densest_squares
 from freqtab.operators.patterns import dependent_columns, frequent_combinations, near_values
 from freqtab.plans.crime import crime_records, with_header_names
 from freqtab.workspace import materialize, scratch_path
@@ -66,3 +67,10 @@ def suggest_category_corrections(spark: SparkSession, base_dir: str) -> DataFram
     best = (near_values(counts).where("n_near > n").groupBy("column_name", "value", "n")
             .agg(F.min(F.struct((-F.col("n_near")).alias("less"), "edits", "near")).alias("best")))
     return best.select("column_name", "value", F.col("best.near").alias("suggestion"), "best.edits", "n", (-F.col("best.less")).alias("n_suggestion"))
+
+
+def hot_spots_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every Primary Type, the square of the city where it is most concentrated compared with all incidents."""
+    squares = densest_squares(curated(current_incidents(spark, base_dir)), "primary_type", "x_coordinate", "y_coordinate")
+    return squares.withColumnRenamed("side", "side_feet").select(
+        "primary_type", "x_min", "y_min", "side_feet", "n_type", "n_all", "expected", "score")
