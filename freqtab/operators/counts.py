@@ -91,7 +91,8 @@ def _expanded(rows: DataFrame, entries: Column, width: int, n: Column, count_col
     return rows.select(n.alias("_n"), F.inline(entries)).groupBy(*keys).agg(F.sum("_n").alias(count_col))
 
 
-def count_many(df: DataFrame, breakdowns: Sequence[Sequence[str]], count_col: str = "n") -> DataFrame:
+def count_many(df: DataFrame, breakdowns: Sequence[Sequence[str]], count_col: str = "n",
+               weight_col: str | None = None) -> DataFrame:
     """Frequency tables of many breakdowns from a single scan.
 
     Each breakdown is canonicalised (names in code-point order) and repeats
@@ -102,6 +103,9 @@ def count_many(df: DataFrame, breakdowns: Sequence[Sequence[str]], count_col: st
     is ``(columns, key, n)``: ``key`` holds the values as text in the order of
     ``columns``; a NULL value stays a NULL element, and an absent column never
     looks like a NULL one, because the breakdown is part of the group.
+
+    With ``weight_col``, a row stands for that many: the breakdowns of a
+    frequency table that was stored earlier come from its own counts.
     """
     canon = canonical_breakdowns(breakdowns)
     if not canon:
@@ -118,7 +122,8 @@ def count_many(df: DataFrame, breakdowns: Sequence[Sequence[str]], count_col: st
         return F.struct(F.lit(number).alias("_b"), *[v.cast("string").alias(f"_k{j}") for j, v in enumerate(padded)])
 
     entries = F.array(*[entry(i, [F.col(quote(c)) for c in s]) for i, s in enumerate(widest)])
-    counted = _expanded(df, entries, width, F.lit(1).cast("long"), count_col)
+    weight = F.lit(1).cast("long") if weight_col is None else F.col(quote(weight_col))
+    counted = _expanded(df, entries, width, weight, count_col)
     if sorted(canon) == widest:
         canon = widest
     else:
