@@ -10,19 +10,17 @@ earlier groups.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
 
 from freqtab.functions.labels import storage_label
 from freqtab.functions.text import parse_12h_timestamp
 from freqtab.names import quote, storage_name
 from freqtab.operators.cleaning import latest_versions
 from freqtab.sources import csv_lines as cl
-from freqtab.streaming.changelog import compact, read_log, read_table, run_available, write_batch
+from freqtab.streaming.changelog import BATCH_COL, compact, read_log, read_table, run_available, write_batch
 
 
 def _paths(state_dir: str) -> tuple[str, str]:
@@ -111,41 +109,42 @@ def running_shares(stream: DataFrame, key_col: str, updated_col: str, group: Col
                    *, once_per_trigger: bool = False) -> None:
     """Count keys and flagged keys per group, each key by its newest version, as versions arrive in any order.
 
-    The state store holds the newest version of each key. A newer one takes
+    Each batch stores its own newest version per key next to those of earlier
+    batches. Only keys of the batch are looked up there: a newer version takes
     back what the old one had counted and adds its own, so that corrections
-    replace earlier counts; older versions and copies change nothing. After
-    each batch the whole table of groups is written anew: the one of the batch
-    before plus the changes, so a replayed batch gives the same table again.
+    replace earlier counts; older versions and copies change nothing. The whole
+    table of groups is then written anew: the one of the batch before plus the
+    changes. A replayed batch reads only batches before it and rewrites its own
+    folders, so it gives the same table again.
     """
     checkpoint, table = _paths(state_dir)
+    seen = f"{state_dir.rstrip('/')}/versions"
     versions = stream.where(~F.col(quote(key_col)).eqNullSafe(F.lit(skip_key))).select(
-        F.col(quote(key_col)).alias("key"), parse_12h_timestamp(F.col(quote(updated_col))).cast("string").alias("updated"),
-        group.alias("member_of"), F.coalesce(flag, F.lit(False)).alias("flagged")).where("updated IS NOT NULL")
-
-    def change(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        before = state.get if state.exists else None
-        newest = before
-        for batch in batches:
-            row = batch.loc[batch["updated"].idxmax()]
-            if newest is None or row["updated"] > newest[0]:
-                newest = (row["updated"], None if pd.isna(row["member_of"]) else row["member_of"], bool(row["flagged"]))
-        if newest != before:
-            state.update(newest)
-            moves = [(newest[1], 1, int(newest[2]))] + ([(before[1], -1, -int(before[2]))] if before else [])
-            yield pd.DataFrame(moves, columns=["member_of", "n", "n_flagged"])
-
-    changes = versions.groupBy("key").applyInPandasWithState(
-        change, "member_of string, n bigint, n_flagged bigint", "updated string, member_of string, flagged boolean", "update", "NoTimeout")
+        F.col(quote(key_col)).alias("key"), parse_12h_timestamp(F.col(quote(updated_col))).alias("updated"),
+        group.alias("member_of"), F.coalesce(flag, F.lit(False)).alias("flagged")).where("key IS NOT NULL AND updated IS NOT NULL")
+    # The whole version is compared, so that the same one wins in every batch.
+    version = F.struct("updated", "member_of", "flagged")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        log = read_log(batch.sparkSession, table)
-        if log is not None:
-            earlier = log.where(F.col("batch_id") < batch_id)
-            last = earlier.agg(F.max("batch_id")).first()[0]
-            batch = batch.unionByName(earlier.where(F.col("batch_id") == last).drop("batch_id"))
-        write_batch(batch.groupBy("member_of").agg(F.sum("n").alias("n"), F.sum("n_flagged").alias("n_flagged")), table, batch_id)
-
-    run_available(changes, checkpoint, handle, "update", once_per_trigger)
+        spark = batch.sparkSession
+        write_batch(batch.groupBy("key").agg(F.max(version).alias("newest")).select("key", "newest.*"), seen, batch_id)
+        log = read_log(spark, seen)
+        arrived = log.where(F.col(BATCH_COL) == batch_id).select("key", version.alias("now"))
+        rates = read_log(spark, table)
+        last = None if rates is None else rates.where(F.col(BATCH_COL) < batch_id).agg(F.max(BATCH_COL)).first()[0]
+        if last is None:
+            changes = arrived.select("now.member_of", F.lit(1).alias("n"), F.col("now.flagged").cast("int").alias("n_flagged"))
+        else:
+            before = (log.where(F.col(BATCH_COL) < batch_id).join(arrived.select("key"), "key", "left_semi")
+                      .groupBy("key").agg(F.max(version).alias("before")))
+            moved = arrived.join(before, "key", "left").where("before IS NULL OR now > before")
+            moves = F.array(F.struct(F.col("now").alias("version"), F.lit(1).alias("n")), F.struct(F.col("before").alias("version"), F.lit(-1).alias("n")))
+            changes = (moved.select(F.inline(moves)).where("version IS NOT NULL")
+                       .select("version.member_of", "n", (F.col("version.flagged").cast("int") * F.col("n")).alias("n_flagged"))
+                       .unionByName(rates.where(F.col(BATCH_COL) == last).drop(BATCH_COL)))
+        write_batch(changes.groupBy("member_of").agg(F.sum("n").alias("n"), F.sum("n_flagged").alias("n_flagged")), table, batch_id)
+
+    run_available(versions, checkpoint, handle, "append", once_per_trigger)
 
 
 def read_running_shares(spark, state_dir: str) -> DataFrame:
