@@ -121,13 +121,15 @@ def running_shares(stream: DataFrame, key_col: str, updated_col: str, group: Col
     seen = f"{state_dir.rstrip('/')}/versions"
     versions = stream.where(~F.col(quote(key_col)).eqNullSafe(F.lit(skip_key))).select(
         F.col(quote(key_col)).alias("key"), parse_12h_timestamp(F.col(quote(updated_col))).alias("updated"),
-        group.alias("member_of"), F.coalesce(flag, F.lit(False)).alias("flagged")).where("key IS NOT NULL AND updated IS NOT NULL")
+        group.alias("member_of"), F.coalesce(flag, F.lit(False)).alias("flagged")).where("key IS NOT NULL")
     # The whole version is compared, so that the same one wins in every batch.
     version = F.struct("updated", "member_of", "flagged")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        write_batch(batch.groupBy("key").agg(F.max(version).alias("newest")).select("key", "newest.*"), seen, batch_id)
+        # Versions without a time sort before all others. Left out here and not before, each time is read from its text once.
+        newest = batch.groupBy("key").agg(F.max(version).alias("newest")).select("key", "newest.*").where("updated IS NOT NULL")
+        write_batch(newest, seen, batch_id)
         log = read_log(spark, seen)
         arrived = log.where(F.col(BATCH_COL) == batch_id).select("key", version.alias("now"))
         rates = read_log(spark, table)

@@ -204,3 +204,12 @@ def test_rates_follow_corrections_in_any_order_and_batching(spark, odd, scratch)
         running_shares(stream, "id", "updated_on", F.upper(ascii_trim("primary_type")), F.lower("arrest") == "true", "ID", f"{scratch}/state")
     got = read_running_shares(spark, f"{scratch}/state")
     assert_same_rows(got, odd, ARREST_RATES_SQL)
+
+
+def test_versions_without_a_time_never_count(spark, scratch):
+    rows = [("1", "05/01/2015 08:00:00 AM", "THEFT", "true"), ("1", "not a time", "ARSON", "false"), ("2", "", "ARSON", "true"), (None, "05/01/2015 08:00:00 AM", "THEFT", "true")]
+    schema = "id string, updated_on string, kind string, arrest string"
+    for _ in range(2):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        running_shares(spark.readStream.schema(schema).parquet(f"{scratch}/in"), "id", "updated_on", F.col("kind"), F.col("arrest") == "true", "ID", f"{scratch}/state")
+    assert [tuple(r) for r in read_running_shares(spark, f"{scratch}/state").collect()] == [("THEFT", 1, 1, 1.0)]
