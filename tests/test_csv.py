@@ -231,3 +231,11 @@ def test_folder_ingest_reports_files_and_refused_lines(spark, scratch):
     assert files == {"a.csv": (22, 3, "ID, Case "), "b.csv": (2, 1, "ID, Other"), "c.csv": (22, 0, "ID, Case ")}
     described = cl.describe_files(cl.parsed_lines(read_csv_lines(spark, f"{scratch}/in"))).collect()
     assert sorted(described) == sorted(spark.read.parquet(f"{scratch}/out/files").collect())
+
+
+def test_file_names_are_read_once_per_file(spark, scratch):
+    spark.createDataFrame([("ID,Kind",), ("1,a",)], "line string").coalesce(1).write.text(f"{scratch}/file_name=a b.csv")
+    lines = read_csv_lines(spark, scratch)
+    assert sorted((r.file_name, r.line) for r in lines.collect()) == [("a b.csv", "1,a"), ("a b.csv", "ID,Kind")]
+    plan = lines._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp" not in plan and "url_decode" not in plan.lower()
