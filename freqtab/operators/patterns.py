@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freqtab.names import canonical, check_columns, quote
-from freqtab.workspace import materialize
+from freqtab.operators.stored_counts import MARGIN, sketched_sizes
+from freqtab.workspace import materialize, scratch_path
+
+SETS_PER_PASS = 100
+# Of the groups whose exceptions are counted, one in so many is looked at first.
+FIRST_SLICES = 8
 
 
 def frequent_combinations(df: DataFrame, columns: Sequence[str], percent: float = 1.0) -> DataFrame:
@@ -46,25 +51,50 @@ def frequent_combinations(df: DataFrame, columns: Sequence[str], percent: float
     return found.select(listed.alias("columns"), "key", "n", (F.col("n") / F.lit(total)).alias("share"))
 
 
-def _keys(folded: DataFrame, sets: Sequence[Sequence[int]]) -> DataFrame:
-    """Every row once per set of places, with its values there."""
-    return folded.select("cells", "n", F.explode(F.lit([list(s) for s in sets])).alias("places")).withColumn(
-        "key", F.transform("places", lambda k: F.get("cells", k)))
+def _spread(folded: DataFrame, tasks: Sequence[tuple[tuple[int, ...], int]]) -> DataFrame:
+    """Every row once per task, a set of places and one more place: ``(task, combined, value, n)``.
+
+    ``task`` is the number of the task, see :func:`_code`. ``combined`` stands for the values of the set: each value is a
+    64-bit hash of its own column, so XOR keeps them apart.
+    """
+    places = range(len(folded.columns) - 1)
+    combined = " ^ ".join(f"coalesce(v{k}, {k}L) * (shiftright(task, {k + 6}) & 1L)" for k in places)
+    value = " ".join(f"WHEN {k} THEN v{k}" for k in places)
+    codes = ", ".join(f"{_code(t)}L" for t in tasks)
+    return folded.selectExpr("*", f"explode(array({codes})) AS task").selectExpr("task", f"{combined} AS combined", f"CASE task & 63L {value} END AS value", "n")
+
 
+def _code(task: tuple[tuple[int, ...], int]) -> int:
+    places, other = task
+    return sum(1 << k + 6 for k in places) + other
 
-def _small_sets(folded: DataFrame, sets: Sequence[tuple[int, ...]], most_groups: float) -> list[tuple[int, ...]]:
-    """The sets of places whose values fall into at most so many groups."""
-    groups = _keys(folded, sets).select("places", "key").distinct().groupBy("places").agg(F.count("*").alias("n"))
-    return sorted(tuple(r.places) for r in groups.where(F.col("n") <= most_groups).collect())
 
+def _group_counts(folded: DataFrame, sets: Sequence[tuple[int, ...]]) -> list[int]:
+    """Number of distinct value combinations of each set of places."""
+    counts = {}
+    for some in _parts(sets):
+        groups = _spread(folded, [(s, 0) for s in some]).select("task", "combined").distinct()
+        counts |= {r.task: r.n for r in groups.groupBy("task").agg(F.count("*").alias("n")).collect()}
+    return [counts[_code((s, 0))] for s in sets]
 
-def _exceptions(folded: DataFrame, tasks: Sequence[tuple[int, ...]]) -> list:
-    """For each set of places, the last of which is the dependent one: its known values, and those that differ from
-    the most frequent one of their group."""
-    split = _keys(folded, tasks).where(F.element_at("key", -1).isNotNull())
-    values = split.groupBy("places", "key").agg(F.sum("n").alias("n"))
-    groups = values.groupBy("places", F.slice("key", 1, F.size("key") - 1).alias("group")).agg(F.sum("n").alias("known"), F.max("n").alias("most"))
-    return groups.groupBy("places").agg(F.sum("known").alias("known"), F.sum(F.col("known") - F.col("most")).alias("exceptions")).collect()
+
+def _exceptions(folded: DataFrame, tasks: Sequence[tuple[tuple[int, ...], int]], slices: int = 1) -> list[int]:
+    """For each set of places and dependent place, how many rows lack the most frequent known value of their group.
+
+    With more than one slice only every so many groups are counted, all their rows included. The rest can only add
+    exceptions.
+    """
+    found = {}
+    for some in _parts(tasks):
+        split = _spread(folded, some).where(f"value IS NOT NULL AND pmod(combined, {slices}) = 0")
+        values = split.groupBy("task", "combined", "value").agg(F.sum("n").alias("n"))
+        groups = values.groupBy("task", "combined").agg((F.sum("n") - F.max("n")).alias("exceptions"))
+        found |= {r.task: r.exceptions for r in groups.groupBy("task").agg(F.sum("exceptions").alias("exceptions")).collect()}
+    return [found.get(_code(t), 0) for t in tasks]
+
+
+def _parts(items: Sequence) -> list[Sequence]:
+    return [items[i:i + SETS_PER_PASS] for i in range(0, len(items), SETS_PER_PASS)]
 
 
 def dependent_columns(df: DataFrame, columns: Sequence[str], group_share: float = 0.1, exception_share: float = 0.01) -> DataFrame:
@@ -78,34 +108,57 @@ def dependent_columns(df: DataFrame, columns: Sequence[str], group_share: float
 
     The lattice of column sets is gone through by width. A set with too many
     groups is given up with all wider ones, and so is a dependent column once
-    a narrower set determines it. Each width is one pass over the distinct
-    combinations of values to count groups and one to find exceptions; one row
-    per set and column reaches the driver.
+    a narrower set determines it. Sketches of the number of groups, which move
+    no rows, settle most sets: every further value within a group is at least
+    one exception. What they leave open is counted, first in some of the
+    groups, then in all where those have too few exceptions to decide. Values
+    are compared by 64-bit hashes. One row per set and column reaches the
+    driver.
     """
     check_columns(df.columns, columns)
     names = canonical(columns)
-    cells = F.array(*[F.col(quote(c)).cast("string") for c in names]).alias("cells")
-    # Every row takes part in many counts, so the rows are spread however few they are.
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    folded = materialize(df.groupBy(cells).agg(F.count(F.lit(1)).alias("n")).repartition(partitions))
-    total = folded.agg(F.sum("n")).first()[0] or 0
+    spark = df.sparkSession
+    values = [F.when(F.col(quote(c)).isNotNull(), F.xxhash64(F.lit(k), F.col(quote(c)).cast("string"))).alias(f"v{k}") for k, c in enumerate(names)]
     every = range(len(names))
+    # Every row takes part in many counts, so the rows are spread however few they are.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    stored = scratch_path(spark, "value-combinations")
+    df.select(*values).groupBy(*[f"v{k}" for k in every]).agg(F.count(F.lit(1)).alias("n")).repartition(partitions).write.parquet(stored)
+    folded = spark.read.parquet(stored)
+    total, *known = (x or 0 for x in folded.agg(F.sum("n"), *[F.sum(F.when(F.col(f"v{k}").isNotNull(), F.col("n"))) for k in every]).first())
+    sizes: dict[tuple[int, ...], tuple[float, float]] = {}
+
+    def sketch(sets: Iterable[tuple[int, ...]]) -> None:
+        for some in _parts(sorted(set(sets) - sizes.keys())):
+            found = sketched_sizes(folded, [tuple(f"v{k}" for k in s) for s in some])
+            sizes.update({s: (n * (1 - MARGIN) - 1, n * (1 + MARGIN) + 1) for s, n in zip(some, found)})
+
+    def surely_differs(s: tuple[int, ...], k: int) -> bool:
+        most_groups = sizes[s][1]
+        unknown = min(most_groups, total - known[k])
+        return sizes[tuple(sorted((*s, k)))][0] - unknown - most_groups > exception_share * known[k]
+
     found, determined = [], {k: [] for k in every}
     small: set[tuple[int, ...]] = {()} if total else set()
     for width in range(1, len(names)):
         wider = [s for s in combinations(every, width) if all(part in small for part in combinations(s, width - 1))]
         # What a narrower set determines is settled; a set with nothing left to determine is given up as well.
-        open_ = {s: [k for k in every if k not in s and not any(set(d) <= set(s) for d in determined[k])] for s in wider}
+        open_ = {s: [k for k in every if k not in s and known[k] and not any(set(d) <= set(s) for d in determined[k])] for s in wider}
         wider = [s for s in wider if open_[s]]
-        small = set(_small_sets(folded, wider, total * group_share)) if wider else set()
+        sketch(wider)
+        unsure = [s for s in wider if sizes[s][0] <= total * group_share < sizes[s][1]]
+        sizes.update({s: (n, n) for s, n in zip(unsure, _group_counts(folded, unsure))})
+        small = {s for s in wider if sizes[s][1] <= total * group_share}
         if not small:
             break
-        for r in _exceptions(folded, [(*s, k) for s in sorted(small) for k in open_[s]]):
-            *places, dependent = r.places
-            if r.exceptions <= exception_share * r.known:
-                determined[dependent].append(tuple(places))
-                found.append(([names[k] for k in places], names[dependent], r.known, r.exceptions))
-    return df.sparkSession.createDataFrame(found, "determinant array<string>, dependent string, n_incidents bigint, n_exceptions bigint")
+        sketch(tuple(sorted((*s, k))) for s in small for k in open_[s])
+        tasks = [(s, k) for s in sorted(small) for k in open_[s] if not surely_differs(s, k)]
+        tasks = [(s, k) for (s, k), n in zip(tasks, _exceptions(folded, tasks, FIRST_SLICES)) if n <= exception_share * known[k]]
+        for (s, k), n in zip(tasks, _exceptions(folded, tasks)):
+            if n <= exception_share * known[k]:
+                determined[k].append(s)
+                found.append(([names[i] for i in s], names[k], known[k], n))
+    return spark.createDataFrame(found, "determinant array<string>, dependent string, n_incidents bigint, n_exceptions bigint")
 
 
 def _third(text: Column, length: Column, k: int) -> tuple[Column, Column]:

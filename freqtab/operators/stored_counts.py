@@ -16,7 +16,7 @@ from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freqtab.names import check_columns, quote
@@ -41,11 +41,9 @@ def sketched_sizes(df: DataFrame, sets: list[tuple[str, ...]]) -> list[int]:
     # The hashes are seeded by column, so equal values in two columns of a set don't cancel out.
     hashes = df.select(*[F.xxhash64(F.lit(i), quote(c)).alias(f"h{i}") for i, c in enumerate(names)])
 
-    def combined(columns: tuple[str, ...]) -> Column:
-        return reduce(Column.bitwiseXOR, [F.col(f"h{names.index(c)}") for c in columns])
-
-    return list(hashes.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(combined(s), LOG_REGISTERS)).alias(f"s{i}")
-                             for i, s in enumerate(sets)]).first())
+    # Written as text, since building many long expressions one call at a time takes longer than a small scan.
+    combined = [" ^ ".join(f"h{names.index(c)}" for c in columns) for columns in sets]
+    return list(hashes.selectExpr(*[f"hll_sketch_estimate(hll_sketch_agg({x}, {LOG_REGISTERS})) AS s{i}" for i, x in enumerate(combined)]).first())
 
 
 def exact_sizes(df: DataFrame, sets: list[tuple[str, ...]]) -> list[int]:

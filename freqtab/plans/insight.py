@@ -56,7 +56,10 @@ def frequent_value_combinations(spark: SparkSession, base_dir: str) -> DataFrame
 
 def column_dependencies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which columns of the curated incidents determine others, and how many incidents contradict that."""
-    return dependent_columns(curated(current_incidents(spark, base_dir)), DESCRIBED)
+    # Only these columns are moved to find the newest versions.
+    records = crime_records(spark, base_dir).select("id", "updated_on", *DESCRIBED)
+    incidents = latest_versions(records, "id", "updated_on", skip_key="ID", versions_col=None)
+    return dependent_columns(typed_records(incidents, {c: INCIDENT_KINDS[c] for c in DESCRIBED}), DESCRIBED)
 
 
 def suggest_category_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
