@@ -27,16 +27,19 @@ def _key_columns(df: DataFrame, cols: Sequence[str]) -> list[Column]:
     return [F.col(quote(c)).alias(a) for c, a in zip(names, output_names(names))]
 
 
-def count_by(df: DataFrame, *cols: str, count_col: str = "n") -> DataFrame:
+def count_by(df: DataFrame, *cols: str, count_col: str = "n", weight_col: str | None = None) -> DataFrame:
     """Exact number of rows per occurring value combination of ``cols``.
 
     Names are matched case-sensitively and put in code-point order, so the
     argument order never changes the result. A name given twice yields a
     second key column ``<name>_2``. NULL is a group of its own. The result is
     unordered; pass it to :func:`order_by_count` for report order.
+
+    With ``weight_col``, a row stands for that many, as in a frequency table of more columns.
     """
     keys = _key_columns(df, cols)
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col))
+    n = F.count(F.lit(1)) if weight_col is None else F.sum(quote(weight_col))
+    return df.groupBy(*keys).agg(n.alias(count_col))
 
 
 def _split(counts: DataFrame) -> tuple[list[str], str]:

@@ -9,12 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freqtab.names import canonical, check_columns, quote
-from freqtab.operators.stored_counts import MARGIN, sketched_sizes
 from freqtab.workspace import materialize, scratch_path
 
 SETS_PER_PASS = 100
 # Of the groups whose exceptions are counted, one in so many is looked at first.
 FIRST_SLICES = 8
+# Sketches of 2 ** 14 registers err by 0.8 % (one standard deviation); sizes are taken to lie within six of those.
+LOG_REGISTERS = 14
+MARGIN = 0.05
 
 
 def frequent_combinations(df: DataFrame, columns: Sequence[str], percent: float = 1.0) -> DataFrame:
@@ -97,6 +99,17 @@ def _parts(items: Sequence) -> list[Sequence]:
     return [items[i:i + SETS_PER_PASS] for i in range(0, len(items), SETS_PER_PASS)]
 
 
+def _sketched_sizes(df: DataFrame, sets: list[tuple[str, ...]]) -> list[int]:
+    """Estimated number of distinct value combinations of each set of columns, from one scan."""
+    names = sorted({c for columns in sets for c in columns})
+    # The hashes are seeded by column, so equal values in two columns of a set don't cancel out.
+    hashes = df.select(*[F.xxhash64(F.lit(i), quote(c)).alias(f"h{i}") for i, c in enumerate(names)])
+
+    # Written as text, since building many long expressions one call at a time takes longer than a small scan.
+    combined = [" ^ ".join(f"h{names.index(c)}" for c in columns) for columns in sets]
+    return list(hashes.selectExpr(*[f"hll_sketch_estimate(hll_sketch_agg({x}, {LOG_REGISTERS})) AS s{i}" for i, x in enumerate(combined)]).first())
+
+
 def dependent_columns(df: DataFrame, columns: Sequence[str], group_share: float = 0.1, exception_share: float = 0.01) -> DataFrame:
     """Which columns determine others: ``(determinant, dependent, n_incidents, n_exceptions)``.
 
@@ -130,7 +143,7 @@ def dependent_columns(df: DataFrame, columns: Sequence[str], group_share: float
 
     def sketch(sets: Iterable[tuple[int, ...]]) -> None:
         for some in _parts(sorted(set(sets) - sizes.keys())):
-            found = sketched_sizes(folded, [tuple(f"v{k}" for k in s) for s in some])
+            found = _sketched_sizes(folded, [tuple(f"v{k}" for k in s) for s in some])
             sizes.update({s: (n * (1 - MARGIN) - 1, n * (1 + MARGIN) + 1) for s, n in zip(some, found)})
 
     def surely_differs(s: tuple[int, ...], k: int) -> bool:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freqtab.names import CRIME_HEADER_NAMES
-from freqtab.operators.counts import count_by, count_many
+from freqtab.operators.counts import count_many
 from freqtab.operators.stored_counts import choose_stored_counts
 from freqtab.plans.crime import crime_records, with_header_names
 from freqtab.plans.requests import REQUESTS_TABLE
@@ -41,16 +41,22 @@ def store_breakdowns_for_requests(spark: SparkSession, base_dir: str, out_dir: s
     asked = spark.read.parquet(f"{out_dir}/requests").groupBy("columns").agg(F.count("*").alias("n"))
     # One row per distinct set of requested columns: what people ask for, not how often or of how many records.
     times = {tuple(r.columns): r.n for r in asked.collect()}
-    chosen = choose_stored_counts(records, times)
-    for rank, table in enumerate(chosen, 1):
-        count_by(records, *table.columns).write.mode("overwrite").parquet(f"{out_dir}/table_{rank}")
+    tables = []
+
+    def store(counts: DataFrame) -> DataFrame:
+        path = f"{out_dir}/table_{len(tables) + 1}"
+        counts.write.mode("overwrite").parquet(path)
+        tables.append(spark.read.parquet(path))
+        return tables[-1]
+
+    chosen = choose_stored_counts(records, times, store=store)
 
     sources = defaultdict(list)
     for columns in sorted(times):
         usable = [(table.n_rows, rank) for rank, table in enumerate(chosen, 1) if set(columns) <= set(table.columns)]
         sources[min(usable)[1] if usable else None].append(columns)
     answers = [count_many(records, sets) if rank is None else
-               count_many(spark.read.parquet(f"{out_dir}/table_{rank}"), sets, weight_col="n") for rank, sets in sources.items()]
+               count_many(tables[rank - 1], sets, weight_col="n") for rank, sets in sources.items()]
     nothing = spark.createDataFrame([], "columns array<string>, key array<string>, n bigint")
     reduce(DataFrame.unionByName, answers, nothing).write.mode("overwrite").parquet(f"{out_dir}/answers")
 

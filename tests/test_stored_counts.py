@@ -42,6 +42,41 @@ def test_choice_matches_a_search_of_all_sets(spark, monkeypatch, seed):
     assert [tuple(t) for t in choose_stored_counts(df, requests)] == search_all_sets(plain, names, requests, 5)
 
 
+def test_sets_within_a_stored_table_are_learnt_from_it(spark, monkeypatch):
+    monkeypatch.setattr(stored_counts, "HASHES_PER_SKETCH", 100)
+    random = Random(5)
+    rows = [(str(random.randrange(3)), str(random.randrange(4)), str(random.randrange(5)), str(i)) for i in range(600)]
+    requests = {("a",): 2, ("a", "b"): 3, ("b", "c"): 3, ("c",): 1, ("a", "c"): 1, ("d",): 1}
+    df = spark.createDataFrame(rows, "a string, b string, c string, d string")
+    stored, reads = [], []
+
+    def store(counts):
+        stored.append(counts.localCheckpoint())
+        return stored[-1]
+
+    def watched(learn):
+        def learn_and_note(source, sets, *args):
+            known = [t for t in stored for s in sets if set(s) <= set(t.columns)]
+            reads.extend((source.count(), t.count()) for t in known)
+            return learn(source, sets, *args)
+        return learn_and_note
+
+    for name in ("sketched_sizes", "exact_sizes"):
+        monkeypatch.setattr(stored_counts, name, watched(getattr(stored_counts, name)))
+    chosen = choose_stored_counts(df, requests, store=store)
+    assert [tuple(t) for t in chosen] == search_all_sets(rows, df.columns, requests, 5)
+    assert [t.count() for t in stored] == [t.n_rows for t in chosen]
+    assert reads and all(n_read <= n_stored for n_read, n_stored in reads)
+
+
+def test_sketches_bound_the_sizes(spark, monkeypatch):
+    monkeypatch.setattr(stored_counts, "HASHES_PER_SKETCH", 2000)
+    df = spark.range(20000).selectExpr("cast(id % 7 as string) a", "cast(id % 3000 as string) b", "cast(id as string) c")
+    bounds = stored_counts.sketched_sizes(df, [("a",), ("b",), ("a", "b"), ("c",)], 20000)
+    assert all(low <= size <= high for (low, high), size in zip(bounds, [7, 3000, 20000, 20000]))
+    assert all(low > 15000 and high < 25000 for low, high in bounds[2:])
+
+
 def test_nothing_is_stored_where_nothing_is_saved(spark):
     unique = spark.createDataFrame([("1",), ("2",)], "a string")
     assert choose_stored_counts(unique, {("a",): 3}) == []
