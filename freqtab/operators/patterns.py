Column dependencies: try column sets from both ends, with fewer groups per task

Symptom: column_dependencies copies every row up to 100 times at once to count contradictions, so tasks hold huge hash tables, which spill once memory is short.
Evidence: over 1.25 million records (0.07 GB) it wrote and read 2386 MB of shuffle, used 0.85 GB of disk and took 4973 CPU seconds a GB; most of the counted sets lay within wider ones that fail as well.
Fix: a wide set that fails now settles all sets within it, so narrowest and widest sets are tried in turn, and one pass counts no more groups than the folded table has rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 8284 -> 2401 s, shuffle 31.43 -> 5.39 GB, spill 7.31 -> 0.00 GB, read 1.79 -> 2.01 GB, longest task 77 -> 20 s, peak JVM execution memory of a task 839 -> 302 MB; at 6 GB of input CPU 14131 -> 4551 s, shuffle 61.66 -> 13.77 GB, spill 12.65 -> 0.00 GB, read 4.12 -> 2.55 GB, longest task 122 -> 29 s, peak JVM execution memory of a task 839 -> 503 MB; with hot keys, at 1 GB of input CPU 7809 -> 2751 s, shuffle 27.63 -> 7.27 GB, spill 6.92 -> 0.00 GB, read 2.29 -> 2.50 GB, longest task 74 -> 21 s, peak JVM execution memory of a task 839 -> 302 MB.

@@ -12,8 +12,6 @@ from freqtab.names import canonical, check_columns, quote
 from freqtab.workspace import materialize, scratch_path
 
 SETS_PER_PASS = 100
-# Of the groups whose exceptions are counted, one in so many is looked at first.
-FIRST_SLICES = 8
 # Sketches of 2 ** 14 registers err by 0.8 % (one standard deviation); sizes are taken to lie within six of those.
 LOG_REGISTERS = 14
 MARGIN = 0.05
@@ -73,25 +71,16 @@ def _code(task: tuple[tuple[int, ...], int]) -> int:
 
 def _group_counts(folded: DataFrame, sets: Sequence[tuple[int, ...]]) -> list[int]:
     """Number of distinct value combinations of each set of places."""
-    counts = {}
-    for some in _parts(sets):
-        groups = _spread(folded, [(s, 0) for s in some]).select("task", "combined").distinct()
-        counts |= {r.task: r.n for r in groups.groupBy("task").agg(F.count("*").alias("n")).collect()}
+    groups = _spread(folded, [(s, 0) for s in sets]).select("task", "combined").distinct()
+    counts = {r.task: r.n for r in groups.groupBy("task").agg(F.count("*").alias("n")).collect()}
     return [counts[_code((s, 0))] for s in sets]
 
 
-def _exceptions(folded: DataFrame, tasks: Sequence[tuple[tuple[int, ...], int]], slices: int = 1) -> list[int]:
-    """For each set of places and dependent place, how many rows lack the most frequent known value of their group.
-
-    With more than one slice only every so many groups are counted, all their rows included. The rest can only add
-    exceptions.
-    """
-    found = {}
-    for some in _parts(tasks):
-        split = _spread(folded, some).where(f"value IS NOT NULL AND pmod(combined, {slices}) = 0")
-        values = split.groupBy("task", "combined", "value").agg(F.sum("n").alias("n"))
-        groups = values.groupBy("task", "combined").agg((F.sum("n") - F.max("n")).alias("exceptions"))
-        found |= {r.task: r.exceptions for r in groups.groupBy("task").agg(F.sum("exceptions").alias("exceptions")).collect()}
+def _exceptions(folded: DataFrame, tasks: Sequence[tuple[tuple[int, ...], int]]) -> list[int]:
+    """For each set of places and dependent place, how many rows lack the most frequent known value of their group."""
+    values = _spread(folded, tasks).where("value IS NOT NULL").groupBy("task", "combined", "value").agg(F.sum("n").alias("n"))
+    groups = values.groupBy("task", "combined").agg((F.sum("n") - F.max("n")).alias("exceptions"))
+    found = {r.task: r.exceptions for r in groups.groupBy("task").agg(F.sum("exceptions").alias("exceptions")).collect()}
     return [found.get(_code(t), 0) for t in tasks]
 
 
@@ -99,6 +88,18 @@ def _parts(items: Sequence) -> list[Sequence]:
     return [items[i:i + SETS_PER_PASS] for i in range(0, len(items), SETS_PER_PASS)]
 
 
+def _passes(items: Sequence, groups: Sequence[float], most: int) -> list[list]:
+    """The items in turn, so many at a time that they have at most ``most`` groups together, or one that has more."""
+    passes, held = [], 0.0
+    for item, n in zip(items, groups):
+        if not passes or held + n > most or len(passes[-1]) == SETS_PER_PASS:
+            passes.append([])
+            held = 0.0
+        passes[-1].append(item)
+        held += n
+    return passes
+
+
 def _sketched_sizes(df: DataFrame, sets: list[tuple[str, ...]]) -> list[int]:
     """Estimated number of distinct value combinations of each set of columns, from one scan."""
     names = sorted({c for columns in sets for c in columns})
@@ -110,6 +111,14 @@ def _sketched_sizes(df: DataFrame, sets: list[tuple[str, ...]]) -> list[int]:
     return list(hashes.selectExpr(*[f"hll_sketch_estimate(hll_sketch_agg({x}, {LOG_REGISTERS})) AS s{i}" for i, x in enumerate(combined)]).first())
 
 
+def _edge(tasks: Iterable[tuple[tuple[int, ...], int]], widest: bool) -> list[tuple[tuple[int, ...], int]]:
+    """The tasks whose set lies within no other one of the same dependent place or, unless ``widest``, has no other one within it."""
+    sets: dict[int, list[frozenset[int]]] = {}
+    for s, k in tasks:
+        sets.setdefault(k, []).append(frozenset(s))
+    return [(tuple(sorted(s)), k) for k, of in sets.items() for s in of if not any(s < o if widest else o < s for o in of)]
+
+
 def dependent_columns(df: DataFrame, columns: Sequence[str], group_share: float = 0.1, exception_share: float = 0.01) -> DataFrame:
     """Which columns determine others: ``(determinant, dependent, n_incidents, n_exceptions)``.
 
@@ -119,14 +128,16 @@ def dependent_columns(df: DataFrame, columns: Sequence[str], group_share: float
     their group. Only the smallest such sets are returned. NULL is a value of
     a determinant and unknown in a dependent column.
 
-    The lattice of column sets is gone through by width. A set with too many
-    groups is given up with all wider ones, and so is a dependent column once
-    a narrower set determines it. Sketches of the number of groups, which move
-    no rows, settle most sets: every further value within a group is at least
-    one exception. What they leave open is counted, first in some of the
-    groups, then in all where those have too few exceptions to decide. Values
-    are compared by 64-bit hashes. One row per set and column reaches the
-    driver.
+    A column added to a set splits its groups, which never adds exceptions. So
+    a set that doesn't determine a column settles all sets within it, and one
+    that does settles all sets around it. The open sets are therefore tried
+    from both ends in turn, the narrowest and the widest, and most are never
+    counted. Sketches of the number of groups, which move no rows, find the
+    sets with few enough groups and rule out many more: every further value
+    within a group is at least one exception. The rest is counted a few sets at
+    a time, with no more groups between them than the folded table has rows.
+    Values are compared by 64-bit hashes. One row per set and column reaches
+    the driver.
     """
     check_columns(df.columns, columns)
     names = canonical(columns)
@@ -138,7 +149,7 @@ def dependent_columns(df: DataFrame, columns: Sequence[str], group_share: float
     stored = scratch_path(spark, "value-combinations")
     df.select(*values).groupBy(*[f"v{k}" for k in every]).agg(F.count(F.lit(1)).alias("n")).repartition(partitions).write.parquet(stored)
     folded = spark.read.parquet(stored)
-    total, *known = (x or 0 for x in folded.agg(F.sum("n"), *[F.sum(F.when(F.col(f"v{k}").isNotNull(), F.col("n"))) for k in every]).first())
+    n_folded, total, *known = (x or 0 for x in folded.agg(F.count("*"), F.sum("n"), *[F.sum(F.when(F.col(f"v{k}").isNotNull(), F.col("n"))) for k in every]).first())
     sizes: dict[tuple[int, ...], tuple[float, float]] = {}
 
     def sketch(sets: Iterable[tuple[int, ...]]) -> None:
@@ -151,26 +162,40 @@ def dependent_columns(df: DataFrame, columns: Sequence[str], group_share: float
         unknown = min(most_groups, total - known[k])
         return sizes[tuple(sorted((*s, k)))][0] - unknown - most_groups > exception_share * known[k]
 
-    found, determined = [], {k: [] for k in every}
-    small: set[tuple[int, ...]] = {()} if total else set()
+    # Exceptions of each set and place that it determines.
+    determined: dict[tuple[tuple[int, ...], int], int] = {}
+
+    def narrow_down(tasks: Iterable[tuple[tuple[int, ...], int]], widest: bool) -> list[tuple[tuple[int, ...], int]]:
+        """Settle the tasks at one end, and return those that are still open."""
+        edge = _edge(tasks, widest)
+        sketch(tuple(sorted((*s, k))) for s, k in edge)
+        unsure = [(s, k) for s, k in edge if not surely_differs(s, k)]
+        for some in _passes(unsure, [sizes[tuple(sorted((*s, k)))][1] for s, k in unsure], n_folded):
+            determined.update({(s, k): n for (s, k), n in zip(some, _exceptions(folded, some)) if n <= exception_share * known[k]})
+        failed = [t for t in edge if t not in determined]
+        return [(s, k) for s, k in tasks if undetermined(s, k) and not any(j == k and set(s) <= set(f) for f, j in failed)]
+
+    def undetermined(s: tuple[int, ...], k: int) -> bool:
+        return k not in s and known[k] > 0 and not any(j == k and set(d) <= set(s) for d, j in determined)
+
+    open_, small = [], {()} if total else set()
     for width in range(1, len(names)):
-        wider = [s for s in combinations(every, width) if all(part in small for part in combinations(s, width - 1))]
-        # What a narrower set determines is settled; a set with nothing left to determine is given up as well.
-        open_ = {s: [k for k in every if k not in s and known[k] and not any(set(d) <= set(s) for d in determined[k])] for s in wider}
-        wider = [s for s in wider if open_[s]]
+        # What a single column determines is known by now; a set with nothing left to determine is given up with all wider ones.
+        wider = [s for s in combinations(every, width) if all(part in small for part in combinations(s, width - 1)) and any(undetermined(s, k) for k in every)]
         sketch(wider)
         unsure = [s for s in wider if sizes[s][0] <= total * group_share < sizes[s][1]]
-        sizes.update({s: (n, n) for s, n in zip(unsure, _group_counts(folded, unsure))})
+        for some in _passes(unsure, [sizes[s][1] for s in unsure], n_folded):
+            sizes.update({s: (n, n) for s, n in zip(some, _group_counts(folded, some))})
         small = {s for s in wider if sizes[s][1] <= total * group_share}
         if not small:
             break
-        sketch(tuple(sorted((*s, k))) for s in small for k in open_[s])
-        tasks = [(s, k) for s in sorted(small) for k in open_[s] if not surely_differs(s, k)]
-        tasks = [(s, k) for (s, k), n in zip(tasks, _exceptions(folded, tasks, FIRST_SLICES)) if n <= exception_share * known[k]]
-        for (s, k), n in zip(tasks, _exceptions(folded, tasks)):
-            if n <= exception_share * known[k]:
-                determined[k].append(s)
-                found.append(([names[i] for i in s], names[k], known[k], n))
+        tasks = [(s, k) for s in sorted(small) for k in every if undetermined(s, k)]
+        open_ += narrow_down(tasks, widest=False) if width == 1 else tasks
+    widest = True
+    while open_:
+        open_ = narrow_down(open_, widest)
+        widest = not widest
+    found = [([names[i] for i in s], names[k], known[k], determined[s, k]) for s, k in _edge(determined, widest=False)]
     return spark.createDataFrame(found, "determinant array<string>, dependent string, n_incidents bigint, n_exceptions bigint")
 
 

@@ -1,6 +1,7 @@
 """Typed records, value patterns and suggestions against direct models of their rules."""
 
 import math
+import random
 import re
 import unicodedata
 from collections import Counter, defaultdict
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from freqtab.functions.text import ascii_trim
 from freqtab.names import CRIME_COLUMNS
+from freqtab.operators import patterns
 from freqtab.operators.levels import best_cut, level_runs
 from freqtab.operators.patterns import dependent_columns, frequent_combinations, near_values
 from freqtab.plans import insight, yearly
@@ -124,6 +126,32 @@ def test_dependencies_match_a_search_of_all_sets(spark):
     assert got == want and (("both", "zone"), "code") not in got and (("code", "zone"), "both") in got
 
 
+def test_few_sets_are_counted_and_few_groups_at_once(spark, monkeypatch):
+    # Made up for the test: five free columns, some null, one that two of them fix but for a few rows, one constant; each row comes twice.
+    draw = random.Random(7)
+    rows = []
+    for k in range(1500):
+        row = {c: draw.choice([None, *range(n)]) for c, n in zip("abcde", (2, 3, 2, 4, 3))}
+        rows += [row | {"fixed": f"{row['a']}{row['b']}" if k % 300 else "wrong", "same": "x"}] * 2
+    df = spark.createDataFrame([tuple(r.values()) for r in rows], "a int, b int, c int, d int, e int, fixed string, same string")
+    passes, exceptions = [], patterns._exceptions
+
+    def watched(folded, tasks, *more):
+        passes.append(tasks)
+        return exceptions(folded, tasks, *more)
+
+    monkeypatch.setattr(patterns, "_exceptions", watched)
+    got = {(tuple(r.determinant), r.dependent): (r.n_incidents, r.n_exceptions) for r in dependent_columns(df, list(rows[0])).collect()}
+    names = sorted(rows[0])
+    assert got == plain_dependencies(rows, names, 0.1, 0.01) and (("a", "b"), "fixed") in got
+    # A wide set that fails settles the sets within it: all of them would be over a hundred.
+    assert sum(map(len, passes)) < 80
+    n_folded = len({tuple(r.values()) for r in rows})
+    for tasks in passes:
+        groups = [len({tuple(r[names[i]] for i in (*s, k)) for r in rows}) for s, k in tasks]
+        assert len(tasks) == 1 or sum(groups) <= n_folded
+
+
 def plain_edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
