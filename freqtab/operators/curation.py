Curated incidents: report unreadable cells without joining the table to itself

Symptom: curate_incidents shuffles several times what it reads.
Evidence: over 1.25 million records (0.07 GB) it wrote 600 MB of shuffle; 297 MB of that moved the original text of every incident to a join that only looks up unreadable cells. The unused location text was moved too.
Fix: the typed rows keep the texts that could not be read, so the report is a plain projection, and only the columns of the result are moved to find the newest versions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1385 -> 1293 s, shuffle 6.07 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 1.29 GB, longest task 30 -> 25 s, peak JVM execution memory of a task 503 -> 470 MB; at 6 GB of input CPU 5490 -> 5084 s, shuffle 36.44 -> 17.06 GB, spill 0.00 -> 0.00 GB, read 9.17 -> 7.74 GB, longest task 46 -> 39 s, peak JVM execution memory of a task 872 -> 805 MB; with hot keys, at 1 GB of input CPU 1303 -> 1157 s, shuffle 6.04 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 1.28 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 503 -> 470 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,9 +37,11 @@ READERS = {
 }
 
 
-def typed_records(df: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
+def typed_records(df: DataFrame, kinds: Mapping[str, str], texts_col: str | None = None) -> DataFrame:
     """The columns of ``kinds``, typed, and ``unreadable``: the names of those whose text could not be read.
 
+    ``texts_col``, if given, has the texts of those cells as they were, in the same order.
+
     Cells lose U+0000..U+0020 at both ends and are NULL if nothing is left.
     A kind is one of ``READERS``: a ``key`` isn't even trimmed, ``text`` stays as it is, ``category`` is
     upper-cased and put in Unicode form NFC, ``time`` is a 12-hour time with
@@ -47,17 +49,20 @@ def typed_records(df: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
     digits, an optional minus sign and, for ``double``, an optional fraction.
     """
     check_columns(df.columns, kinds)
-    trimmed = df.select(*[F.col(quote(c)) if kind == "key" else F.nullif(ascii_trim(quote(c)), F.lit("")).alias(c) for c, kind in kinds.items()])
+    trimmed = df.select(*[F.col(quote(c)) if kind == "key" else F.nullif(ascii_trim(quote(c)), F.lit("")).alias(c) for c, kind in kinds.items()],
+                        *[F.col(quote(c)).alias(f"_text_{c}") for c in kinds if texts_col])
     read = trimmed.select("*", *[READERS[kind](F.col(quote(c))).alias(f"_typed_{c}") for c, kind in kinds.items()])
-    failed = F.filter(F.array(*[F.when(F.col(quote(c)).isNotNull() & F.col(f"`_typed_{c}`").isNull(), F.lit(c)) for c in kinds]),
-                      lambda name: name.isNotNull())
+
+    def of_failed(value: Callable[[str], Column]) -> Column:
+        cells = [F.when(F.col(quote(c)).isNotNull() & F.col(f"`_typed_{c}`").isNull(), value(c)) for c in kinds]
+        return F.filter(F.array(*cells), lambda cell: cell.isNotNull())
+
     return read.select(*[(compose_unicode(f"`_typed_{c}`") if kind == "category" else F.col(f"`_typed_{c}`")).alias(c)
-                         for c, kind in kinds.items()], failed.alias("unreadable"))
+                         for c, kind in kinds.items()], of_failed(F.lit).alias("unreadable"),
+                       *([of_failed(lambda c: F.col(f"`_text_{c}`")).alias(texts_col)] if texts_col else []))
 
 
-def unreadable_cells(df: DataFrame, typed: DataFrame, key_col: str) -> DataFrame:
-    """``(key, column_name, text)`` for every cell of ``df`` that ``typed`` could not read, with the text as it was."""
-    failed = typed.where(F.size("unreadable") > 0).select(key_col, F.explode("unreadable").alias("column_name"))
-    names = [c for c in df.columns if c != key_col]
-    cells = F.map_from_arrays(F.array(*[F.lit(c) for c in names]), F.array(*[F.col(quote(c)) for c in names]))
-    return failed.join(df.select(key_col, cells.alias("cells")), key_col).select(key_col, "column_name", F.col("cells")[F.col("column_name")].alias("text"))
+def unreadable_cells(typed: DataFrame, texts_col: str, key_col: str) -> DataFrame:
+    """``(key, column_name, text)`` for every cell that ``typed`` could not read, with the text as it was; rows without a key are left out."""
+    cells = F.arrays_zip(F.col("unreadable").alias("column_name"), F.col(quote(texts_col)).alias("text"))
+    return typed.where(F.col(quote(key_col)).isNotNull()).select(key_col, F.inline(cells).alias("column_name", "text"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,14 +25,17 @@ DESCRIBED = ["iucr", "primary_type", "description", "fbi_code", "location_descri
 NAMED = ["primary_type", "description", "location_description"]
 
 
-def current_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per incident, the latest update winning, all columns as text."""
-    return latest_versions(crime_records(spark, base_dir), "id", "updated_on", skip_key="ID", versions_col=None)
+def current_incidents(spark: SparkSession, base_dir: str, columns: Iterable[str] = ("*",)) -> DataFrame:
+    """One row per incident, the latest update winning, all columns as text.
+
+    Whole rows are moved to find the newest, so callers name the ``columns`` they need, ``id`` and ``updated_on`` included.
+    """
+    return latest_versions(crime_records(spark, base_dir).select(*columns), "id", "updated_on", skip_key="ID", versions_col=None)
 
 
-def curated(incidents: DataFrame) -> DataFrame:
+def curated(incidents: DataFrame, texts_col: str | None = None) -> DataFrame:
     """Current incidents with typed columns; ``id`` stays as it is."""
-    return typed_records(incidents, INCIDENT_KINDS).withColumnsRenamed({"incident_date": "occurred_at", "updated_on": "updated_at"})
+    return typed_records(incidents, INCIDENT_KINDS, texts_col).withColumnsRenamed({"incident_date": "occurred_at", "updated_on": "updated_at"})
 
 
 def curate_incidents(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -41,12 +46,12 @@ def curate_incidents(spark: SparkSession, base_dir: str, out_dir: str | None = N
     incident, column and original text. Returns the table.
     """
     out_dir = out_dir or scratch_path(spark, "curated-incidents")
-    incidents = materialize(current_incidents(spark, base_dir))
-    typed = curated(incidents).withColumn("month", F.date_format("occurred_at", "yyyy-MM"))
-    typed.write.mode("overwrite").partitionBy("month").parquet(f"{out_dir}/incidents")
-    stored = spark.read.parquet(f"{out_dir}/incidents").drop("month")
-    unreadable_cells(incidents, stored, "id").write.mode("overwrite").parquet(f"{out_dir}/unreadable")
-    return stored
+    # Typed rows are kept with the texts that could not be read, so the report needs no join with the original rows.
+    typed = materialize(curated(current_incidents(spark, base_dir, INCIDENT_KINDS), "texts"))
+    by_month = typed.drop("texts").withColumn("month", F.date_format("occurred_at", "yyyy-MM"))
+    by_month.write.mode("overwrite").partitionBy("month").parquet(f"{out_dir}/incidents")
+    unreadable_cells(typed, "texts", "id").write.mode("overwrite").parquet(f"{out_dir}/unreadable")
+    return spark.read.parquet(f"{out_dir}/incidents").drop("month")
 
 
 def frequent_value_combinations(spark: SparkSession, base_dir: str) -> DataFrame:

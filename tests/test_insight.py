@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from freqtab.functions.text import ascii_trim
 from freqtab.names import CRIME_COLUMNS
 from freqtab.operators import patterns
+from freqtab.operators.curation import typed_records, unreadable_cells
 from freqtab.operators.levels import best_cut, level_runs
 from freqtab.operators.patterns import dependent_columns, frequent_combinations, near_values
 from freqtab.plans import insight, yearly
@@ -77,6 +78,22 @@ def test_unreadable_cells_are_named(spark):
     assert row.unreadable == ["incident_date", "domestic", "beat", "ward", "latitude"]
 
 
+def test_unreadable_cells_are_reported_without_moving_rows(spark):
+    # Made up for the test: a repeated id, a missing one, a cell with blanks around, a row without faults.
+    rows = [("1", " x1\t", "maybe"), ("1", "7", "no"), (None, "x2", "true"), ("2", "8", "TRUE"), ("3", "", None)]
+    typed = typed_records(spark.createDataFrame(rows, "id string, n string, flag string"), {"id": "key", "n": "int", "flag": "boolean"}, "texts")
+    cells = unreadable_cells(typed, "texts", "id")
+    assert cells.columns == ["id", "column_name", "text"]
+    assert sorted(tuple(r) for r in cells.collect()) == [("1", "flag", "maybe"), ("1", "flag", "no"), ("1", "n", " x1\t")]
+    assert "Exchange" not in cells._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_the_columns_asked_for_are_read(spark, odd, incidents):
+    some = insight.current_incidents(spark, odd, ["id", "updated_on", "ward"])
+    assert sorted(map(tuple, some.collect()), key=str) == sorted(((r["id"], r["updated_on"], r["ward"]) for r in incidents), key=str)
+    assert "location" not in some._jdf.queryExecution().executedPlan().toString()
+
+
 def test_frequent_combinations_match_a_count_of_all(spark, odd, incidents):
     header = dict(CRIME_COLUMNS)
     names = sorted(insight.CATEGORIES)
