Value combinations: move only the counted columns to find the newest versions

Symptom: frequent_value_combinations shuffles several times what it reads.
Evidence: over 1.25 million records (0.07 GB), Spark's event log shows 382 MB of shuffle written and read, 304 MB of it whole rows of 22 columns moved to find each incident's newest version; eight of them are counted.
Fix: only the eight counted columns, the id and the update time are read and moved.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 940 -> 672 s, shuffle 3.50 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.14 GB, longest task 29 -> 14 s, peak JVM execution memory of a task 503 -> 294 MB; at 6 GB of input CPU 2586 -> 1810 s, shuffle 20.63 -> 9.51 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 0.82 GB, longest task 41 -> 22 s, peak JVM execution memory of a task 872 -> 436 MB; with hot keys, at 1 GB of input CPU 786 -> 714 s, shuffle 3.49 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.14 GB, longest task 26 -> 14 s, peak JVM execution memory of a task 503 -> 294 MB.

@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freqtab.names import HEADER_TO_COLUMN
 from freqtab.operators.cleaning import latest_versions
 from freqtab.operators.curation import typed_records, unreadable_cells
 from freqtab.operators.hot_spots import densest_squares
@@ -56,7 +57,8 @@ def curate_incidents(spark: SparkSession, base_dir: str, out_dir: str | None = N
 
 def frequent_value_combinations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Combinations of category values, of any width, that at least one percent of the current incidents share."""
-    return frequent_combinations(with_header_names(current_incidents(spark, base_dir)), CATEGORIES)
+    columns = ["id", "updated_on", *[HEADER_TO_COLUMN[c] for c in CATEGORIES]]
+    return frequent_combinations(with_header_names(current_incidents(spark, base_dir, columns)), CATEGORIES)
 
 
 def column_dependencies(spark: SparkSession, base_dir: str) -> DataFrame:

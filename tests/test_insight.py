@@ -108,6 +108,15 @@ def test_frequent_combinations_match_a_count_of_all(spark, odd, incidents):
     assert all(r.share == r.n / len(incidents) for r in got)
 
 
+def test_combinations_move_only_the_columns_they_count(spark, odd, monkeypatch):
+    given = []
+    monkeypatch.setattr(insight, "frequent_combinations", lambda df, columns: given.append(df) or df)
+    insight.frequent_value_combinations(spark, odd)
+    assert set(given[0].columns) == {"ID", "Updated On", *insight.CATEGORIES}
+    plan = given[0]._jdf.queryExecution().executedPlan().toString()
+    assert "ward" in plan and "latitude" not in plan and "description#" not in plan.replace("location_description#", "")
+
+
 def test_no_rows_have_no_patterns(spark):
     empty = spark.createDataFrame([], "a string, b string")
     assert frequent_combinations(empty, ["a", "b"]).count() == 0
